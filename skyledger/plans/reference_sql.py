@@ -1,0 +1,55 @@
+"""Independent SQL statements of what the main models return.
+
+Each ``sql/<name>.sql`` file states one model in plain SQL over the raw
+source tables and the models it names.  ``statement(name)`` inlines those
+models as common table expressions, giving one self-contained query that a
+second engine (DuckDB in the tests) can run over the same Parquet files to
+check the Spark result row by row.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+# Models each statement refers to by name (besides the raw sources).
+DEPENDS: dict[str, list[str]] = {
+    "current_bookings": [],
+    "flight_cost_allocation": [],
+    "dim_route": [],
+    "fct_flights": ["current_bookings", "flight_cost_allocation"],
+    "route_pnl_monthly": ["fct_flights", "dim_route"],
+    "dim_customer": ["current_bookings"],
+    "rule_atrisk_customer": ["dim_customer"],
+    "rule_upsell_ready": ["dim_customer"],
+    "rule_underperforming_route": ["fct_flights", "dim_route"],
+}
+
+
+def body(name: str) -> str:
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
+
+
+def _order(name: str, seen: list[str]) -> list[str]:
+    for dep in DEPENDS.get(name, []):
+        _order(dep, seen)
+    if name not in seen:
+        seen.append(name)
+    return seen
+
+
+def statement(name: str) -> str:
+    """Self-contained SQL for ``name`` with its model dependencies as CTEs."""
+    chain = _order(name, [])
+    deps = chain[:-1]
+    if not deps:
+        return body(name)
+    ctes = ",\n".join(f"{d} AS (\n{body(d)}\n)" for d in deps)
+    return f"WITH {ctes}\nSELECT * FROM (\n{body(name)}\n)"
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
