@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import (
+    build,
     costing,
     dashboard,
     dims,
@@ -25,8 +26,11 @@ from skyledger.plans import (
     search,
     tools,
 )
+from skyledger.sources import export, staging
 from skyledger.sources.catalog import Sources
-from skyledger.warehouse import write_table
+from skyledger.sources.schemas import SOURCE_SCHEMAS
+from skyledger.streaming import feeds
+from skyledger.warehouse import warehouse_root, write_table
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -391,3 +395,44 @@ def review_search_index(spark, source_dir):
 
 def review_search(spark, source_dir, query: str = "delayed flight lost baggage", top_k: int = 8):
     return search.review_search(_src(spark, source_dir), query, top_k=top_k)
+
+
+# Sources, exports and warehouse maintenance.
+def staging_build(spark, source_dir):
+    return staging.staging_build(spark, source_dir)
+
+
+def normalize_dates(spark, source_dir):
+    return staging.normalize_dates(_src(spark, source_dir).customers)
+
+
+def export_csv(spark, source_dir):
+    path = f"{warehouse_root(spark)}/exports/customer_reviews/{feeds.source_key(source_dir)}"
+    export.export_csv(_src(spark, source_dir).customer_reviews, path)
+    return export.read_csv_export(spark, path, SOURCE_SCHEMAS["customer_reviews"])
+
+
+def warehouse_build(spark, source_dir):
+    return build.warehouse_build(spark, source_dir)
+
+
+def warehouse_incremental_refresh(spark, source_dir):
+    root = f"{warehouse_root(spark)}/incremental/{feeds.source_key(source_dir)}"
+    return build.warehouse_incremental_refresh(spark, source_dir, root)
+
+
+# Streams (available-now runs that resume from their checkpoints).
+def bookings_current_merge(spark, source_dir):
+    return feeds.bookings_current_merge(spark, source_dir)
+
+
+def stream_route_day_revenue(spark, source_dir):
+    return feeds.stream_route_day_revenue(spark, source_dir)
+
+
+def stream_review_nps_daily(spark, source_dir):
+    return feeds.stream_review_nps_daily(spark, source_dir)
+
+
+def stream_loyalty_balance(spark, source_dir):
+    return feeds.stream_loyalty_balance(spark, source_dir)
