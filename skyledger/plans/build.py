@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.plans import dims, facts, pnl, quality, rules
 from skyledger.plans.core import current_bookings, loyalty_rows, purchase_lines
 from skyledger.session import checkpoint_dir
+from skyledger.streaming.feeds import feed_glob
 from skyledger.sources.catalog import Sources
 from skyledger.sources.schemas import SOURCE_SCHEMAS
 from skyledger.warehouse import build_path, new_build_id, warehouse_root
@@ -72,7 +73,7 @@ def _ingest(spark: SparkSession, source_dir: str, name: str, landing: str, check
     """
     feed = (
         spark.readStream.schema(SOURCE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", feed_glob(name))
         .parquet(source_dir)
     )
     q = (

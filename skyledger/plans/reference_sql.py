@@ -24,6 +24,20 @@ DEPENDS: dict[str, list[str]] = {
     "rule_atrisk_customer": ["dim_customer"],
     "rule_upsell_ready": ["dim_customer"],
     "rule_underperforming_route": ["fct_flights", "dim_route"],
+    "fct_bookings": ["current_bookings"],
+    "fct_reviews_sentiment": [],
+    "dash_customer_summary": ["dim_customer"],
+    "dash_route_summary": ["route_pnl_monthly"],
+    "dash_review_trends": ["fct_reviews_sentiment", "dim_route"],
+    "dash_ancillary_attach": ["fct_bookings"],
+    "dash_ancillary_by_segment": ["fct_bookings", "dim_customer"],
+    "kpi_no_show": ["current_bookings"],
+    "kpi_otp15": [],
+    "kpi_disruption_loss": ["current_bookings"],
+    "kpi_premium_share": ["current_bookings"],
+    "complaint_topics": [],
+    "dq_reconcile_ancillary": ["current_bookings"],
+    "loyalty_miles": ["current_bookings"],
 }
 
 

@@ -60,15 +60,20 @@ def stream_root(spark: SparkSession, name: str, source_dir: str, root: str | Non
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """The files ``<name>.parquet`` arriving in ``source_dir`` as a stream of micro-batches."""
+    """Files ``<name>.parquet`` and ``<name>-<part>.parquet`` arriving in ``source_dir``, as micro-batches."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", feed_glob(name))
         .parquet(source_dir)
     )
 
 
+def feed_glob(name: str) -> str:
+    """File-name pattern of a feed: the table file and any later parts of it."""
+    return "{" + f"{name}.parquet,{name}-*.parquet" + "}"
+
+
 def _run(writer, checkpoint: str) -> None:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()

@@ -1,0 +1,35 @@
+"""Every model that has an independent SQL statement equals it on two data folders."""
+
+import pytest
+
+import oracle
+from skyledger.plans import costing, dashboard, dims, facts, insights, kpis, pnl, quality, reference_sql, rules
+from skyledger.sources.catalog import Sources
+
+MODULES = [costing, dashboard, dims, facts, insights, kpis, pnl, quality, rules]
+NAMES = [n for n in reference_sql.available() if n != "current_bookings"]
+
+
+def model(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise LookupError(name)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_model_equals_sql(spark, folder, name):
+    con = oracle.duck(folder)
+    df = model(name)(Sources(spark, folder))
+    oracle.assert_same(df, con, reference_sql.statement(name))
+
+
+def test_statement_inlines_dependencies():
+    sql = reference_sql.statement("route_pnl_monthly")
+    assert sql.startswith("WITH current_bookings AS")
+    assert "fct_flights AS (" in sql and "dim_route AS (" in sql
