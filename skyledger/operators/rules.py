@@ -16,9 +16,8 @@ def apply_rule(df: DataFrame, conditions: dict[str, Column], flag: str) -> DataF
     """
     all_true = reduce(lambda a, b: a & b, conditions.values())
     out = df.filter(all_true)
-    for name, cond in conditions.items():
-        out = out.withColumn(name, F.coalesce(cond, F.lit(False)))
-    return out.withColumn(flag, F.lit(True))
+    flags = {name: F.coalesce(cond, F.lit(False)) for name, cond in conditions.items()}
+    return out.withColumns({**flags, flag: F.lit(True)})
 
 
 def all_of(conds: list[Column]) -> Column:

@@ -42,14 +42,11 @@ def loyalty_rows(src: Sources) -> DataFrame:
 def status_flags(df: DataFrame) -> DataFrame:
     """Add is_on_time, is_delayed (more than 15 minutes late) and is_cancelled; never NULL."""
     status = F.col("flight_status")
-    return (
-        df.withColumn("is_on_time", F.coalesce(status == "On Time", F.lit(False)))
-        .withColumn(
-            "is_delayed",
-            F.coalesce((status == "Delayed") & (F.col("delay_min") > 15), F.lit(False)),
-        )
-        .withColumn("is_cancelled", F.coalesce(status == "Cancelled", F.lit(False)))
-    )
+    return df.withColumns({
+        "is_on_time": F.coalesce(status == "On Time", F.lit(False)),
+        "is_delayed": F.coalesce((status == "Delayed") & (F.col("delay_min") > 15), F.lit(False)),
+        "is_cancelled": F.coalesce(status == "Cancelled", F.lit(False)),
+    })
 
 
 def flight_context(src: Sources) -> DataFrame:

@@ -70,13 +70,13 @@ def costed_flights(src: Sources) -> DataFrame:
             * _dec(F.col("distance_km"), 0) * seats / F.lit(100)
         )
         handling = _to_cents(F.lit(HANDLING_PER_100_SEATS) * seats / F.lit(100))
-        out = (
-            f.withColumn("fuel_cost_usd", fuel_cost)
-            .withColumn("crew_cost_usd", crew_cost)
-            .withColumn("airport_fees_usd", fee)
-            .withColumn("nav_fees_usd", nav)
-            .withColumn("handling_cost_usd", handling)
-        )
+        out = f.withColumns({
+            "fuel_cost_usd": fuel_cost,
+            "crew_cost_usd": crew_cost,
+            "airport_fees_usd": fee,
+            "nav_fees_usd": nav,
+            "handling_cost_usd": handling,
+        })
         total = (
             F.col("fuel_cost_usd") + F.col("crew_cost_usd") + F.col("airport_fees_usd")
             + F.col("nav_fees_usd") + F.col("handling_cost_usd")

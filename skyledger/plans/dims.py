@@ -158,27 +158,17 @@ def dim_customer(src: Sources) -> DataFrame:
             "redeem_event_count", "miles_earned", "miles_redeemed", "support_ticket_count",
             "high_severity_tickets",
         ]
-        for col in zero_counts:
-            c = c.withColumn(col, F.coalesce(F.col(col), F.lit(0)).cast("bigint"))
-        c = (
-            c.withColumn("lifetime_revenue_usd", F.coalesce(F.col("rev_cents"), F.lit(0)) / 100.0)
-            .withColumn("lifetime_ticket_revenue_usd", F.coalesce(F.col("ticket_cents"), F.lit(0)) / 100.0)
-            .withColumn("lifetime_ancillary_revenue_usd", F.coalesce(F.col("anc_cents"), F.lit(0)) / 100.0)
-            .withColumn("has_loyalty_activity", F.col("loyalty_txn_count") > 0)
-            .withColumn("earn_events_per_booking", ratio(F.col("earn_event_count"), F.col("total_bookings")))
-            .withColumn(
-                "personal_ancillary_attach_rate",
-                ratio(F.col("bookings_with_ancillary"), F.col("total_bookings")),
-            )
-            .withColumn(
-                "is_premium_loyalty",
-                F.coalesce(F.col("loyalty_tier").isin("Silver", "Gold"), F.lit(False)),
-            )
-            .withColumn(
-                "is_high_value_segment",
-                F.coalesce(F.col("customer_segment").isin("Business", "Premium"), F.lit(False)),
-            )
-        )
+        c = c.withColumns({col: F.coalesce(F.col(col), F.lit(0)).cast("bigint") for col in zero_counts})
+        c = c.withColumns({
+            "lifetime_revenue_usd": F.coalesce(F.col("rev_cents"), F.lit(0)) / 100.0,
+            "lifetime_ticket_revenue_usd": F.coalesce(F.col("ticket_cents"), F.lit(0)) / 100.0,
+            "lifetime_ancillary_revenue_usd": F.coalesce(F.col("anc_cents"), F.lit(0)) / 100.0,
+            "has_loyalty_activity": F.col("loyalty_txn_count") > 0,
+            "earn_events_per_booking": ratio(F.col("earn_event_count"), F.col("total_bookings")),
+            "personal_ancillary_attach_rate": ratio(F.col("bookings_with_ancillary"), F.col("total_bookings")),
+            "is_premium_loyalty": F.coalesce(F.col("loyalty_tier").isin("Silver", "Gold"), F.lit(False)),
+            "is_high_value_segment": F.coalesce(F.col("customer_segment").isin("Business", "Premium"), F.lit(False)),
+        })
         return c.select(*DIM_CUSTOMER_COLUMNS)
 
     return src.model("dim_customer", build)

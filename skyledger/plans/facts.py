@@ -75,27 +75,24 @@ def fct_flights(src: Sources) -> DataFrame:
         cost_c = cents(F.col("total_operating_cost_usd"))
         seats = F.col("seat_capacity").cast("bigint")
         dist = F.col("distance_km").cast("bigint")
-        f = (
-            f.withColumn("pax_count", F.coalesce(F.col("pax_count"), F.lit(0)).cast("bigint"))
-            .withColumn(
-                "pax_with_ancillary",
-                F.coalesce(F.col("pax_with_ancillary"), F.lit(0)).cast("bigint"),
-            )
-            .withColumn("ask", seats * dist)
-            .withColumn("rpk", F.col("pax_count") * dist)
-            .withColumn("ticket_revenue_usd", ticket_c / 100.0)
-            .withColumn("ancillary_revenue_usd", anc_c / 100.0)
-            .withColumn("total_revenue_usd", total_c / 100.0)
-            .withColumn("margin_usd", (total_c - cost_c) / 100.0)
-        )
-        for c in COST_COLUMNS:
-            f = f.withColumn(c, F.col(c).cast("double"))
-        f = (
-            f.withColumn("load_factor", ratio_or_zero(F.col("rpk"), F.col("ask")))
-            .withColumn("margin_pct", ratio(F.col("margin_usd"), F.col("total_revenue_usd")))
-            .withColumn("rask", ratio(F.col("total_revenue_usd"), F.col("ask")))
-            .withColumn("cask", ratio(F.col("total_operating_cost_usd"), F.col("ask")))
-        )
+        pax = F.coalesce(F.col("pax_count"), F.lit(0)).cast("bigint")
+        f = f.withColumns({
+            "pax_count": pax,
+            "pax_with_ancillary": F.coalesce(F.col("pax_with_ancillary"), F.lit(0)).cast("bigint"),
+            "ask": seats * dist,
+            "rpk": pax * dist,
+            "ticket_revenue_usd": ticket_c / 100.0,
+            "ancillary_revenue_usd": anc_c / 100.0,
+            "total_revenue_usd": total_c / 100.0,
+            "margin_usd": (total_c - cost_c) / 100.0,
+            **{c: F.col(c).cast("double") for c in COST_COLUMNS},
+        })
+        f = f.withColumns({
+            "load_factor": ratio_or_zero(F.col("rpk"), F.col("ask")),
+            "margin_pct": ratio(F.col("margin_usd"), F.col("total_revenue_usd")),
+            "rask": ratio(F.col("total_revenue_usd"), F.col("ask")),
+            "cask": ratio(F.col("total_operating_cost_usd"), F.col("ask")),
+        })
         f = status_flags(f).join(disruptions, "flight_id", "left")
         return f.select(*FCT_FLIGHTS_COLUMNS)
 
@@ -142,20 +139,19 @@ def fct_bookings(src: Sources) -> DataFrame:
             "is_on_time", "is_delayed", "is_cancelled",
         )
         b = current_bookings(s).join(booking_purchases(s), "booking_id", "left")
-        for t in ITEM_TYPES:
-            b = b.withColumn(f"anc_{t}_usd", F.coalesce(F.col(f"anc_{t}_cents"), F.lit(0)) / 100.0)
-        b = (
-            b.withColumn("anc_item_count", F.coalesce(F.col("anc_item_count"), F.lit(0)).cast("bigint"))
-            .withColumn(
-                "total_booking_revenue_usd",
-                (cents(F.col("ticket_price_usd")) + cents(F.col("ancillary_revenue_usd"))) / 100.0,
-            )
-            .withColumn("bought_lounge", F.col("anc_lounge_usd") > 0)
-            .withColumn("bought_upgrade", F.col("anc_upgrade_usd") > 0)
-            .withColumn("bought_meal", F.col("anc_meal_usd") > 0)
-            .withColumn("bought_seat_selection", F.col("anc_seat_usd") > 0)
-            .withColumn("has_any_ancillary", F.coalesce(F.col("ancillary_revenue_usd") > 0, F.lit(False)))
-        )
+        spend = {t: F.coalesce(F.col(f"anc_{t}_cents"), F.lit(0)) for t in ITEM_TYPES}
+        b = b.withColumns({
+            **{f"anc_{t}_usd": c / 100.0 for t, c in spend.items()},
+            "anc_item_count": F.coalesce(F.col("anc_item_count"), F.lit(0)).cast("bigint"),
+            "total_booking_revenue_usd": (
+                cents(F.col("ticket_price_usd")) + cents(F.col("ancillary_revenue_usd"))
+            ) / 100.0,
+            "bought_lounge": spend["lounge"] > 0,
+            "bought_upgrade": spend["upgrade"] > 0,
+            "bought_meal": spend["meal"] > 0,
+            "bought_seat_selection": spend["seat"] > 0,
+            "has_any_ancillary": F.coalesce(F.col("ancillary_revenue_usd") > 0, F.lit(False)),
+        })
         return b.join(ctx, "flight_id", "left").select(*FCT_BOOKINGS_COLUMNS)
 
     return src.model("fct_bookings", build)
@@ -176,18 +172,13 @@ def sentiment_columns(df: DataFrame) -> DataFrame:
     one character, case-sensitive); NULL topics give false.
     """
     rating = F.col("rating")
-    out = (
-        df.withColumn(
-            "sentiment_bucket",
-            F.when(rating >= 4, "Promoter").when(rating <= 2, "Detractor").otherwise("Passive"),
-        )
-        .withColumn("is_promoter", F.coalesce(rating >= 4, F.lit(False)))
-        .withColumn("is_detractor", F.coalesce(rating <= 2, F.lit(False)))
-        .withColumn("is_passive", F.coalesce(rating == 3, F.lit(False)))
-    )
-    for t in TOPIC_TAGS:
-        out = out.withColumn(f"has_{t}", F.coalesce(F.col("topics").like(f"%{t}%"), F.lit(False)))
-    return out
+    return df.withColumns({
+        "sentiment_bucket": F.when(rating >= 4, "Promoter").when(rating <= 2, "Detractor").otherwise("Passive"),
+        "is_promoter": F.coalesce(rating >= 4, F.lit(False)),
+        "is_detractor": F.coalesce(rating <= 2, F.lit(False)),
+        "is_passive": F.coalesce(rating == 3, F.lit(False)),
+        **{f"has_{t}": F.coalesce(F.col("topics").like(f"%{t}%"), F.lit(False)) for t in TOPIC_TAGS},
+    })
 
 
 def fct_reviews_sentiment(src: Sources) -> DataFrame:

@@ -80,8 +80,7 @@ def _aggregate(fact: DataFrame, dims: list[Column], measures: dict, dim_names: l
 
 def with_ratios(df: DataFrame) -> DataFrame:
     """Ratio and derived metrics computed from the aggregated measures."""
-    for name, (num, den) in RATIOS.items():
-        df = df.withColumn(name, ratio_nonzero(F.col(num), F.col(den)))
+    df = df.withColumns({name: ratio_nonzero(F.col(num), F.col(den)) for name, (num, den) in RATIOS.items()})
     return df.withColumn("nps_proxy", F.col("promoter_share") - F.col("detractor_share"))
 
 

@@ -50,16 +50,16 @@ def route_pnl_monthly(src: Sources) -> DataFrame:
     def build(s: Sources) -> DataFrame:
         f = fct_flights(s).withColumn("month_start", F.trunc("flight_date", "month"))
         g = f.groupBy("route_id", "month_start").agg(*flight_totals([]))
-        g = (
-            g.withColumn("year_month", F.date_format("month_start", "yyyy-MM"))
-            .withColumn("on_time_performance", F.col("on_time_count") / F.col("flights_count"))
-            .withColumn("cancellation_rate", F.col("cancelled_count") / F.col("flights_count"))
-            .withColumn("load_factor", ratio_or_zero(F.col("rpk"), F.col("ask")))
-            .withColumn("yield_usd_per_rpk", ratio(F.col("total_revenue_usd"), F.col("rpk")))
-            .withColumn("rask", ratio(F.col("total_revenue_usd"), F.col("ask")))
-            .withColumn("cask", ratio(F.col("total_operating_cost_usd"), F.col("ask")))
-            .withColumn("margin_pct", ratio(F.col("margin_usd"), F.col("total_revenue_usd")))
-        )
+        g = g.withColumns({
+            "year_month": F.date_format("month_start", "yyyy-MM"),
+            "on_time_performance": F.col("on_time_count") / F.col("flights_count"),
+            "cancellation_rate": F.col("cancelled_count") / F.col("flights_count"),
+            "load_factor": ratio_or_zero(F.col("rpk"), F.col("ask")),
+            "yield_usd_per_rpk": ratio(F.col("total_revenue_usd"), F.col("rpk")),
+            "rask": ratio(F.col("total_revenue_usd"), F.col("ask")),
+            "cask": ratio(F.col("total_operating_cost_usd"), F.col("ask")),
+            "margin_pct": ratio(F.col("margin_usd"), F.col("total_revenue_usd")),
+        })
         routes = dim_route(s).select(
             "route_id", "route_label", "origin_city", "destination_city", "route_type", "distance_km"
         )

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.plans.tools import reviews_for_index
+from skyledger.session import checkpoint_dir
 from skyledger.sources.catalog import Sources
 
 VOCABULARY_SIZE = 3000
@@ -33,17 +34,25 @@ def normalize(text: Column) -> Column:
 
 
 def char_grams(text_col: str) -> Column:
-    """Array of every 2- and 3-character substring of ``text_col``."""
-    parts = [
-        f"transform(sequence(1, greatest(length({text_col}) - {n} + 1, 0)), "
-        f"i -> substring({text_col}, i, {n}))"
+    """Array of every 2- and 3-character substring of ``text_col`` (by code point).
+
+    A zero-width look-ahead match at every position captures the n
+    characters that follow, which a single ``regexp_extract_all`` collects.
+    Texts with characters outside the Basic Multilingual Plane take the
+    slower code-point-indexed ``substring`` path, so a surrogate pair is
+    never split.
+    """
+    regex = F.concat(
+        *[F.expr(f"regexp_extract_all({text_col}, '(?s)(?=(.{{{n}}}))', 1)") for n in GRAM_SIZES]
+    )
+    by_position = F.concat(*[
+        F.when(
+            F.length(text_col) >= n,
+            F.expr(f"transform(sequence(1, length({text_col}) - {n} + 1), i -> substring({text_col}, i, {n}))"),
+        ).otherwise(F.array().cast("array<string>"))
         for n in GRAM_SIZES
-    ]
-    arrays = [
-        F.when(F.length(text_col) >= n, F.expr(p)).otherwise(F.array().cast("array<string>"))
-        for n, p in zip(GRAM_SIZES, parts)
-    ]
-    return F.concat(*arrays)
+    ])
+    return F.when(F.col(text_col).rlike(r"[\x{10000}-\x{10FFFF}]"), by_position).otherwise(regex)
 
 
 def _term_counts(docs: DataFrame, key: str) -> DataFrame:
@@ -53,11 +62,15 @@ def _term_counts(docs: DataFrame, key: str) -> DataFrame:
 
 
 def _documents(src: Sources) -> DataFrame:
-    """Distinct indexable review rows with their multiplicity (identical rows are copies)."""
+    """Indexable review rows, one per review id, with the number of identical copies.
+
+    The count over a review-id window and the de-duplication share one
+    shuffle of the texts by review id, which later steps keep.
+    """
     r = reviews_for_index(src)
-    cols = r.columns
-    docs = r.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    return docs.withColumn("norm_text", normalize(F.col("review_text"))).repartition("review_id")
+    copies = F.count(F.lit(1)).over(Window.partitionBy("review_id"))
+    docs = r.withColumn("copies", copies).dropDuplicates(["review_id"])
+    return docs.withColumn("norm_text", normalize(F.col("review_text")))
 
 
 class ReviewIndex:
@@ -71,9 +84,13 @@ class ReviewIndex:
 
 def build_index(src: Sources, vocabulary_size: int = VOCABULARY_SIZE) -> ReviewIndex:
     def build(s: Sources) -> ReviewIndex:
+        checkpoint_dir(s.spark)
         docs = _documents(s)
-        tf = _term_counts(docs.select("review_id", "norm_text", "copies"), "review_id")
-        tf = tf.join(docs.select("review_id", "copies"), "review_id")
+        counts = _term_counts(docs.select("review_id", "norm_text"), "review_id")
+        # The per-document term counts feed both the corpus statistics and the
+        # vectors: checkpointing them cuts the lineage so the texts are read
+        # and split once.
+        tf = counts.join(docs.select("review_id", "copies"), "review_id").checkpoint()
         stats = tf.groupBy("gram").agg(
             F.sum(F.col("tf") * F.col("copies")).alias("total"),
             F.sum("copies").alias("df"),

@@ -17,11 +17,20 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Skip call-site capture on every DataFrame call (a JVM round trip each).
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "skyledger") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "skyledger",
+    checkpoint: str | None = None,
+) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app)
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     for k, v in DEFAULTS.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -33,14 +42,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh folder is
-    made and set, so ``DataFrame.checkpoint()`` always has a reliable place.
+    The cluster names it in the session's configuration.  Only when no
+    folder is configured or set (a local test session) is a fresh one made,
+    so ``DataFrame.checkpoint()`` always has a reliable place.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    path = tempfile.mkdtemp(prefix="skyledger-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not current:
+        current = tempfile.mkdtemp(prefix="skyledger-ckpt-")
+    sc.setCheckpointDir(current)
+    return sc.getCheckpointDir() or current
