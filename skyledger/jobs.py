@@ -340,6 +340,18 @@ def customer_360(spark, source_dir):
     return insights.customer_360(_src(spark, source_dir))
 
 
+def booking_lead_time(spark, source_dir):
+    return insights.booking_lead_time(_src(spark, source_dir))
+
+
+def ticket_resolution(spark, source_dir):
+    return insights.ticket_resolution(_src(spark, source_dir))
+
+
+def ancillary_item_revenue(spark, source_dir):
+    return insights.ancillary_item_revenue(_src(spark, source_dir))
+
+
 # Tool reports (default parameters).
 def tool_route_metrics(spark, source_dir):
     return tools.tool_route_metrics(_src(spark, source_dir))

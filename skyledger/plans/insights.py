@@ -8,8 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numeric import count_if
-from skyledger.plans.core import current_bookings, loyalty_rows, revenue_bookings
+from skyledger.functions.numeric import count_if, money_sum
+from skyledger.plans.core import current_bookings, loyalty_rows, purchase_lines, revenue_bookings
 from skyledger.plans.dims import dim_route
 from skyledger.plans.facts import fct_reviews_sentiment
 from skyledger.plans.kpis import kpi_disruption_loss, kpi_no_show, kpi_otp15, kpi_premium_share
@@ -182,3 +182,50 @@ def customer_360(src: Sources, as_of: dt.date | None = None) -> DataFrame:
         F.coalesce(F.col("is_atrisk_v2"), F.lit(False)).alias("is_atrisk_v2"),
         F.coalesce(F.col("is_upsell_ready"), F.lit(False)).alias("is_upsell_ready"),
     )
+
+
+def booking_lead_time(src: Sources, late_window_days: int = 7) -> DataFrame:
+    """Booking curve per route and fare class: how far ahead revenue bookings are made.
+
+    Lead time is flight date minus booking date in days, over current
+    Flown or Confirmed bookings of known flights.  The median is a
+    per-group sketch (bounded memory however large a hub route grows).
+    """
+    b = revenue_bookings(src).select("flight_id", "fare_class", "booking_date").join(
+        src.flights.select("flight_id", "route_id", "flight_date"), "flight_id", "inner"
+    )
+    lead = F.datediff(F.col("flight_date"), F.col("booking_date"))
+    return b.groupBy("route_id", "fare_class").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.avg(lead).alias("avg_lead_days"),
+        F.percentile_approx(lead, 0.5, 10_000).alias("median_lead_days"),
+        (count_if(lead <= late_window_days) / F.count(F.lit(1))).alias("late_booking_share"),
+    )
+
+
+def ticket_resolution(src: Sources) -> DataFrame:
+    """Support load and resolution time by severity and channel.
+
+    Resolution hours are averaged over closed tickets that report them;
+    tickets closed before they were opened are counted as data errors.
+    """
+    t = src.support_tickets
+    closed = F.col("status") == "Closed"
+    return t.groupBy("severity", "channel").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        count_if(F.col("status") == "Open").alias("open_tickets"),
+        count_if(closed).alias("closed_tickets"),
+        F.avg(F.when(closed, F.col("resolution_hours"))).alias("avg_resolution_hours"),
+        count_if(F.col("close_date") < F.col("open_date")).alias("closed_before_opened"),
+    )
+
+
+def ancillary_item_revenue(src: Sources) -> DataFrame:
+    """Revenue, volume and buyers per catalogue item from distinct purchase lines of known bookings."""
+    lines = purchase_lines(src).join(current_bookings(src).select("booking_id"), "booking_id", "left_semi")
+    return lines.groupBy("item_type", "item_id", "item_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
+        money_sum(F.col("total_price_usd")).alias("revenue_usd"),
+        F.countDistinct("booking_id").alias("bookings"),
+    )
