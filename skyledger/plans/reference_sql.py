@@ -38,6 +38,25 @@ DEPENDS: dict[str, list[str]] = {
     "complaint_topics": [],
     "dq_reconcile_ancillary": ["current_bookings"],
     "loyalty_miles": ["current_bookings"],
+    "rule_atrisk_v1": ["dim_customer"],
+    "rule_atrisk_v2": ["dim_customer"],
+    "rule_upsell_v1": ["dim_customer"],
+    "kpi_recency": ["dim_customer"],
+    "dash_global_kpis": ["route_pnl_monthly"],
+    "disruption_mix": ["fct_flights"],
+    "flight_status_mix": ["fct_flights"],
+    "kpi_tier_mix": [],
+    "rating_histogram": [],
+    "rating_by_status": ["fct_reviews_sentiment"],
+    "kpi_avg_delay": [],
+    "kpi_repeat_rate": ["dim_customer"],
+    "kpi_revenue_per_customer": ["dim_customer"],
+    "metrics_by_fare_class": ["fct_bookings"],
+    "metrics_by_sentiment": ["fct_reviews_sentiment"],
+    "tool_route_causes": ["fct_flights"],
+    "kpi_negative_topic_share": ["fct_reviews_sentiment"],
+    "dq_unique": ["current_bookings"],
+    "dq_relationships": [],
 }
 
 
