@@ -1,14 +1,20 @@
 """Cohort quantile thresholds as a one-row DataFrame.
 
 Rules compare every candidate with thresholds computed over a peer cohort.
-The thresholds are one global aggregate (a single output row) that is then
-attached to the candidates with a broadcast one-row cross join, which keeps
-the candidate side where it is: no shuffle of the candidates at all.
+The thresholds form a single row that is attached to the candidates with a
+broadcast one-row cross join, so the candidate side is never shuffled.
+
+Exact quantiles are a distributed selection, not a single-task sort: the
+column's distinct values with their counts are range-partitioned, each
+range computes running counts locally, the per-range totals (one row per
+range) give each range its offset, and the value(s) holding the wanted
+ranks are picked out.  No task ever holds more than one range of distinct
+values, however large the cohort or however many rows share one value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Accuracy of the approximate variant: rank error at most n / 10 000.
@@ -28,9 +34,56 @@ def quantile(c: Column, p: float, exact: bool = True) -> Column:
     return F.percentile_approx(c, F.lit(p), F.lit(APPROX_ACCURACY)).cast("double")
 
 
+def exact_quantile(df: DataFrame, c: Column, p: float, name: str, ranges: int | None = None) -> DataFrame:
+    """One-row frame ``name``: the continuous quantile of ``c`` at ``p`` over ``df``.
+
+    Linear interpolation between the order statistics at ranks floor(p·(n−1))
+    and ceil(p·(n−1)) (0-based) of the non-NULL values: lo + (hi − lo)·frac.
+    NULL when there are no values.
+    """
+    spark = df.sparkSession
+    parts = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.select(c.cast("double").alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    ranged = counts.repartitionByRange(parts, "v").withColumn("r", F.spark_partition_id())
+    before = Window.partitionBy("r").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("local_before", F.coalesce(F.sum("c").over(before), F.lit(0)))
+    totals = ranged.groupBy("r").agg(F.sum("c").alias("t"))
+    offsets = totals.select(
+        "r",
+        F.coalesce(
+            F.sum("t").over(Window.orderBy("r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("offset"),
+        F.sum("t").over(Window.partitionBy()).alias("n"),
+    )
+    pos = (F.col("n") - 1) * F.lit(float(p))
+    target = offsets.select(
+        "r", "offset", F.floor(pos).alias("lo"), F.ceil(pos).alias("hi"), (pos - F.floor(pos)).alias("frac")
+    )
+    ranked = local.join(F.broadcast(target), "r").withColumn("first", F.col("offset") + F.col("local_before"))
+
+    def holds(k: str) -> Column:
+        return (F.col("first") <= F.col(k)) & (F.col(k) < F.col("first") + F.col("c"))
+
+    picked = ranked.filter(holds("lo") | holds("hi")).agg(
+        F.max(F.when(holds("lo"), F.col("v"))).alias("v_lo"),
+        F.max(F.when(holds("hi"), F.col("v"))).alias("v_hi"),
+        F.max("frac").alias("frac"),
+    )
+    value = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")
+    return picked.select(F.when(F.col("frac") == 0, F.col("v_lo")).otherwise(value).alias(name))
+
+
 def thresholds(cohort: DataFrame, specs: dict[str, tuple[Column, float]], exact: bool = True) -> DataFrame:
     """One row with a column per threshold ``name -> (column, p)`` over ``cohort``."""
-    return cohort.agg(*[quantile(c, p, exact).alias(name) for name, (c, p) in specs.items()])
+    if not exact:
+        return cohort.agg(*[quantile(c, p, exact=False).alias(name) for name, (c, p) in specs.items()])
+    frames = [exact_quantile(cohort, c, p, name) for name, (c, p) in specs.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.crossJoin(f)
+    return out
 
 
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
