@@ -22,6 +22,7 @@ from skyledger.plans import (
     metrics,
     pnl,
     quality,
+    refresh,
     rules,
     search,
     tools,
@@ -430,7 +431,7 @@ def warehouse_build(spark, source_dir):
 
 def warehouse_incremental_refresh(spark, source_dir):
     root = f"{warehouse_root(spark)}/incremental/{feeds.source_key(source_dir)}"
-    return build.warehouse_incremental_refresh(spark, source_dir, root)
+    return refresh.warehouse_incremental_refresh(spark, source_dir, root)
 
 
 # Streams (available-now runs that resume from their checkpoints).

@@ -1,4 +1,4 @@
-"""Full warehouse build and incremental refresh.
+"""Full warehouse build.
 
 A build writes the twelve warehouse tables into a fresh build folder and
 commits by writing the build's manifest last (see ``skyledger.warehouse``),
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from skyledger.plans import dims, facts, pnl, quality, rules
 from skyledger.plans.core import current_bookings, loyalty_rows, purchase_lines
 from skyledger.session import checkpoint_dir
-from skyledger.streaming.feeds import feed_glob
 from skyledger.sources.catalog import Sources
 from skyledger.sources.schemas import SOURCE_SCHEMAS
 from skyledger.warehouse import build_path, new_build_id, warehouse_root
@@ -63,46 +62,3 @@ def build_tables(src: Sources, root: str, build_id: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the whole warehouse from the raw sources; returns (table_name, row_count)."""
     return build_tables(Sources(spark, source_dir), warehouse_root(spark, root), new_build_id())
-
-
-def _ingest(spark: SparkSession, source_dir: str, name: str, landing: str, checkpoint: str) -> None:
-    """Append the feed's not-yet-applied files to the warehouse's copy of the source.
-
-    A checkpointed file stream records which files were applied; exact
-    repeated rows are dropped when the copy is read.
-    """
-    feed = (
-        spark.readStream.schema(SOURCE_SCHEMAS[name])
-        .option("pathGlobFilter", feed_glob(name))
-        .parquet(source_dir)
-    )
-    q = (
-        feed.writeStream.format("parquet")
-        .option("path", landing)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-
-
-def warehouse_incremental_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Apply newly arrived source rows, then commit a build equal to a full rebuild over all rows.
-
-    New files of every source are appended exactly once to the warehouse's
-    landing copy (file-stream checkpoints record what was applied, so a
-    stopped refresh resumes from the last applied batch).  The tables are
-    then rebuilt from the landing copies; applying the same rows twice adds
-    nothing because applied files are never re-read and exact repeats are
-    dropped, and the quantile thresholds are recomputed over whole cohorts.
-    """
-    base = warehouse_root(spark, root)
-    frames = {}
-    for name in SOURCE_SCHEMAS:
-        landing = f"{base}/landing/{name}"
-        _ingest(spark, source_dir, name, landing, f"{base}/landing/_checkpoints/{name}")
-        rows = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(landing)
-        frames[name] = rows if name in ("bookings", "ancillary_purchases", "loyalty_transactions") else rows.distinct()
-    src = Sources.from_frames(spark, frames)
-    return build_tables(src, base, new_build_id())
-
