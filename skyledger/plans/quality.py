@@ -85,25 +85,31 @@ def dq_not_null(src: Sources) -> DataFrame:
     return _union(frames)
 
 
-def dq_unique(src: Sources) -> DataFrame:
-    """Non-NULL values held by two or more rows of a column that must be unique."""
+def _unique_values(src: Sources) -> DataFrame:
+    """(table_name, column_name, value) of every non-NULL value of every must-be-unique column."""
     frames = []
     for table, col in UNIQUE:
         t = current_bookings(src) if table == "bookings" else src.table(table)
-        dup = (
-            t.filter(F.col(col).isNotNull())
-            .groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
-            .filter(F.col("n_rows") > 1)
-        )
         frames.append(
-            dup.select(
+            t.filter(F.col(col).isNotNull()).select(
                 F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                F.col(col).cast("string").alias("value"), "n_rows",
+                F.col(col).cast("string").alias("value"),
             )
         )
     return _union(frames)
 
 
+def dq_unique(src: Sources) -> DataFrame:
+    """Non-NULL values held by two or more rows of a column that must be unique.
+
+    All checked columns are stacked into one long (table, column, value)
+    frame and counted in a single partial-aggregated group by.
+    """
+    keys = ["table_name", "column_name", "value"]
+    counts = _unique_values(src).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.filter(F.col("n_rows") > 1)
+
+
 def dq_accepted_values(src: Sources) -> DataFrame:
     """Rows whose enumerated column holds a value outside its allowed list."""
     frames = []
@@ -120,19 +126,29 @@ def dq_accepted_values(src: Sources) -> DataFrame:
 
 
 def dq_relationships(src: Sources) -> DataFrame:
-    """Child rows whose non-NULL foreign key names no parent row (left anti-join)."""
-    frames = []
-    for child, ccol, parent, pcol in RELATIONSHIPS:
-        c = src.table(child).filter(F.col(ccol).isNotNull())
-        p = src.table(parent).select(F.col(pcol).alias(ccol)).distinct()
-        frames.append(
-            c.join(p, ccol, "left_anti").select(
-                F.lit(child).alias("table_name"), F.lit(ccol).alias("column_name"),
-                F.col(_first_col(child)).cast("string").alias("row_key"),
-                F.col(ccol).cast("string").alias("value"),
-            )
+    """Child rows whose non-NULL foreign key names no parent row.
+
+    Every foreign key is stacked into one long frame keyed by (parent, key)
+    and checked with a single anti-join against the stacked parent keys.
+    """
+    children = _union([
+        src.table(child).filter(F.col(ccol).isNotNull()).select(
+            F.lit(child).alias("table_name"), F.lit(ccol).alias("column_name"),
+            F.col(_first_col(child)).cast("string").alias("row_key"),
+            F.col(ccol).cast("string").alias("value"),
+            F.lit(f"{parent}.{pcol}").alias("parent"),
         )
-    return _union(frames)
+        for child, ccol, parent, pcol in RELATIONSHIPS
+    ])
+    parent_keys = sorted({(parent, pcol) for _, _, parent, pcol in RELATIONSHIPS})
+    parents = _union([
+        src.table(parent).filter(F.col(pcol).isNotNull()).select(
+            F.lit(f"{parent}.{pcol}").alias("parent"), F.col(pcol).cast("string").alias("value")
+        )
+        for parent, pcol in parent_keys
+    ]).distinct()
+    missing = children.join(parents, ["parent", "value"], "left_anti")
+    return missing.select("table_name", "column_name", "row_key", "value")
 
 
 def dq_expression(src: Sources) -> DataFrame:
@@ -173,31 +189,52 @@ def dq_reconcile_ancillary(src: Sources, tolerance_usd: float = 0.005) -> DataFr
     return out.filter(F.abs(F.col("diff_usd")) > tolerance_usd)
 
 
+def _value_check_counts(src: Sources) -> DataFrame:
+    """Not-null and accepted-value failure counts: one aggregate pass per table."""
+    frames = []
+    tables = sorted({t for t, _ in NOT_NULL} | {t for t, _, _ in ACCEPTED_VALUES})
+    for table in tables:
+        checks = [("not_null", col, F.col(col).isNull()) for t, col in NOT_NULL if t == table]
+        checks += [
+            ("accepted_values", col, F.col(col).isNotNull() & ~F.col(col).isin(allowed))
+            for t, col, allowed in ACCEPTED_VALUES if t == table
+        ]
+        names = [f"c{i}" for i in range(len(checks))]
+        row = src.table(table).agg(*[F.count(F.when(cond, 1)).alias(n) for n, (_, _, cond) in zip(names, checks)])
+        stacked = F.explode(F.array(*[
+            F.struct(F.lit(kind).alias("check_type"), F.lit(col).alias("column_name"), F.col(n).alias("failures"))
+            for n, (kind, col, _) in zip(names, checks)
+        ]))
+        frames.append(row.select(stacked.alias("x")).select(
+            "x.check_type", F.lit(table).alias("table_name"), "x.column_name", "x.failures"
+        ))
+    return _union(frames)
+
+
 def dq_report(src: Sources) -> DataFrame:
-    """Every checked item with its failure count and pass/fail status (passing items included)."""
+    """Every checked item with its failure count and pass/fail status (passing items included).
+
+    The suite runs as a handful of wide jobs: one aggregate pass per table
+    for the value checks, one group by over all stacked unique columns, one
+    anti-join over all stacked foreign keys, the invariant filters and the
+    reconciliation.
+    """
     spark = src.spark
     items = (
         [("not_null", t, c) for t, c in NOT_NULL]
         + [("unique", t, c) for t, c in UNIQUE]
-        + [("accepted_values", t, c, ) for t, c, _ in ACCEPTED_VALUES]
+        + [("accepted_values", t, c) for t, c, _ in ACCEPTED_VALUES]
         + [("relationships", t, c) for t, c, _, _ in RELATIONSHIPS]
         + [("expression", t, c) for t, c in EXPRESSION_CHECKS]
         + [("reconcile", "bookings", "ancillary_revenue_usd")]
     )
     catalog = spark.createDataFrame(items, "check_type string, table_name string, column_name string")
-
-    def keyed(df: DataFrame, kind: str) -> DataFrame:
-        return df.select(F.lit(kind).alias("check_type"), "table_name", "column_name")
-
-    expr = dq_expression(src)
-    expr_items = dict((c, t) for t, c in EXPRESSION_CHECKS)
-    expr_table = F.create_map(*[x for c, t in expr_items.items() for x in (F.lit(c), F.lit(t))])
-    failures = _union([
-        keyed(dq_not_null(src), "not_null"),
-        keyed(dq_unique(src), "unique"),
-        keyed(dq_accepted_values(src), "accepted_values"),
-        keyed(dq_relationships(src), "relationships"),
-        expr.select(
+    keys = ["check_type", "table_name", "column_name"]
+    expr_table = F.create_map(*[x for t, c in EXPRESSION_CHECKS for x in (F.lit(c), F.lit(t))])
+    failing_rows = _union([
+        dq_unique(src).select(F.lit("unique").alias("check_type"), "table_name", "column_name"),
+        dq_relationships(src).select(F.lit("relationships").alias("check_type"), "table_name", "column_name"),
+        dq_expression(src).select(
             F.lit("expression").alias("check_type"),
             expr_table[F.col("check_name")].alias("table_name"),
             F.col("check_name").alias("column_name"),
@@ -207,9 +244,9 @@ def dq_report(src: Sources) -> DataFrame:
             F.lit("ancillary_revenue_usd").alias("column_name"),
         ),
     ])
-    counts = failures.groupBy("check_type", "table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("failures")
+    counts = failing_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("failures")).unionByName(
+        _value_check_counts(src)
     )
-    report = catalog.join(F.broadcast(counts), ["check_type", "table_name", "column_name"], "left")
+    report = catalog.join(F.broadcast(counts), keys, "left")
     report = report.withColumn("failures", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint"))
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

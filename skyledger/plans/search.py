@@ -64,10 +64,14 @@ def _term_counts(docs: DataFrame, key: str) -> DataFrame:
 def _documents(src: Sources) -> DataFrame:
     """Indexable review rows, one per review id, with the number of identical copies.
 
-    The count over a review-id window and the de-duplication share one
-    shuffle of the texts by review id, which later steps keep.
+    The count over a review-id window, the de-duplication and the n-gram
+    counting all reuse one hash partitioning of the texts by review id.
     """
     r = reviews_for_index(src)
+    # An explicit partition count: the texts are small on disk but expand about
+    # sixfold into n-grams, so size-based coalescing would put them in too few tasks.
+    parts = int(src.spark.conf.get("spark.sql.shuffle.partitions"))
+    r = r.repartition(parts, "review_id")
     copies = F.count(F.lit(1)).over(Window.partitionBy("review_id"))
     docs = r.withColumn("copies", copies).dropDuplicates(["review_id"])
     return docs.withColumn("norm_text", normalize(F.col("review_text")))
