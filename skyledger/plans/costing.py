@@ -38,7 +38,7 @@ def _to_cents(c: Column) -> Column:
 def costed_flights(src: Sources) -> DataFrame:
     """Flights with the five cost lines (decimal(18,2)) and their total.
 
-    The reference tables (routes, aircraft_fleet, fuel_prices_monthly) are
+    The lookup tables (routes, aircraft_fleet, fuel_prices_monthly) are
     small and fixed in size; their Parquet scans fall under the broadcast
     threshold, so the flights side is never shuffled for these lookups.
     """

@@ -42,7 +42,7 @@ GROWING = [
     "customers", "flights", "bookings", "ancillary_purchases", "loyalty_transactions",
     "disruption_log", "support_tickets", "customer_reviews",
 ]
-REFERENCE = ["airports", "routes", "aircraft_fleet", "fuel_prices_monthly"]
+FIXED_TABLES = ["airports", "routes", "aircraft_fleet", "fuel_prices_monthly"]
 MONTH_PARTITIONED = ["fct_flights", "fct_bookings", "fct_reviews_sentiment"]
 REBUILT = [
     ("dim_route", dims.dim_route),
@@ -135,8 +135,8 @@ def warehouse_incremental_refresh(spark: SparkSession, source_dir: str, root: st
             for n in SOURCE_SCHEMAS
         }
         src = _sources(spark, base, landed)
-        reference_changed = any(s in REFERENCE for s, _ in todo)
-        if first or reference_changed:
+        fixed_tables_changed = any(s in FIXED_TABLES for s, _ in todo)
+        if first or fixed_tables_changed:
             _rebuild_all(spark, base, src, refresh_id)
         else:
             _refresh_affected(spark, base, src, new, refresh_id)

@@ -3,11 +3,11 @@
 import pytest
 
 import oracle
-from skyledger.plans import costing, dashboard, dims, facts, insights, kpis, pnl, quality, reference_sql, rules
+from skyledger.plans import costing, dashboard, dims, facts, insights, kpis, metrics, pnl, quality, rules, sql_statements, tools
 from skyledger.sources.catalog import Sources
 
-MODULES = [costing, dashboard, dims, facts, insights, kpis, pnl, quality, rules]
-NAMES = [n for n in reference_sql.available() if n != "current_bookings"]
+MODULES = [costing, dashboard, dims, facts, insights, kpis, metrics, pnl, quality, rules, tools]
+NAMES = [n for n in sql_statements.available() if n != "current_bookings"]
 
 
 def model(name):
@@ -26,10 +26,10 @@ def folder(request, data_root):
 def test_model_equals_sql(spark, folder, name):
     con = oracle.duck(folder)
     df = model(name)(Sources(spark, folder))
-    oracle.assert_same(df, con, reference_sql.statement(name))
+    oracle.assert_same(df, con, sql_statements.statement(name))
 
 
 def test_statement_inlines_dependencies():
-    sql = reference_sql.statement("route_pnl_monthly")
+    sql = sql_statements.statement("route_pnl_monthly")
     assert sql.startswith("WITH current_bookings AS")
     assert "fct_flights AS (" in sql and "dim_route AS (" in sql
