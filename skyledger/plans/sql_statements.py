@@ -57,6 +57,26 @@ DEPENDS: dict[str, list[str]] = {
     "kpi_negative_topic_share": ["fct_reviews_sentiment"],
     "dq_unique": ["current_bookings"],
     "dq_relationships": [],
+    "metrics_by_route": ["fct_flights", "fct_bookings", "fct_reviews_sentiment"],
+    "metrics_by_month": ["fct_flights", "fct_bookings", "fct_reviews_sentiment"],
+    "kpi_item_attach": ["fct_bookings"],
+    "kpi_ticket_rate": ["current_bookings"],
+    "load_factor_scenario": ["fct_flights"],
+    "kpi_loyalty_penetration": [],
+    "reviews_for_index": ["fct_reviews_sentiment", "dim_route"],
+    "route_review_samples": ["fct_reviews_sentiment"],
+    "tool_route_explain": ["route_pnl_monthly"],
+    "route_diagnosis": ["tool_route_explain"],
+    "tool_route_satisfaction": ["fct_reviews_sentiment"],
+    "tool_route_metrics": ["route_pnl_monthly"],
+    "tool_review_stats": ["fct_reviews_sentiment", "dim_route"],
+    "tool_at_risk": ["rule_atrisk_customer"],
+    "tool_budget_signals": ["route_pnl_monthly", "rule_atrisk_customer", "rule_upsell_ready", "fct_bookings",
+                            "rule_underperforming_route"],
+    "customer_360": ["dim_customer", "rule_atrisk_customer", "rule_atrisk_v2", "rule_upsell_ready"],
+    "dq_expression": ["fct_flights"],
+    "dq_accepted_values": [],
+    "dq_not_null": [],
 }
 
 
