@@ -77,6 +77,22 @@ DEPENDS: dict[str, list[str]] = {
     "dq_expression": ["fct_flights"],
     "dq_accepted_values": [],
     "dq_not_null": [],
+    "dash_route_pnl": ["route_pnl_monthly"],
+    "dash_channel_mix": ["fct_bookings"],
+    "dash_negative_topics": ["fct_reviews_sentiment"],
+    "topics_long": ["dash_negative_topics"],
+    "kpi_segment_ltv": ["dash_customer_summary"],
+    "kpi_customer_cards": ["dim_customer", "dash_customer_summary", "rule_atrisk_customer"],
+    "attach_long": ["dash_ancillary_attach"],
+    "ancillary_mix": ["dash_ancillary_attach"],
+    "kpi_ancillary_cards": ["dash_ancillary_attach", "rule_upsell_ready"],
+    "route_opportunity_matrix": ["dash_route_summary"],
+    "routes_to_grow": ["dash_route_summary"],
+    "worst_nps_routes": ["dash_review_trends"],
+    "retention_roi": ["rule_atrisk_customer"],
+    "dash_upsell_top20": ["rule_upsell_ready"],
+    "ticket_resolution": [],
+    "ancillary_item_revenue": ["current_bookings"],
 }
 
 
