@@ -9,8 +9,9 @@ counted twice.
 
 * route-day revenue: the booking change feed upserted into a current-state
   table (latest updated_at wins, bucketed by booking id); every micro-batch
-  recomputes the revenue of the flight days it touched, including the days
-  of superseded versions, so late versions correct earlier figures.
+  withdraws the contribution of the versions it supersedes and adds that of
+  the new current versions, rewriting only the flight days it touched, so
+  late versions correct earlier figures without rescanning the state.
 * daily review NPS: a streaming aggregation (state store) per route and
   review date; reviews are never dropped as late.
 * loyalty balance: streaming de-duplication of transaction ids followed by
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from skyledger.functions.numeric import cents, count_if
+from skyledger.operators.latest import latest_per_key
 from skyledger.operators.merge import hash_bucket, read_table, upsert_latest
 from skyledger.plans.core import REVENUE_STATUSES
 from skyledger.sources.catalog import read_declared, source_path
@@ -87,47 +89,65 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _contribution(bookings: DataFrame, flights: DataFrame, sign: int) -> DataFrame:
+    """Passengers and cents a set of booking versions adds (+1) or withdraws (−1) per route-day."""
+    return (
+        bookings.filter(F.col("booking_status").isin(REVENUE_STATUSES))
+        .join(flights, "flight_id", "inner")
+        .select(
+            "route_id", "flight_date",
+            F.lit(sign).cast("bigint").alias("pax"),
+            (cents(F.col("ticket_price_usd")) * sign).alias("ticket_cents"),
+            (cents(F.col("ancillary_revenue_usd")) * sign).alias("ancillary_cents"),
+        )
+    )
+
+
 def route_day_batch(spark: SparkSession, batch: DataFrame, epoch: int, flights: DataFrame, base: str) -> None:
-    """Apply one micro-batch of booking versions to the state and the route-day table."""
+    """Apply one micro-batch of booking versions to the state and the route-day table.
+
+    For the bookings in the batch, the contribution of their stored current
+    version is withdrawn and that of their new current version (the latest of
+    stored and arrived versions) is added.  Only the touched flight days of
+    the result are rewritten.  The new figures are staged under the batch id
+    before the state changes, so a replayed batch rewrites the same figures.
+    """
     bid = f"b{epoch:012d}"
     state_path, result_path = f"{base}/state", f"{base}/route_day"
+    stage = f"{base}/staging/{bid}-route-day"
     batch = batch.withColumn("bucket", hash_bucket(F.col("booking_id")))
-    days_path = f"{base}/staging/{bid}-days"
-    if not _exists(spark, days_path + ".done"):
+    if not _exists(spark, stage + ".done"):
         state = read_table(spark, state_path, batch.schema)
-        prior = state.join(batch.select("booking_id").distinct(), "booking_id", "left_semi")
-        touched = batch.select("flight_id").union(prior.select("flight_id")).distinct()
-        days = touched.join(flights, "flight_id").select("flight_date").distinct()
-        days.write.mode("overwrite").parquet(days_path)
-        spark.range(1).write.mode("overwrite").parquet(days_path + ".done")
-    days = spark.read.parquet(days_path)
-    upsert_latest(spark, batch, state_path, f"{base}/staging", bid, "booking_id", "updated_at", "bucket")
-    # Recompute every route-day of the touched dates from the current state.
-    day_flights = flights.join(F.broadcast(days), "flight_date", "left_semi")
-    state = spark.read.schema(batch.schema).parquet(state_path)
-    revenue = (
-        state.filter(F.col("booking_status").isin(REVENUE_STATUSES))
-        .join(day_flights, "flight_id", "inner")
-        .groupBy("route_id", "flight_date")
-        .agg(
-            F.count(F.lit(1)).alias("pax"),
-            F.sum(cents(F.col("ticket_price_usd"))).alias("ticket_cents"),
-            F.sum(cents(F.col("ancillary_revenue_usd"))).alias("ancillary_cents"),
+        touched_buckets = batch.select("bucket").distinct()
+        prior = (
+            state.join(F.broadcast(touched_buckets), "bucket", "left_semi")
+            .join(batch.select("booking_id").distinct(), "booking_id", "left_semi")
         )
-    )
-    # Every route-day of a touched date gets a row (zero when it lost all
-    # bookings), so each touched date partition is rewritten completely.
-    keys = day_flights.select("route_id", "flight_date").distinct()
-    full = keys.join(revenue, ["route_id", "flight_date"], "left").select(
-        "route_id", "flight_date",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["pax", "ticket_cents", "ancillary_cents"]],
-    )
-    (
-        full.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("flight_date")
-        .parquet(result_path)
-    )
+        current = latest_per_key(prior.unionByName(batch), "booking_id", "updated_at")
+        delta = (
+            _contribution(current, flights, 1).unionByName(_contribution(prior, flights, -1))
+            .groupBy("route_id", "flight_date")
+            .agg(*[F.sum(c).alias(c) for c in ["pax", "ticket_cents", "ancillary_cents"]])
+        )
+        days = delta.select("flight_date").distinct()
+        old = read_table(spark, result_path, ROUTE_DAY_SCHEMA).join(F.broadcast(days), "flight_date", "left_semi")
+        keys = ["route_id", "flight_date"]
+        merged = old.join(delta.withColumnsRenamed({c: f"d_{c}" for c in ["pax", "ticket_cents", "ancillary_cents"]}), keys, "full")
+        merged.select(
+            *keys,
+            *[
+                (F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"d_{c}"), F.lit(0))).cast("bigint").alias(c)
+                for c in ["pax", "ticket_cents", "ancillary_cents"]
+            ],
+        ).write.mode("overwrite").parquet(stage)
+        spark.range(1).write.mode("overwrite").parquet(stage + ".done")
+    upsert_latest(spark, batch, state_path, f"{base}/staging", bid, "booking_id", "updated_at", "bucket")
+    staged = spark.read.schema(ROUTE_DAY_SCHEMA).parquet(stage)
+    _write_days(staged, result_path)
+
+
+def _write_days(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("flight_date").parquet(path)
 
 
 def stream_route_day_revenue(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
