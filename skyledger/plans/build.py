@@ -5,8 +5,8 @@ commits by writing the build's manifest last (see ``skyledger.warehouse``),
 so readers switch from the previous build to the new one all at once.
 Within a build, each table is read back after it is written and downstream
 models start from the stored table rather than recomputing its plan; the
-current-booking table that most models share is checkpointed to the
-cluster's checkpoint folder.
+shared intermediates (current bookings, distinct purchase lines and loyalty
+rows) are written once as Parquet under the cluster's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -41,10 +41,11 @@ WAREHOUSE_TABLES = [
 def build_tables(src: Sources, root: str, build_id: str) -> DataFrame:
     """Write every warehouse table of ``src`` under build ``build_id`` and commit the manifest."""
     spark = src.spark
-    checkpoint_dir(spark)
-    src.memo["current_bookings"] = current_bookings(src).checkpoint()
-    src.memo["purchase_lines"] = purchase_lines(src).checkpoint()
-    src.memo["loyalty_rows"] = loyalty_rows(src).checkpoint()
+    work = f"{checkpoint_dir(spark).rstrip('/')}/skyledger-build-{build_id}"
+    for name, model in [("current_bookings", current_bookings), ("purchase_lines", purchase_lines),
+                        ("loyalty_rows", loyalty_rows)]:
+        model(src).write.mode("overwrite").parquet(f"{work}/{name}")
+        src.memo[name] = spark.read.parquet(f"{work}/{name}")
     counts = []
     for name, model in WAREHOUSE_TABLES:
         path = build_path(root, build_id, name)
