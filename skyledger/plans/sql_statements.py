@@ -93,6 +93,8 @@ DEPENDS: dict[str, list[str]] = {
     "dash_upsell_top20": ["rule_upsell_ready"],
     "ticket_resolution": [],
     "ancillary_item_revenue": ["current_bookings"],
+    "route_scorecard": ["dim_route", "metrics_by_route", "kpi_otp15", "kpi_no_show", "kpi_premium_share",
+                        "kpi_disruption_loss"],
 }
 
 

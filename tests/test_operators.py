@@ -65,3 +65,30 @@ def test_upsert_latest_any_batch_order(spark, scratch):
         upsert_latest(spark, df, table, staging, f"b{i}", "k", "ts", "bucket")
     got = {r["k"]: (r["ts"], r["v"]) for r in spark.read.parquet(table).collect()}
     assert got == want
+
+
+def test_approximate_at_risk_rule_is_consistent(spark, data_root):
+    from skyledger.plans import dims, rules
+    from skyledger.sources.catalog import Sources
+
+    src = Sources(spark, f"{data_root}/sf0.01")
+    got = rules.rule_atrisk_approx(src).collect()
+    d = dims.dim_customer(src).collect()
+    cohort = [r for r in d if r["is_high_value_segment"] and r["is_premium_loyalty"] and r["earn_events_per_booking"] is not None]
+    n = len(cohort)
+    if not got:
+        return
+    med = {r["cohort_median_engagement"] for r in got}
+    p60 = {r["cohort_p60_revenue"] for r in got}
+    assert len(med) == 1 and len(p60) == 1
+    med, p60 = med.pop(), p60.pop()
+    for values, p, t in [(sorted(r["earn_events_per_booking"] for r in cohort), 0.5, med),
+                         (sorted(r["lifetime_revenue_usd"] for r in cohort), 0.6, p60)]:
+        ranks = [i for i, v in enumerate(values) if v == t]
+        assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= max(0.001 * n, 1)
+    want = {
+        r["customer_id"] for r in d
+        if r["is_high_value_segment"] and r["is_premium_loyalty"]
+        and (r["earn_events_per_booking"] or 0.0) < med and r["lifetime_revenue_usd"] > p60
+    }
+    assert {r["customer_id"] for r in got} == want
