@@ -93,6 +93,24 @@ DEPENDS: dict[str, list[str]] = {
     "dash_upsell_top20": ["rule_upsell_ready"],
     "ticket_resolution": [],
     "ancillary_item_revenue": ["current_bookings"],
+    "normalize_dates": [],
+    "export_csv": [],
+    "staging_build": [],
+    "bookings_current_merge": ["current_bookings"],
+    "stream_route_day_revenue": ["current_bookings"],
+    "stream_review_nps_daily": [],
+    "stream_loyalty_balance": [],
+    "dim_aircraft": [],
+    "dim_date": [],
+    "dq_report": ["dq_not_null", "dq_unique", "dq_accepted_values", "dq_relationships", "dq_expression",
+                  "dq_reconcile_ancillary"],
+    "warehouse_build": ["dim_route", "dim_aircraft", "dim_date", "dim_customer", "fct_flights", "fct_bookings",
+                        "fct_reviews_sentiment", "route_pnl_monthly", "rule_underperforming_route",
+                        "rule_atrisk_customer", "rule_upsell_ready", "dq_report"],
+    "warehouse_incremental_refresh": ["dim_route", "dim_aircraft", "dim_date", "dim_customer", "fct_flights",
+                                      "fct_bookings", "fct_reviews_sentiment", "route_pnl_monthly",
+                                      "rule_underperforming_route", "rule_atrisk_customer", "rule_upsell_ready",
+                                      "dq_report"],
     "route_scorecard": ["dim_route", "metrics_by_route", "kpi_otp15", "kpi_no_show", "kpi_premium_share",
                         "kpi_disruption_loss"],
 }

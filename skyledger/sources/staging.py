@@ -56,11 +56,11 @@ def normalize_dates(df: DataFrame) -> DataFrame:
             continue
         t = F.trim(c.cast("string"))
         parsed = F.coalesce(
-            F.when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(t, "yyyy-M-d")),
-            F.when(t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(t, "d/M/yyyy")),
+            F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd")),
+            F.when(t.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(t, "dd/MM/yyyy")),
             F.when(
-                t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}[ T]\d{1,2}:\d{2}:\d{2}$"),
-                F.to_date(F.try_to_timestamp(F.regexp_replace(t, "T", " "), F.lit("yyyy-M-d H:mm:ss"))),
+                t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+                F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))),
             ),
         )
         out.append(F.date_format(parsed, "yyyy-MM-dd").alias(field.name))
