@@ -24,6 +24,7 @@ from skyledger.session import checkpoint_dir
 from skyledger.sources.catalog import Sources
 
 VOCABULARY_SIZE = 3000
+SCORE_DECIMALS = 12
 GRAM_SIZES = (2, 3)
 # White-space characters (Unicode-aware, as str.isspace) whose runs of two or more collapse to one space.
 WHITESPACE_RUN = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]{2,}"
@@ -153,8 +154,11 @@ def review_search(
         .groupBy("review_id").agg(F.sum(F.col("weight") * F.col("q_weight")).alias("score"))
     )
     docs = index.documents.select("review_id", "route_id", "sentiment_bucket", "copies")
+    # Scores are rounded to 12 decimals: summation order varies between
+    # partitions, and equal documents must tie exactly so that the review id
+    # decides between them.
     ranked = docs.join(scores, "review_id", "left").withColumn(
-        "similarity_score", F.coalesce(F.col("score"), F.lit(0.0))
+        "similarity_score", F.round(F.coalesce(F.col("score"), F.lit(0.0)), SCORE_DECIMALS)
     )
     if route_id is not None and route_id.strip():
         ranked = ranked.filter(F.col("route_id") == route_id.strip())

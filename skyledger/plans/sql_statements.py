@@ -111,6 +111,8 @@ DEPENDS: dict[str, list[str]] = {
                                       "fct_bookings", "fct_reviews_sentiment", "route_pnl_monthly",
                                       "rule_underperforming_route", "rule_atrisk_customer", "rule_upsell_ready",
                                       "dq_report"],
+    "review_search_index": ["fct_reviews_sentiment", "dim_route", "reviews_for_index"],
+    "review_search": ["fct_reviews_sentiment", "dim_route", "reviews_for_index"],
     "route_scorecard": ["dim_route", "metrics_by_route", "kpi_otp15", "kpi_no_show", "kpi_premium_share",
                         "kpi_disruption_loss"],
 }
