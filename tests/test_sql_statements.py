@@ -3,6 +3,7 @@
 import pytest
 
 import oracle
+from skyledger import jobs
 from skyledger.plans import costing, dashboard, dims, facts, insights, kpis, metrics, pnl, quality, rules, sql_statements, tools
 from skyledger.sources.catalog import Sources
 
@@ -10,11 +11,12 @@ MODULES = [costing, dashboard, dims, facts, insights, kpis, metrics, pnl, qualit
 NAMES = [n for n in sql_statements.available() if n != "current_bookings"]
 
 
-def model(name):
+def result(spark, folder, name):
+    """The model of that name over a folder; jobs that write or stream run through ``skyledger.jobs``."""
     for m in MODULES:
         if hasattr(m, name):
-            return getattr(m, name)
-    raise LookupError(name)
+            return getattr(m, name)(Sources(spark, folder))
+    return getattr(jobs, name)(spark, folder)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -25,7 +27,7 @@ def folder(request, data_root):
 @pytest.mark.parametrize("name", NAMES)
 def test_model_equals_sql(spark, folder, name):
     con = oracle.duck(folder)
-    df = model(name)(Sources(spark, folder))
+    df = result(spark, folder, name)
     oracle.assert_same(df, con, sql_statements.statement(name))
 
 
