@@ -34,56 +34,62 @@ def quantile(c: Column, p: float, exact: bool = True) -> Column:
     return F.percentile_approx(c, F.lit(p), F.lit(APPROX_ACCURACY)).cast("double")
 
 
-def exact_quantile(df: DataFrame, c: Column, p: float, name: str, ranges: int | None = None) -> DataFrame:
-    """One-row frame ``name``: the continuous quantile of ``c`` at ``p`` over ``df``.
+def exact_quantiles(df: DataFrame, specs: dict[str, tuple[Column, float]], ranges: int | None = None) -> DataFrame:
+    """One row with, per ``name -> (column, p)``, the continuous quantile of the column at ``p``.
 
     Linear interpolation between the order statistics at ranks floor(p·(n−1))
-    and ceil(p·(n−1)) (0-based) of the non-NULL values: lo + (hi − lo)·frac.
-    NULL when there are no values.
+    and ceil(p·(n−1)) (0-based) of the column's non-NULL values:
+    lo + (hi − lo)·frac; NULL when the column has no values.  All columns are
+    stacked as (k, value) rows so that every threshold is found in the same
+    few distributed steps.
     """
     spark = df.sparkSession
     parts = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.select(c.cast("double").alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    ranged = counts.repartitionByRange(parts, "v").withColumn("r", F.spark_partition_id())
-    before = Window.partitionBy("r").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    names = list(specs)
+    stacked = df.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(i).alias("k"), c.cast("double").alias("v")) for i, (c, _) in enumerate(specs.values())
+        ])).alias("s")
+    ).select("s.k", "s.v").filter(F.col("v").isNotNull())
+    counts = stacked.groupBy("k", "v").agg(F.count(F.lit(1)).alias("c"))
+    ranged = counts.repartitionByRange(parts, "k", "v").withColumn("r", F.spark_partition_id())
+    before = Window.partitionBy("r", "k").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("local_before", F.coalesce(F.sum("c").over(before), F.lit(0)))
-    totals = ranged.groupBy("r").agg(F.sum("c").alias("t"))
-    offsets = totals.select(
-        "r",
-        F.coalesce(
-            F.sum("t").over(Window.orderBy("r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("offset"),
-        F.sum("t").over(Window.partitionBy()).alias("n"),
-    )
-    pos = (F.col("n") - 1) * F.lit(float(p))
-    target = offsets.select(
-        "r", "offset", F.floor(pos).alias("lo"), F.ceil(pos).alias("hi"), (pos - F.floor(pos)).alias("frac")
-    )
-    ranked = local.join(F.broadcast(target), "r").withColumn("first", F.col("offset") + F.col("local_before"))
-
-    def holds(k: str) -> Column:
-        return (F.col("first") <= F.col(k)) & (F.col(k) < F.col("first") + F.col("c"))
-
-    picked = ranked.filter(holds("lo") | holds("hi")).agg(
+    totals = ranged.groupBy("r", "k").agg(F.sum("c").alias("t"))
+    earlier = Window.partitionBy("k").orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
+    p_of_k = F.element_at(F.array(*[F.lit(float(p)) for _, p in specs.values()]), F.col("k") + 1)
+    pos = (F.col("n") - 1) * p_of_k
+    target = totals.select(
+        "r", "k",
+        F.coalesce(F.sum("t").over(earlier), F.lit(0)).alias("offset"),
+        F.sum("t").over(Window.partitionBy("k")).alias("n"),
+    ).select("r", "k", "offset", F.floor(pos).alias("lo"), F.ceil(pos).alias("hi"), (pos - F.floor(pos)).alias("frac"))
+    ranked = local.join(F.broadcast(target), ["r", "k"]).withColumn("first", F.col("offset") + F.col("local_before"))
+
+    def holds(rank: str) -> Column:
+        return (F.col("first") <= F.col(rank)) & (F.col(rank) < F.col("first") + F.col("c"))
+
+    picked = ranked.filter(holds("lo") | holds("hi")).groupBy("k").agg(
         F.max(F.when(holds("lo"), F.col("v"))).alias("v_lo"),
         F.max(F.when(holds("hi"), F.col("v"))).alias("v_hi"),
         F.max("frac").alias("frac"),
     )
-    value = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")
-    return picked.select(F.when(F.col("frac") == 0, F.col("v_lo")).otherwise(value).alias(name))
+    value = F.when(F.col("frac") == 0, F.col("v_lo")).otherwise(
+        F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")
+    )
+    return picked.agg(*[F.max(F.when(F.col("k") == i, value)).alias(name) for i, name in enumerate(names)])
+
+
+def exact_quantile(df: DataFrame, c: Column, p: float, name: str, ranges: int | None = None) -> DataFrame:
+    """One-row frame ``name``: the continuous quantile of ``c`` at ``p`` over ``df``."""
+    return exact_quantiles(df, {name: (c, p)}, ranges)
 
 
 def thresholds(cohort: DataFrame, specs: dict[str, tuple[Column, float]], exact: bool = True) -> DataFrame:
     """One row with a column per threshold ``name -> (column, p)`` over ``cohort``."""
     if not exact:
         return cohort.agg(*[quantile(c, p, exact=False).alias(name) for name, (c, p) in specs.items()])
-    frames = [exact_quantile(cohort, c, p, name) for name, (c, p) in specs.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.crossJoin(f)
-    return out
+    return exact_quantiles(cohort, specs)
 
 
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -92,3 +92,14 @@ def test_approximate_at_risk_rule_is_consistent(spark, data_root):
         and (r["earn_events_per_booking"] or 0.0) < med and r["lifetime_revenue_usd"] > p60
     }
     assert {r["customer_id"] for r in got} == want
+
+
+def test_exact_quantiles_several_columns_in_one_pass(spark):
+    from skyledger.operators.quantiles import exact_quantiles
+
+    rows = [(float(i), float(i % 7) if i % 3 else None, None) for i in range(50)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = exact_quantiles(df, {"qa": (F.col("a"), 0.6), "qb": (F.col("b"), 0.25), "qc": (F.col("c"), 0.5)}, ranges=5).first()
+    assert got["qa"] == pytest.approx(numpy_quantile([r[0] for r in rows], 0.6))
+    assert got["qb"] == pytest.approx(numpy_quantile([r[1] for r in rows if r[1] is not None], 0.25))
+    assert got["qc"] is None
