@@ -21,16 +21,9 @@ from pyspark.sql import functions as F
 APPROX_ACCURACY = 10_000
 
 
-def quantile(c: Column, p: float, exact: bool = True) -> Column:
-    """Continuous quantile of ``c`` at ``p``.
-
-    Exact: linear interpolation between order statistics at p·(n−1), the
-    definition of ``percentile`` (equal to DuckDB's ``quantile_cont``).
-    Approximate: ``percentile_approx`` (Greenwald-Khanna sketch, bounded
-    memory per task), returning a member of the column.
-    """
-    if exact:
-        return F.percentile(c, F.lit(p))
+def approx_quantile(c: Column, p: float) -> Column:
+    """Sketch-based quantile of ``c`` at ``p``: a member of the column whose rank is
+    within n / APPROX_ACCURACY of p·(n−1), with bounded memory per task."""
     return F.percentile_approx(c, F.lit(p), F.lit(APPROX_ACCURACY)).cast("double")
 
 
@@ -88,7 +81,7 @@ def exact_quantile(df: DataFrame, c: Column, p: float, name: str, ranges: int |
 def thresholds(cohort: DataFrame, specs: dict[str, tuple[Column, float]], exact: bool = True) -> DataFrame:
     """One row with a column per threshold ``name -> (column, p)`` over ``cohort``."""
     if not exact:
-        return cohort.agg(*[quantile(c, p, exact=False).alias(name) for name, (c, p) in specs.items()])
+        return cohort.agg(*[approx_quantile(c, p).alias(name) for name, (c, p) in specs.items()])
     return exact_quantiles(cohort, specs)
 
 

@@ -18,7 +18,6 @@ from skyledger.plans import dims, facts, pnl, quality, rules
 from skyledger.plans.core import current_bookings, loyalty_rows, purchase_lines
 from skyledger.session import checkpoint_dir
 from skyledger.sources.catalog import Sources
-from skyledger.sources.schemas import SOURCE_SCHEMAS
 from skyledger.warehouse import build_path, new_build_id, warehouse_root
 
 # Tables of a build, in dependency order: each may read the ones before it.

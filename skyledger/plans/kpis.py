@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numeric import cents, count_if, money_sum, ratio
+from skyledger.functions.numeric import count_if, money_sum, ratio
 from skyledger.operators.quantiles import attach
 from skyledger.operators.ranking import top_k_per_group
 from skyledger.plans.core import current_bookings, revenue_bookings
