@@ -103,6 +103,11 @@ def dim_date(spark, source_dir):
     return dims.dim_date(_src(spark, source_dir))
 
 
+def time_spine(spark, source_dir):
+    """Daily time spine over the flight date span, the day grain of the metric layer."""
+    return dims.time_spine(_src(spark, source_dir))
+
+
 def flight_cost_allocation(spark, source_dir):
     """One row per flight with its five cost lines and total, in USD."""
     return costing.flight_cost_allocation(_src(spark, source_dir))
@@ -480,6 +485,11 @@ def reviews_for_index(spark, source_dir):
     return tools.reviews_for_index(_src(spark, source_dir))
 
 
+def reviews_by_bucket(spark, source_dir):
+    """The ten newest reviews with route label, sentiment bucket and short topic words (no filters)."""
+    return tools.reviews_by_bucket(_src(spark, source_dir))
+
+
 def route_review_samples(spark, source_dir):
     """Per route, the ten best promoter and ten worst detractor reviews."""
     return tools.route_review_samples(_src(spark, source_dir))

@@ -94,6 +94,11 @@ def dim_date(src: Sources, start: dt.date | None = None, end: dt.date | None = N
     return calendar(days)
 
 
+def time_spine(src: Sources, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Daily time spine (one ``date_day`` row per day, both ends included) for metric time grains."""
+    return dim_date(src, start, end).select("date_day")
+
+
 DIM_CUSTOMER_COLUMNS = [
     "customer_id", "customer_segment", "loyalty_tier", "country", "signup_date",
     "total_bookings", "lifetime_revenue_usd", "lifetime_ticket_revenue_usd",

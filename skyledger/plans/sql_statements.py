@@ -113,6 +113,8 @@ DEPENDS: dict[str, list[str]] = {
                                       "dq_report"],
     "review_search_index": ["fct_reviews_sentiment", "dim_route", "reviews_for_index"],
     "review_search": ["fct_reviews_sentiment", "dim_route", "reviews_for_index"],
+    "time_spine": [],
+    "reviews_by_bucket": ["fct_reviews_sentiment", "dim_route"],
     "route_scorecard": ["dim_route", "metrics_by_route", "kpi_otp15", "kpi_no_show", "kpi_premium_share",
                         "kpi_disruption_loss"],
 }

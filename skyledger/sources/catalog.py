@@ -38,6 +38,25 @@ def read_declared(spark: SparkSession, path: str, name: str, strict: bool = Fals
     return spark.read.schema(declared).parquet(path)
 
 
+def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a header CSV feed of source ``name`` with its declared schema.
+
+    Malformed rows fail the read (FAILFAST) instead of turning into NULLs;
+    quoted fields may span lines and quotes are escaped by doubling.
+    """
+    return (
+        spark.read.schema(SOURCE_SCHEMAS[name])
+        .option("header", "true")
+        .option("mode", "FAILFAST")
+        .option("multiLine", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        .csv(path)
+    )
+
+
 class Sources:
     """The twelve raw sources of one folder, plus a per-job model cache.
 
@@ -74,3 +93,11 @@ class Sources:
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Sources":
         """Sources backed by given DataFrames (tests, streaming batches, refreshes)."""
         return cls(spark, "", overrides=frames)
+
+    @classmethod
+    def from_csv_dir(cls, spark: SparkSession, csv_dir: str) -> "Sources":
+        """Sources read from header CSV files or folders ``<csv_dir>/<name>.csv``."""
+        frames = {
+            name: read_csv_source(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name) for name in SOURCE_SCHEMAS
+        }
+        return cls.from_frames(spark, frames)

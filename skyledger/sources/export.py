@@ -3,7 +3,8 @@
 Quotes are doubled (RFC 4180) rather than backslash-escaped, values are
 quoted where they hold a delimiter, quote or line break, NULL is written as
 an unquoted empty field and the empty string as "" so the two stay distinct, and the reader accepts line breaks inside
-quoted values.  Dates are written as yyyy-MM-dd.
+quoted values.  Dates are written as yyyy-MM-dd and timestamps keep their
+microseconds.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -67,3 +67,17 @@ def read_built(spark: SparkSession, root: str, name: str, build_id: str | None =
     if bid is None:
         raise FileNotFoundError(f"no committed warehouse build under {root}")
     return spark.read.parquet(build_path(root, bid, name))
+
+
+def list_tables(spark: SparkSession, root: str, build_id: str | None = None) -> DataFrame:
+    """Tables of a committed build with their columns and types, in table and column order."""
+    bid = build_id or latest_build(spark, root)
+    if bid is None:
+        raise FileNotFoundError(f"no committed warehouse build under {root}")
+    manifest = spark.read.parquet(build_path(root, bid, "_manifest")).select("table_name").collect()
+    rows = []
+    for r in manifest:
+        schema = spark.read.parquet(build_path(root, bid, r["table_name"])).schema
+        rows += [(r["table_name"], i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
+    out = spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")
+    return out.orderBy("table_name", "ordinal")

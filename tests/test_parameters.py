@@ -64,3 +64,23 @@ def test_build_commits_all_or_nothing(spark, src, scratch):
     assert latest_build(spark, root) == "20250101T000000-first"
     assert read_built(spark, root, "fct_flights").count() == 7
     assert read_built(spark, root, "dq_report").filter(F.col("status") == "fail").count() > 0
+
+
+def test_reviews_by_bucket_filters(src):
+    rows = tools.reviews_by_bucket(src, sentiment_bucket="Detractor", topic="baggage").collect()
+    assert [r["review_id"] for r in rows] == ["V2"] and rows[0]["topics"] == "baggage "
+    assert tools.reviews_by_bucket(src, topic="comfort").count() == 1
+    assert tools.reviews_by_bucket(src, route_id="R2", sentiment_bucket="Passive").count() == 2
+    newest = tools.reviews_by_bucket(src, limit=1).first()
+    assert newest["review_id"] == "V2" and newest["route_label"] == "BBB → AAA"
+
+
+def test_list_tables(spark, src, scratch):
+    from skyledger.warehouse import list_tables
+
+    root = os.path.join(scratch, "wh")
+    build.build_tables(src, root, "20250102T000000-list")
+    t = list_tables(spark, root).collect()
+    assert len({r["table_name"] for r in t}) == 12
+    first = [r for r in t if r["table_name"] == "dim_route"][0]
+    assert (first["ordinal"], first["column_name"], first["data_type"]) == (1, "route_id", "string")

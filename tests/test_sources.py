@@ -52,3 +52,21 @@ def test_csv_round_trip_keeps_every_value(spark, data_root, scratch):
     back = read_csv_export(spark, f"{scratch}/csv", CUSTOMER_REVIEWS)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
     assert back.filter(F.col("review_text") == "").count() == df.filter(F.col("review_text") == "").count()
+
+
+def test_csv_sources_read_back_with_declared_schemas(spark, data_root, scratch):
+    from skyledger.plans import pnl
+    from skyledger.sources.catalog import read_csv_source
+
+    parquet = Sources(spark, f"{data_root}/sf0.001")
+    for name in ["flights", "routes", "airports", "aircraft_fleet", "fuel_prices_monthly", "bookings", "disruption_log"]:
+        export_csv(parquet.table(name), f"{scratch}/csv/{name}.csv")
+    back = read_csv_source(spark, f"{scratch}/csv/bookings.csv", "bookings")
+    assert back.schema == parquet.bookings.schema
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, parquet.bookings.collect()), key=repr)
+    frames = {n: read_csv_source(spark, f"{scratch}/csv/{n}.csv", n) for n in
+              ["flights", "routes", "airports", "aircraft_fleet", "fuel_prices_monthly", "bookings", "disruption_log"]}
+    from_csv = Sources.from_frames(spark, frames)
+    a = pnl.route_pnl_monthly(from_csv).collect()
+    b = pnl.route_pnl_monthly(parquet).collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
