@@ -440,6 +440,11 @@ def tool_route_metrics(spark, source_dir):
     return tools.tool_route_metrics(_src(spark, source_dir))
 
 
+def route_metrics_headline(spark, source_dir):
+    """One headline row over the route roll-up: routes, profitable routes, best and worst route by margin."""
+    return tools.route_metrics_headline(_src(spark, source_dir))
+
+
 def tool_at_risk(spark, source_dir):
     """At-risk customers with an engagement signal, largest lifetime revenue first."""
     return tools.tool_at_risk(_src(spark, source_dir))

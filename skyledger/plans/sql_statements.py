@@ -114,6 +114,7 @@ DEPENDS: dict[str, list[str]] = {
     "review_search_index": ["fct_reviews_sentiment", "dim_route", "reviews_for_index"],
     "review_search": ["fct_reviews_sentiment", "dim_route", "reviews_for_index"],
     "time_spine": [],
+    "route_metrics_headline": ["tool_route_metrics"],
     "reviews_by_bucket": ["fct_reviews_sentiment", "dim_route"],
     "route_scorecard": ["dim_route", "metrics_by_route", "kpi_otp15", "kpi_no_show", "kpi_premium_share",
                         "kpi_disruption_loss"],
