@@ -131,14 +131,22 @@ def dq_relationships(src: Sources) -> DataFrame:
     Every foreign key is stacked into one long frame keyed by (parent, key)
     and checked with a single anti-join against the stacked parent keys.
     """
+    by_child: dict[str, list] = {}
+    for child, ccol, parent, pcol in RELATIONSHIPS:
+        by_child.setdefault(child, []).append((ccol, f"{parent}.{pcol}"))
+    # One scan per child table: its foreign keys become rows of (column, parent, value).
     children = _union([
-        src.table(child).filter(F.col(ccol).isNotNull()).select(
-            F.lit(child).alias("table_name"), F.lit(ccol).alias("column_name"),
+        src.table(child).select(
             F.col(_first_col(child)).cast("string").alias("row_key"),
-            F.col(ccol).cast("string").alias("value"),
-            F.lit(f"{parent}.{pcol}").alias("parent"),
-        )
-        for child, ccol, parent, pcol in RELATIONSHIPS
+            F.explode(F.array(*[
+                F.struct(F.lit(ccol).alias("column_name"), F.lit(parent).alias("parent"),
+                         F.col(ccol).cast("string").alias("value"))
+                for ccol, parent in fks
+            ])).alias("fk"),
+        ).select(
+            F.lit(child).alias("table_name"), "fk.column_name", "row_key", "fk.value", "fk.parent"
+        ).filter(F.col("value").isNotNull())
+        for child, fks in by_child.items()
     ])
     parent_keys = sorted({(parent, pcol) for _, _, parent, pcol in RELATIONSHIPS})
     parents = _union([
