@@ -16,6 +16,8 @@ vocabulary and the query vector) hold at most 3000 rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,13 +91,14 @@ class ReviewIndex:
 
 def build_index(src: Sources, vocabulary_size: int = VOCABULARY_SIZE) -> ReviewIndex:
     def build(s: Sources) -> ReviewIndex:
-        checkpoint_dir(s.spark)
+        work = f"{checkpoint_dir(s.spark).rstrip('/')}/skyledger-search-{uuid.uuid4().hex}"
         docs = _documents(s)
         counts = _term_counts(docs.select("review_id", "norm_text"), "review_id")
         # The per-document term counts feed both the corpus statistics and the
-        # vectors: checkpointing them cuts the lineage so the texts are read
-        # and split once.
-        tf = counts.join(docs.select("review_id", "copies"), "review_id").checkpoint()
+        # vectors: writing them once under the checkpoint folder cuts the
+        # lineage, so the texts are read and split once.
+        counts.join(docs.select("review_id", "copies"), "review_id").write.parquet(f"{work}/term_counts")
+        tf = s.spark.read.parquet(f"{work}/term_counts")
         stats = tf.groupBy("gram").agg(
             F.sum(F.col("tf") * F.col("copies")).alias("total"),
             F.sum("copies").alias("df"),
