@@ -67,18 +67,18 @@ def _term_counts(docs: DataFrame, key: str) -> DataFrame:
 def _documents(src: Sources) -> DataFrame:
     """Indexable review rows, one per review id, with the number of identical copies.
 
-    Copies are counted and dropped with partial aggregation (each map task
-    already collapses its copies), so even a review repeated a great many
-    times costs one row per task in the shuffle.  The de-duplicated texts are
-    then hash-partitioned by review id with an explicit partition count: they
-    are small on disk but expand about sixfold into n-grams, so size-based
-    coalescing would put them in too few tasks.  The n-gram counting reuses
-    this partitioning.
+    A review repeats only once per disruption row of its flight, so the
+    copies of one review are few.  The texts are hash-partitioned by review
+    id with an explicit partition count (they are small on disk but expand
+    about sixfold into n-grams, so size-based coalescing would put them in
+    too few tasks); the copy count, the de-duplication and the n-gram
+    counting all reuse that partitioning.
     """
     r = reviews_for_index(src)
     parts = int(src.spark.conf.get("spark.sql.shuffle.partitions"))
-    copies = r.groupBy("review_id").agg(F.count(F.lit(1)).alias("copies"))
-    docs = r.dropDuplicates(["review_id"]).join(copies, "review_id").repartition(parts, "review_id")
+    r = r.repartition(parts, "review_id")
+    copies = F.count(F.lit(1)).over(Window.partitionBy("review_id"))
+    docs = r.withColumn("copies", copies).dropDuplicates(["review_id"])
     return docs.withColumn("norm_text", normalize(F.col("review_text")))
 
 
