@@ -42,13 +42,18 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The cluster names it in the session's configuration.  Only when no
-    folder is configured or set (a local test session) is a fresh one made,
-    so ``DataFrame.checkpoint()`` always has a reliable place.
+    The cluster names it in the session's configuration; it is set once, so
+    repeated calls return the same folder.  A local session without one gets a
+    fresh temporary folder.  On a cluster a missing folder is an error: its
+    executors could not read each other's files.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="skyledger-ckpt-")
-    sc.setCheckpointDir(current)
-    return sc.getCheckpointDir() or current
+    if current := sc.getCheckpointDir():
+        return current
+    folder = sc.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="skyledger-ckpt-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
