@@ -126,6 +126,7 @@ def mix_sources(
     )
 
     def solve(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("size", ignore_index=True)
         sizes, n = part["size"].to_numpy(np.float64), part["n"].to_numpy(np.float64)
         rates = tilt(sizes, n, float(part["target"].iloc[0]), repeats)
         return part.assign(rate=rates, total=whole_copies(sizes, n, rates, repeats))

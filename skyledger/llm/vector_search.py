@@ -22,6 +22,7 @@ CENTROIDS = 32
 SAMPLE = 16384
 STEPS = 12
 SHARE = 0.65
+LEAST_ENTRIES = 1000
 BLOCK_VECTORS = 1024
 BLOCK_QUERIES = 256
 BLOCK_VALUES = 1 << 19
@@ -110,7 +111,8 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, share: f
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance in
     double precision; ties go to the smaller vec_id.  A row with the query's own
     vec_id is no candidate.  Codebooks are fitted on at most 16,384 vectors, all
-    are indexed.  A query opens cells until they hold ``share`` of all vectors;
+    are indexed.  A query opens cells until they hold ``share`` of all vectors,
+    and 1,000 at least;
     the default suits vectors without clusters, where near and far hardly
     differ, and clustered ones need far less.
 
@@ -154,7 +156,7 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, share: f
     for row in indexed.groupBy("cell").count().collect():  # one row a cell at most
         counts[row["cell"]] = row["count"]
 
-    entries = max(1, int(share * counts.sum()))
+    entries = max(LEAST_ENTRIES, int(share * counts.sum()))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

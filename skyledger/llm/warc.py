@@ -179,7 +179,7 @@ class WarcReader(DataSourceReader):
         return [InputPartition(p) for p in (names if lists else [p for p in found if p.endswith(".warc.gz")])]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        if partition.value is None:
+        if partition is None:  # no file at all
             return
         store, _ = fs.FileSystem.from_uri(self.path)
         with store.open_input_file(partition.value) as file:
