@@ -21,62 +21,75 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.words import hash_words, mix, rolling, slices, text_bytes, whole, word_bounds
+from skyledger.llm.words import Words, hash_words, mix, rolling, slices, text_bytes, whole, word_bounds
 
 ANCHOR_WORDS = 5
 
 
-def winnow(grams: np.ndarray, valid: np.ndarray, span: int) -> np.ndarray:
-    """Positions of the least (leftmost on ties) of each ``span`` consecutive hashes that ``valid`` lets through."""
-    n = len(valid)
-    least, at = grams[:n].copy(), np.zeros(n, np.int64)
+def winnow(grams: np.ndarray, n: int, span: int) -> np.ndarray:
+    """For each of ``n`` runs of ``span`` hashes in a row, the position of its least one, the leftmost on ties."""
+    least, at = grams[:n].copy(), np.arange(n)
     for k in range(1, span):
-        lower = grams[k : k + n] < least
-        least[lower] = grams[k : k + n][lower]
-        at[lower] = k
-    chosen = np.zeros(len(grams), bool)
-    chosen[(np.arange(n) + at)[valid]] = True
-    return np.flatnonzero(chosen)
+        lower = np.flatnonzero(grams[k : k + n] < least)
+        least[lower] = grams[lower + k]
+        at[lower] = lower + k
+    return at
 
 
-def _spread(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Keys that deal settled rows out evenly."""
-    return mix(mix(ids.view(np.uint64)) + at.astype(np.uint64)).view(np.int64)
+def _runs(keys: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of neighbouring places with one key and document begin, and their lengths."""
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff(at) != 1) | (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
+    begins = np.flatnonzero(new)
+    return begins, np.diff(np.r_[begins, len(at)])
+
+
+def _settled(found: Words, keys: np.ndarray, ids: np.ndarray, at: np.ndarray, seeds: bool) -> pa.RecordBatch:
+    """Rows (key, doc_id, start, run, known) for keys at word positions ``at``.
+
+    Of the documents in the batch with a key, the first stands for all under
+    that key.  The others are known to share it and are dealt out evenly.  A
+    seed is known for the first one too.
+    """
+    order = np.lexsort((at, ids, keys))
+    keys, ids, at = keys[order].view(np.int64), ids[order], at[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    sizes = np.diff(np.r_[starts, len(keys)])
+    later = ids > np.repeat(ids[starts], sizes)
+    shared = np.repeat(np.add.reduceat(later, starts) > 0, sizes) if seeds and len(keys) else later
+    parts = []
+    for known, chosen in ((False, ~later), (True, later)):
+        k, i, a, s = keys[chosen], ids[chosen], at[chosen], shared[chosen]
+        if known:
+            k = np.zeros(len(a), np.int64)
+            order = np.argsort(a)
+            i, a, s = i[order], a[order], s[order]
+        begins, lengths = _runs(k, i, a)
+        place = a[begins] - found.first[found.row[a[begins]]]
+        key = mix(mix(i[begins].view(np.uint64)) + place.astype(np.uint64)).view(np.int64) if known else k[begins]
+        parts.append((key, i[begins], place.astype(np.int32), lengths.astype(np.int32), s[begins]))
+    columns = [pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)]
+    return pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "start", "run", "known"])
+
+
+def _ids(batch: pa.RecordBatch, rows: np.ndarray) -> np.ndarray:
+    return batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[rows]
 
 
 def _seeds(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in slices(b)):
             found = hash_words(batch.column("text"))
-            grams = rolling(found.hashes, ANCHOR_WORDS)
-            at = winnow(grams, whole(found, words), words - ANCHOR_WORDS + 1)
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[found.row[at]]
-            order = np.lexsort((ids, grams[at]))
-            keys, ids = grams[at][order].view(np.int64), ids[order]
-            at = at[order] - found.first[found.row[at[order]]]
-            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-            group = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(keys)]))
-            ends = np.r_[starts[1:], len(keys)] - 1
-            known = (ids[starts] != ids[ends])[group] if len(keys) else np.zeros(0, bool)
-            # Where the batch itself repeats an anchor, one row tells the others' tasks.
-            told = np.zeros(len(keys), bool)
-            told[starts] = True
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.where(known & ~told, _spread(ids, at), keys)),
-                    pa.array(ids),
-                    pa.array(at.astype(np.int32)),
-                    pa.array(known),
-                ],
-                ["key", "doc_id", "start", "known"],
-            )
+            grams, valid = rolling(found.hashes, ANCHOR_WORDS), whole(found, words)
+            chosen = np.zeros(len(grams), bool)
+            chosen[winnow(grams, len(valid), words - ANCHOR_WORDS + 1)[valid]] = True
+            at = np.flatnonzero(chosen)
+            yield _settled(found, grams[at], _ids(batch, found.row[at]), at, True)
 
     return run
 
 
 def _extend(words: int):
-    reach = words - ANCHOR_WORDS
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in slices(b)):
             batch = batch.filter(batch.column("seeds").is_valid())
@@ -85,36 +98,15 @@ def _extend(words: int):
             found = hash_words(batch.column("text"))
             seeds = batch.column("seeds")
             rows = np.repeat(np.arange(len(batch)), seeds.value_lengths().to_numpy(zero_copy_only=False))
-            at = seeds.flatten().to_numpy().astype(np.int64) + found.first[rows]
-            near = np.zeros(len(found.hashes), bool)
-            for k in range(reach + 1):
-                near[np.maximum(at - k, 0)] = True
+            begin = seeds.flatten().field("start").to_numpy() + found.first[rows]
+            edges = np.zeros(len(found.hashes) + 1, np.int64)
+            np.add.at(edges, begin, 1)
+            np.add.at(edges, begin + seeds.flatten().field("run").to_numpy(), -1)
+            # A window that another document holds has the same anchor there, so only seeds' windows count.
             valid = whole(found, words)
-            at = np.flatnonzero(near[: len(valid)] & valid)
-            keys = rolling(found.hashes, words)[at]
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[found.row[at]]
-            order = np.lexsort((at, ids, keys))
-            keys, ids, at = keys[order].view(np.int64), ids[order], at[order]
-            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-            least = np.repeat(ids[starts], np.diff(np.r_[starts, len(keys)]))
-            known = ids > least
-            # Matches settled here travel as runs of neighbouring windows.
-            order = np.argsort(at[known])
-            runs, owner = at[known][order], ids[known][order]
-            new = np.r_[True, (np.diff(runs) != 1) | (owner[1:] != owner[:-1])][: len(runs)]
-            begins = np.flatnonzero(new)
-            lengths = np.diff(np.r_[begins, len(runs)])
-            runs, owner = runs[begins] - found.first[found.row[runs[begins]]], owner[begins]
-            open_at = at[~known] - found.first[found.row[at[~known]]]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.r_[keys[~known], _spread(owner, runs)]),
-                    pa.array(np.r_[ids[~known], owner]),
-                    pa.array(np.r_[open_at, runs].astype(np.int32)),
-                    pa.array(np.r_[np.zeros(len(open_at), np.int32), lengths.astype(np.int32)]),
-                ],
-                ["key", "doc_id", "start", "run"],
-            )
+            anchors = winnow(rolling(found.hashes, ANCHOR_WORDS), len(valid), words - ANCHOR_WORDS + 1)
+            at = np.flatnonzero(valid & (np.cumsum(edges)[anchors] > 0))
+            yield _settled(found, rolling(found.hashes, words)[at], _ids(batch, found.row[at]), at, False)
 
     return run
 
@@ -169,21 +161,21 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13) -> DataFrame:
         raise ValueError(f"passages need at least {ANCHOR_WORDS} words")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     named = docs.where("doc_id is not null")
-    same = Window.partitionBy("key")
+    same, schema = Window.partitionBy("key"), "key long, doc_id long, start int, run int, known boolean"
     seeds = (
-        named.mapInArrow(_seeds(words), "key long, doc_id long, start int, known boolean")
+        named.mapInArrow(_seeds(words), schema)
         .withColumn("shared", F.min("doc_id").over(same) != F.max("doc_id").over(same))
         .where("known or shared")
         .groupBy("doc_id")
-        .agg(F.collect_list("start").alias("seeds"))
+        .agg(F.collect_list(F.struct("start", "run")).alias("seeds"))
     )
     repeats = (
         docs.join(seeds, "doc_id", "left")
-        .mapInArrow(_extend(words), "key long, doc_id long, start int, run int")
+        .mapInArrow(_extend(words), schema)
         .withColumn("least", F.min("doc_id").over(same))
-        .where("run > 0 or doc_id > least")
+        .where("known or doc_id > least")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", F.greatest("run", F.lit(1)).alias("run"))).alias("repeats"))
+        .agg(F.collect_list(F.struct("start", "run")).alias("repeats"))
     )
     return docs.join(repeats, "doc_id", "left").mapInArrow(
         _strip(words),
