@@ -115,7 +115,7 @@ def held_out(doc_id: Column) -> Column:
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality_classifier.Model:
     """Quality classifier fitted on labelled documents outside the held-out third."""
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    return quality_classifier.train(docs.select("doc_id", "text").join(known, "doc_id"))
+    return quality_classifier.train(docs, known)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

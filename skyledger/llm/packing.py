@@ -8,6 +8,7 @@ walking back gives how many pieces of each length make it up.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +22,8 @@ from tokenizers import Tokenizer
 from skyledger.llm.words import slices
 
 SHARD_DOCS = 2000
-CACHE_WORDS = 400_000
+CACHE_WORDS = 200_000
+ENDS = (b".", b",")
 
 
 def fill(counts: np.ndarray, room: int) -> list[tuple[int, int]]:
@@ -72,42 +74,61 @@ def pack_lengths(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
         filled += 1
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> Tokenizer:
-    loaded = Tokenizer.from_file(path)
-    loaded.encode_special_tokens = True
-    return loaded
-
-
 class WordTokens(dict):
     """Token ids of single words, as little-endian 32-bit bytes.
 
-    For tokenizers that drop white space and never look across it, a text's ids
-    are those of its words in turn, and most words repeat.
+    For tokenizers that fold case, drop white space and never look across it, a
+    text's ids are those of its words in turn, and most words repeat.  Two
+    generations of words are kept, so frequent ones stay when rare ones go.
     """
 
     def __init__(self, path: str):
         super().__init__()
-        self.tokenizer = _tokenizer(path)
+        # Tasks already run side by side.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.older: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
         if len(self) > CACHE_WORDS:
+            self.older = dict(self)
             self.clear()
-        new = [w for w in words if w not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self[word] = np.asarray(found.ids, "<u4").tobytes()
+        missing = words.difference(self)
+        # A stop or comma after letters and digits is a token of its own.
+        ended = [w for w in missing if w[-1:] in ENDS and w[:-1].isalnum()]
+        missing.difference_update(ended)
+        missing.update(ENDS, (w[:-1] for w in ended))
+        missing.difference_update(self)
+        self.update((w, self.older[w]) for w in missing if w in self.older)
+        new = [w for w in missing if w not in self.older]
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.update((w, np.asarray(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+        self.update((w, self[w[:-1]] + self[w[-1:]]) for w in ended)
 
     def encode(self, words: list[bytes]) -> bytes:
         return b"".join(map(self.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _word_tokens(path: str) -> WordTokens:
+    """One memory of words for all tasks of a worker process."""
+    return WordTokens(path)
+
+
+def split_words(text: str | None) -> list[bytes]:
+    """Words of a text with A-Z folded, unless it has combining marks, which may join capitals in other ways."""
+    raw = (text or "").encode()
+    return raw.split() if b"\xcc" in raw or b"\xcd" in raw else raw.lower().split()
+
+
 def _pieces(path: str, end_id: int, window: int):
     end = np.asarray([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordTokens(path)
+        known = _word_tokens(path)
         for batch in (part for b in batches for part in slices(b)):
-            texts = [(t or "").encode().split() for t in batch.column("text").to_pylist()]
+            texts = [split_words(t) for t in batch.column("text").to_pylist()]
             known.learn({w for t in texts for w in t})
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
@@ -126,8 +147,8 @@ def _pieces(path: str, end_id: int, window: int):
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096) -> DataFrame:
     """Pack all rows of ``docs`` (integer doc_id, text) into sequences of at most ``window`` tokens.
 
-    ``tokenizer`` is the path of a word-level tokenizer file, one that drops
-    white space.  Each document ends with ``end_id``.  Returns one row a piece:
+    ``tokenizer`` is the path of a word-level tokenizer file, one that folds case
+    and drops white space.  Each document ends with ``end_id``.  Returns one row a piece:
     doc_id, start (tokens of the document before it), ids (little-endian 32-bit
     token ids), length, doc_tokens, sequence_id and offset within the sequence.
 

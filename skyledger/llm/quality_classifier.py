@@ -86,25 +86,37 @@ def vote(model: Model, terms: np.ndarray) -> np.ndarray:
     return np.clip(scores, 0.0, 1.0)
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """Fit on at most ``sample`` rows of ``labelled`` (doc_id, text, label 0 or 1), chosen by a hash of doc_id.
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
+    """Fit on the texts of ``docs`` (doc_id, text) that at most ``sample`` rows of ``labels`` (doc_id, label 0 or 1) name.
 
-    Rows with a null label or text take no part.  What reaches the driver is
-    ``sample`` term vectors of fixed length, however long the texts.
+    A hash of doc_id chooses the labels, so reruns agree.  Null labels and texts
+    take no part, repeated rows count once.  What reaches the driver is one term
+    vector of fixed length for each chosen label, however long the texts.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in slices(b)):
             terms = pa.array([x.tobytes() for x in count_terms(batch.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays([terms, batch.column("label")], ["terms", "label"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("label"), terms], ["doc_id", "label", "terms"]
+            )
 
     chosen = (
-        labelled.where("text is not null and label is not null")
-        .select("doc_id", F.col("text").cast("string").alias("text"), F.col("label").cast("int").alias("label"))
+        labels.where("doc_id is not null and label is not null")
+        .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
         .limit(sample)
     )
-    rows = chosen.select("text", "label").mapInArrow(count, "terms binary, label int").toArrow()
+    rows = (
+        docs.where("text is not null")
+        .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+        .join(F.broadcast(chosen), "doc_id")
+        .select("doc_id", "label", "text")
+        .mapInArrow(count, "doc_id long, label int, terms binary")
+        .dropDuplicates(["doc_id"])
+        .toArrow()
+        .sort_by("doc_id")
+    )
     terms = np.frombuffer(b"".join(rows["terms"].to_pylist()), np.float32).reshape(-1, TERMS + 1)
     return fit(terms, rows["label"].to_numpy())
 
