@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from skyledger.operators.latest import latest_per_key
@@ -33,18 +34,20 @@ def hash_bucket(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str, schema: StructType | None = None) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``; any other trouble with reading it is raised."""
     try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        reader.parquet(path).limit(0).collect()
+        spark.read.schema("x int").parquet(path)
         return True
-    except Exception:  # the folder does not exist yet
-        return False
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The stored table with ``schema`` (empty when nothing was merged yet)."""
-    if _exists(spark, path, schema):
+    if table_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -67,7 +70,7 @@ def upsert_latest(
     schema = batch.schema
     staged_path = f"{staging}/{batch_id}"
     done_marker = f"{staged_path}.done"
-    if not _exists(spark, done_marker):
+    if not table_exists(spark, done_marker):
         stored = read_table(spark, table, schema)
         keys = batch.select(key).distinct()
         moved = stored.join(keys, key, "left_semi").select(partition_col)

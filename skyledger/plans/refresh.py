@@ -30,13 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from skyledger.operators.merge import hash_bucket, read_table, upsert_latest
+from skyledger.operators.merge import hash_bucket, read_table, table_exists, upsert_latest
 from skyledger.plans import dims, facts, pnl, quality, rules
 from skyledger.plans.core import loyalty_rows, purchase_lines
 from skyledger.session import checkpoint_dir
 from skyledger.sources.catalog import Sources
 from skyledger.sources.schemas import SOURCE_SCHEMAS
-from skyledger.streaming.feeds import feed_glob
+from skyledger.streaming.feeds import feed_path
 
 GROWING = [
     "customers", "flights", "bookings", "ancillary_purchases", "loyalty_transactions",
@@ -60,14 +60,6 @@ TABLE_ORDER = [
 ]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:  # nothing written at this path yet
-        return False
-
-
 def _landing_schema(name: str) -> StructType:
     return StructType(SOURCE_SCHEMAS[name].fields + [StructField("batch", IntegerType())])
 
@@ -77,8 +69,7 @@ def ingest(spark: SparkSession, source_dir: str, base: str) -> None:
     for name in SOURCE_SCHEMAS:
         feed = (
             spark.readStream.schema(SOURCE_SCHEMAS[name])
-            .option("pathGlobFilter", feed_glob(name))
-            .parquet(source_dir)
+            .parquet(feed_path(source_dir, name))
         )
         target = f"{base}/landing/{name}"
 
@@ -127,7 +118,7 @@ def warehouse_incremental_refresh(spark: SparkSession, source_dir: str, root: st
         pending = pending.unionByName(landed[n].select(F.lit(n).alias("source"), "batch").distinct())
     pending = pending.distinct().join(applied, ["source", "batch"], "left_anti")
     todo = sorted((r["source"], r["batch"]) for r in pending.collect())
-    first = not _exists(spark, f"{base}/tables/fct_flights")
+    first = not table_exists(spark, f"{base}/tables/fct_flights")
     if todo or first:
         refresh_id = hashlib.sha1(repr(todo).encode()).hexdigest()[:16]
         new = {
@@ -200,7 +191,7 @@ def _refresh_affected(spark: SparkSession, base: str, src: Sources, new: dict[st
     stage = f"{base}/staging/{refresh_id}"
     flights_all = src.flights.select("flight_id", "flight_date")
     # 1. Record what the new rows affect, before any state changes.
-    if not _exists(spark, f"{stage}/affected.done"):
+    if not table_exists(spark, f"{stage}/affected.done"):
         state = _current_state(spark, base)
         new_b = new["bookings"].select("booking_id", "customer_id", "flight_id")
         prior = state.join(new_b.select("booking_id").distinct(), "booking_id", "left_semi").select(

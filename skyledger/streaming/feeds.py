@@ -28,7 +28,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 
 from skyledger.functions.numeric import cents, count_if
 from skyledger.operators.latest import latest_per_key
-from skyledger.operators.merge import hash_bucket, read_table, upsert_latest
+from skyledger.operators.merge import hash_bucket, read_table, table_exists, upsert_latest
 from skyledger.plans.core import REVENUE_STATUSES
 from skyledger.sources.catalog import read_declared, source_path
 from skyledger.sources.schemas import BOOKINGS, CUSTOMER_REVIEWS, LOYALTY_TRANSACTIONS
@@ -61,19 +61,18 @@ def stream_root(spark: SparkSession, name: str, source_dir: str, root: str | Non
     return f"{warehouse_root(spark, root)}/streams/{name}/{source_key(source_dir)}"
 
 
-def read_feed(spark: SparkSession, source_dir: str, name: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Files ``<name>.parquet`` and ``<name>-<part>.parquet`` arriving in ``source_dir``, as micro-batches."""
+def read_feed(spark: SparkSession, source_dir: str, name: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+    """Rows of a feed as micro-batches of up to ``files_per_batch`` files."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", feed_glob(name))
-        .parquet(source_dir)
+        .parquet(feed_path(source_dir, name))
     )
 
 
-def feed_glob(name: str) -> str:
-    """File-name pattern of a feed: the table file and any later parts of it."""
-    return "{" + f"{name}.parquet,{name}-*.parquet" + "}"
+def feed_path(source_dir: str, name: str) -> str:
+    """Pattern of a feed's table, a file or a folder of part files, and of ``<name>-<part>.parquet`` files that arrive later."""
+    return f"{source_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -81,14 +80,6 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:  # nothing written at this path yet
-        return False
-
-
 def _contribution(bookings: DataFrame, flights: DataFrame, sign: int) -> DataFrame:
     """Passengers and cents a set of booking versions adds (+1) or withdraws (−1) per route-day."""
     return (
@@ -116,7 +107,7 @@ def route_day_batch(spark: SparkSession, batch: DataFrame, epoch: int, flights:
     state_path, result_path = f"{base}/state", f"{base}/route_day"
     stage = f"{base}/staging/{bid}-route-day"
     batch = batch.withColumn("bucket", hash_bucket(F.col("booking_id")))
-    if not _exists(spark, stage + ".done"):
+    if not table_exists(spark, stage + ".done"):
         state = read_table(spark, state_path, batch.schema)
         touched_buckets = batch.select("bucket").distinct()
         prior = (
