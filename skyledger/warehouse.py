@@ -32,13 +32,13 @@ def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Replace table ``name`` with ``df`` and return the stored table.
+    """Store ``df`` as a new version of table ``name`` and return it; earlier versions stay readable.
 
     Reading the written files back also cuts the lineage: later steps start
     from the table, not from a recomputation of its plan.
     """
-    path = table_path(spark, name, root)
-    df.write.mode("overwrite").parquet(path)
+    path = f"{table_path(spark, name, root)}/{new_build_id()}"
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
