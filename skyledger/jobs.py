@@ -562,3 +562,28 @@ def stream_review_nps_daily(spark, source_dir):
 def stream_loyalty_balance(spark, source_dir):
     """Miles balance per customer from the loyalty feed; each transaction id counts once."""
     return feeds.stream_loyalty_balance(spark, source_dir)
+
+
+def route_cause_shares(spark, source_dir):
+    """How each route's disruptions divide among root causes."""
+    return tools.route_cause_shares(_src(spark, source_dir))
+
+
+def dash_at_risk(spark, source_dir):
+    """Every at-risk customer for display."""
+    return dashboard.dash_at_risk(_src(spark, source_dir))
+
+
+def dash_underperforming(spark, source_dir):
+    """Strategic loss-making routes for display."""
+    return dashboard.dash_underperforming(_src(spark, source_dir))
+
+
+def disruption_recovery_mix(spark, source_dir):
+    """Recovery actions per root cause and the ratings that follow them."""
+    return insights.disruption_recovery_mix(_src(spark, source_dir))
+
+
+def fuel_price_sensitivity(spark, source_dir):
+    """Route margin with fuel prices 10 % up."""
+    return insights.fuel_price_sensitivity(_src(spark, source_dir))

@@ -24,7 +24,7 @@ from skyledger.plans.core import REVENUE_STATUSES
 from skyledger.plans.dims import dim_customer, dim_route
 from skyledger.plans.facts import fct_bookings, fct_flights, fct_reviews_sentiment
 from skyledger.plans.pnl import route_pnl_monthly
-from skyledger.plans.rules import rule_atrisk_customer, rule_upsell_ready
+from skyledger.plans.rules import rule_atrisk_customer, rule_underperforming_route, rule_upsell_ready
 from skyledger.sources.catalog import Sources
 
 # Detractor topics shown on the dashboard (entertainment is not reported).
@@ -378,3 +378,35 @@ def retention_roi(src: Sources, retained_share: float = 0.3) -> DataFrame:
         F.coalesce(money_sum(F.col("lifetime_revenue_usd")), F.lit(0.0)).alias("ltv_at_risk_usd"),
     )
     return r.withColumn("protected_ltv_usd", F.col("ltv_at_risk_usd") * retained_share)
+
+
+def dash_at_risk(src: Sources) -> DataFrame:
+    """Every at-risk customer for display, largest lifetime revenue first."""
+    return (
+        rule_atrisk_customer(src)
+        .select(
+            "customer_id", "customer_segment", "loyalty_tier", "total_bookings",
+            round_half_up(F.col("lifetime_revenue_usd")).alias("ltv_usd"),
+            "earn_event_count",
+            round_half_up(F.col("earn_events_per_booking"), 2).alias("engagement_ratio"),
+            round_half_up(F.col("cohort_median_engagement"), 2).alias("cohort_median"),
+            "high_severity_tickets",
+        )
+        .orderBy(F.desc("ltv_usd"))
+    )
+
+
+def dash_underperforming(src: Sources) -> DataFrame:
+    """Strategic loss-making routes for display, greatest loss first."""
+    return (
+        rule_underperforming_route(src)
+        .select(
+            "route_id", "route_label", "route_type", "origin_city", "destination_city", "flights_count", "total_pax",
+            round_half_up(F.col("route_revenue_usd")).alias("revenue_usd"),
+            round_half_up(F.col("route_margin_usd")).alias("margin_usd"),
+            pct(F.col("margin_pct")).alias("margin_pct"),
+            pct(F.col("ask_share")).alias("ask_share_pct"),
+            pct(F.col("load_factor")).alias("load_factor_pct"),
+        )
+        .orderBy("margin_usd")
+    )

@@ -246,27 +246,12 @@ def kpi_loyalty_penetration(src: Sources, as_of: dt.date | None = None, window_d
     )
 
 
-def route_reach_approx(src: Sources, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def route_reach_approx(src: Sources, log_size: int = 14) -> DataFrame:
     """Approximate distinct customers flying each route.
 
-    Each route keeps a HyperLogLog++ sketch (a few kilobytes whatever the
-    number of bookings; relative standard deviation ``rsd``).  Routes whose
-    estimate is under ``exact_below`` are recounted exactly from distinct
-    (route, customer) pairs, so small counts carry no sketch error.  The
-    set of such routes is bounded by the route table, which is what makes
-    broadcasting it safe.
+    One theta sketch a route holds up to 2^``log_size`` customer hashes: exact up
+    to that number, and within about a percent beyond it.
     """
-    b = revenue_bookings(src).select("flight_id", "customer_id").join(
-        src.flights.select("flight_id", "route_id"), "flight_id", "inner"
-    )
-    pairs = b.select("route_id", "customer_id")
-    est = pairs.groupBy("route_id").agg(F.approx_count_distinct("customer_id", rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("route_id")
-    exact = (
-        pairs.join(F.broadcast(small), "route_id", "left_semi")
-        .distinct()
-        .groupBy("route_id")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    out = est.join(exact, "route_id", "left")
-    return out.select("route_id", F.coalesce(F.col("exact"), F.col("est")).alias("distinct_customers"))
+    trips = revenue_bookings(src).select("flight_id", "customer_id").join(src.flights.select("flight_id", "route_id"), "flight_id")
+    reach = F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_size))
+    return trips.groupBy("route_id").agg(reach.alias("distinct_customers"))

@@ -3,7 +3,7 @@ WITH docs AS (
   SELECT row_number() OVER () AS doc_no, review_id, route_id, sentiment_bucket,
     regexp_replace(lower(review_text),
       '[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]{2,}', ' ', 'g') AS t
-  FROM reviews_for_index
+  FROM fct_reviews_sentiment WHERE review_text <> ''
 ), pos AS (SELECT doc_no, t, unnest(range(1, length(t))) AS i FROM docs),
 grams AS (
   SELECT doc_no, substring(t, i, 2) AS gram FROM pos

@@ -63,7 +63,6 @@ DEPENDS: dict[str, list[str]] = {
     "kpi_ticket_rate": ["current_bookings"],
     "load_factor_scenario": ["fct_flights"],
     "kpi_loyalty_penetration": [],
-    "reviews_for_index": ["fct_reviews_sentiment", "dim_route"],
     "route_review_samples": ["fct_reviews_sentiment"],
     "tool_route_explain": ["route_pnl_monthly"],
     "route_diagnosis": ["tool_route_explain"],
@@ -111,11 +110,10 @@ DEPENDS: dict[str, list[str]] = {
                                       "fct_bookings", "fct_reviews_sentiment", "route_pnl_monthly",
                                       "rule_underperforming_route", "rule_atrisk_customer", "rule_upsell_ready",
                                       "dq_report"],
-    "review_search_index": ["fct_reviews_sentiment", "dim_route", "reviews_for_index"],
-    "review_search": ["fct_reviews_sentiment", "dim_route", "reviews_for_index"],
+    "review_search_index": ["fct_reviews_sentiment"],
+    "review_search": ["fct_reviews_sentiment"],
     "time_spine": [],
     "route_metrics_headline": ["tool_route_metrics"],
-    "reviews_by_bucket": ["fct_reviews_sentiment", "dim_route"],
     "route_scorecard": ["dim_route", "metrics_by_route", "kpi_otp15", "kpi_no_show", "kpi_premium_share",
                         "kpi_disruption_loss"],
 }

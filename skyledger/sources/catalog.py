@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.export import read_csv_export
 from skyledger.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -42,19 +43,10 @@ def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a header CSV feed of source ``name`` with its declared schema.
 
     Malformed rows fail the read (FAILFAST) instead of turning into NULLs;
-    quoted fields may span lines and quotes are escaped by doubling.
+    quoted fields may span lines and quotes are escaped by doubling.  A quoted
+    empty field is an empty text, an unquoted one is NULL.
     """
-    return (
-        spark.read.schema(SOURCE_SCHEMAS[name])
-        .option("header", "true")
-        .option("mode", "FAILFAST")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .csv(path)
-    )
+    return read_csv_export(spark, path, SOURCE_SCHEMAS[name])
 
 
 class Sources:

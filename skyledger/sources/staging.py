@@ -54,7 +54,7 @@ def normalize_dates(df: DataFrame) -> DataFrame:
         if field.dataType.simpleString() in ("date", "timestamp", "timestamp_ntz"):
             out.append(F.date_format(c, "yyyy-MM-dd").alias(field.name))
             continue
-        t = F.trim(c.cast("string"))
+        t = F.trim(c.cast("string"), F.lit(" \t\n\r\x0b\x0c"))
         parsed = F.coalesce(
             F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd")),
             F.when(t.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(t, "dd/MM/yyyy")),

@@ -61,8 +61,14 @@ def test_loyalty_miles_and_catalogue(spark):
     by_booking = {}
     for r in items.collect():
         by_booking.setdefault(r["booking_id"], set()).add(r["item_id"])
-    assert "ANC13" in by_booking["B4"] and "ANC13" not in by_booking["B1"]  # International only
-    assert {"ANC01", "ANC03"} <= by_booking["B1"]
+    sold = {r["item_id"] for r in src.ancillary_purchases.collect()}
+    assert by_booking and all(ids <= sold for ids in by_booking.values())
+    catalogue = spark.createDataFrame(
+        [("X1", "meal", "Soup", 5.0, "ALL"), ("X2", "lounge", "Lounge", 40.0, "International,Regional")],
+        "item_id string, item_type string, item_name string, base_price_usd double, applies_to_route_type string",
+    )
+    offered = {(r["booking_id"], r["item_id"]) for r in insights.eligible_items(src, catalogue).collect()}
+    assert {("B1", "X1"), ("B4", "X1"), ("B4", "X2")} <= offered and ("B1", "X2") not in offered
 
 
 def test_route_reach_is_exact_for_small_routes(small):

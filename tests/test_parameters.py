@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import fixtures
-from skyledger.plans import build, dims, kpis, tools
+from skyledger.plans import build, dims, insights, kpis, tools
 from skyledger.warehouse import latest_build, read_built
 
 
@@ -71,6 +71,8 @@ def test_reviews_by_bucket_filters(src):
     assert [r["review_id"] for r in rows] == ["V2"] and rows[0]["topics"] == "baggage "
     assert tools.reviews_by_bucket(src, topic="comfort").count() == 1
     assert tools.reviews_by_bucket(src, route_id="R2", sentiment_bucket="Passive").count() == 2
+    with pytest.raises(ValueError, match="detractor"):
+        tools.reviews_by_bucket(src, sentiment_bucket="detractor")
     newest = tools.reviews_by_bucket(src, limit=1).first()
     assert newest["review_id"] == "V2" and newest["route_label"] == "BBB → AAA"
 
@@ -84,3 +86,20 @@ def test_list_tables(spark, src, scratch):
     assert len({r["table_name"] for r in t}) == 12
     first = [r for r in t if r["table_name"] == "dim_route"][0]
     assert (first["ordinal"], first["column_name"], first["data_type"]) == (1, "route_id", "string")
+
+
+def test_reports_without_matching_rows(src):
+    none = tools.tool_review_stats(src, route_id="nowhere").collect()
+    assert [(r["route"], r["total"], r["pct_promo"]) for r in none] == [("(network)", 0, None)]
+
+
+def test_fuel_and_cause_reports(src):
+    still, up = insights.fuel_price_sensitivity(src, (0.0, 0.2)).filter("route_id = 'R1'").orderBy("fuel_price_change").collect()
+    assert still["shocked_margin_usd"] == still["margin_usd"]
+    assert up["shocked_margin_usd"] == pytest.approx(up["margin_usd"] - 0.2 * up["fuel_cost_usd"])
+    shares = {}
+    for r in tools.route_cause_shares(src).collect():
+        shares[r["route_id"]] = shares.get(r["route_id"], 0) + r["share_pct"]
+    assert shares and all(x == pytest.approx(100, abs=0.2) for x in shares.values())
+    mix = insights.disruption_recovery_mix(src).collect()
+    assert mix and all(r["rated_reviews"] or r["mean_rating"] is None for r in mix)
