@@ -1,13 +1,11 @@
 """Keyed "latest version wins" upsert into a partitioned Parquet table.
 
-The stored table is partitioned by a column derived from each row (a hash
-bucket of the key, or a date), so a batch rewrites only the partitions it
-touches.  One merge:
-
-1. find the partitions touched by the batch, and by the stored versions of
-   the batch's keys (a key may move between partitions);
-2. take the stored rows of those partitions plus the batch and keep, per
-   key, the row with the greatest version;
+The stored table is partitioned by a hash bucket of the key, so a batch
+rewrites only the buckets it touches and a key never moves.  One merge:
+
+1. find the buckets of the batch's keys;
+2. take the stored rows of those buckets plus the batch and keep, per key,
+   the row with the greatest version;
 3. write that result to a staging folder named after the batch;
 4. replace exactly those partitions of the table from the staged copy
    (dynamic partition overwrite).
@@ -60,22 +58,23 @@ def upsert_latest(
     batch_id: str,
     key: str,
     version: str,
-    partition_col: str,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Merge ``batch`` (which already carries ``partition_col``) into ``table``.
+    """Merge ``batch`` into ``table``, which holds its columns and ``bucket``.
 
-    Returns the staged rows of the touched partitions (the new content of
-    those partitions), which callers use to refresh derived tables.
+    ``batch_id`` names the batch within ``staging``: merging again under the same
+    name finishes the earlier merge.  Every merge into a table needs the same
+    number of ``buckets``; choose it so that one bucket suits one task.  Returns
+    the new content of the touched buckets.
     """
+    batch = batch.withColumn("bucket", hash_bucket(F.col(key), buckets))
     schema = batch.schema
     staged_path = f"{staging}/{batch_id}"
     done_marker = f"{staged_path}.done"
     if not table_exists(spark, done_marker):
         stored = read_table(spark, table, schema)
-        keys = batch.select(key).distinct()
-        moved = stored.join(keys, key, "left_semi").select(partition_col)
-        touched = batch.select(partition_col).union(moved).distinct()
-        current = stored.join(touched, partition_col, "left_semi")
+        touched = batch.select("bucket").distinct()
+        current = stored.join(F.broadcast(touched), "bucket", "left_semi")
         merged = latest_per_key(current.unionByName(batch), key, version)
         merged.write.mode("overwrite").parquet(staged_path)
         spark.range(1).write.mode("overwrite").parquet(done_marker)
@@ -83,7 +82,7 @@ def upsert_latest(
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy("bucket")
         .parquet(table)
     )
     return staged

@@ -10,6 +10,8 @@ range computes running counts locally, the per-range totals (one row per
 range) give each range its offset, and the value(s) holding the wanted
 ranks are picked out.  No task ever holds more than one range of distinct
 values, however large the cohort or however many rows share one value.
+The ranges are stored before they are used: both the running counts and the
+totals must see the same ones, and Spark may cut them anew in each use.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.session import checkpoint_dir
+
 # Accuracy of the approximate variant: rank error at most n / 10 000.
 APPROX_ACCURACY = 10_000
 
@@ -45,7 +49,8 @@ def exact_quantiles(df: DataFrame, specs: dict[str, tuple[Column, float]], range
         ])).alias("s")
     ).select("s.k", "s.v").filter(F.col("v").isNotNull())
     counts = stacked.groupBy("k", "v").agg(F.count(F.lit(1)).alias("c"))
-    ranged = counts.repartitionByRange(parts, "k", "v").withColumn("r", F.spark_partition_id())
+    checkpoint_dir(spark)
+    ranged = counts.repartitionByRange(parts, "k", "v").withColumn("r", F.spark_partition_id()).checkpoint()
     before = Window.partitionBy("r", "k").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("local_before", F.coalesce(F.sum("c").over(before), F.lit(0)))
     totals = ranged.groupBy("r", "k").agg(F.sum("c").alias("t"))

@@ -141,9 +141,8 @@ def _current_state(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _rebuild_all(spark: SparkSession, base: str, src: Sources, refresh_id: str) -> None:
-    bookings = src.bookings.withColumn("bucket", hash_bucket(F.col("booking_id")))
-    upsert_latest(spark, bookings, f"{base}/state/current_bookings", f"{base}/staging", f"{refresh_id}-all",
-                  "booking_id", "updated_at", "bucket")
+    upsert_latest(spark, src.bookings, f"{base}/state/current_bookings", f"{base}/staging", f"{refresh_id}-all",
+                  "booking_id", "updated_at")
     src.memo["current_bookings"] = _current_state(spark, base).drop("bucket")
     src.memo["purchase_lines"] = purchase_lines(src).checkpoint()
     src.memo["loyalty_rows"] = loyalty_rows(src).checkpoint()
@@ -221,9 +220,8 @@ def _refresh_affected(spark: SparkSession, base: str, src: Sources, new: dict[st
     months = spark.read.parquet(f"{stage}/months")
     buckets = spark.read.parquet(f"{stage}/buckets")
     # 2. Apply the new booking versions to the current-state table.
-    new_bookings = new["bookings"].drop("batch").withColumn("bucket", hash_bucket(F.col("booking_id")))
-    upsert_latest(spark, new_bookings, f"{base}/state/current_bookings", f"{base}/staging",
-                  f"{refresh_id}-bookings", "booking_id", "updated_at", "bucket")
+    upsert_latest(spark, new["bookings"].drop("batch"), f"{base}/state/current_bookings", f"{base}/staging",
+                  f"{refresh_id}-bookings", "booking_id", "updated_at")
     current = _current_state(spark, base).drop("bucket")
     t = f"{base}/tables"
     # 3. Flight months: facts and the route P&L of the affected months (plus unknown flights).

@@ -47,8 +47,8 @@ BALANCE_SCHEMA = StructType([
     StructField("miles_redeemed", LongType()),
     StructField("balance", LongType()),
     StructField("last_txn_date", DateType()),
-    StructField("bucket", IntegerType()),
     StructField("epoch", LongType()),
+    StructField("bucket", IntegerType()),
 ])
 
 
@@ -75,6 +75,11 @@ def feed_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
 
 
+def staging_path(base: str) -> str:
+    """Where a stream stages its batches: in its checkpoint, since batch numbers mean nothing beyond it."""
+    return f"{base}/checkpoint/staging"
+
+
 def _run(writer, checkpoint: str) -> None:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -105,7 +110,8 @@ def route_day_batch(spark: SparkSession, batch: DataFrame, epoch: int, flights:
     """
     bid = f"b{epoch:012d}"
     state_path, result_path = f"{base}/state", f"{base}/route_day"
-    stage = f"{base}/staging/{bid}-route-day"
+    staging = staging_path(base)
+    stage = f"{staging}/{bid}-route-day"
     batch = batch.withColumn("bucket", hash_bucket(F.col("booking_id")))
     if not table_exists(spark, stage + ".done"):
         state = read_table(spark, state_path, batch.schema)
@@ -132,7 +138,7 @@ def route_day_batch(spark: SparkSession, batch: DataFrame, epoch: int, flights:
             ],
         ).write.mode("overwrite").parquet(stage)
         spark.range(1).write.mode("overwrite").parquet(stage + ".done")
-    upsert_latest(spark, batch, state_path, f"{base}/staging", bid, "booking_id", "updated_at", "bucket")
+    upsert_latest(spark, batch, state_path, staging, bid, "booking_id", "updated_at")
     staged = spark.read.schema(ROUTE_DAY_SCHEMA).parquet(stage)
     _write_days(staged, result_path)
 
@@ -204,10 +210,9 @@ def stream_loyalty_balance(spark: SparkSession, source_dir: str, root: str | Non
     state_path = f"{base}/balances"
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        rows = batch.withColumn("bucket", hash_bucket(F.col("customer_id"))).withColumn(
-            "epoch", F.lit(epoch).cast("bigint")
-        )
-        upsert_latest(spark, rows, state_path, f"{base}/staging", f"b{epoch:012d}", "customer_id", "epoch", "bucket")
+        # Time orders the batches even after the checkpoint, and with it the numbering, starts anew.
+        rows = batch.withColumn("epoch", F.unix_micros(F.current_timestamp()))
+        upsert_latest(spark, rows, state_path, staging_path(base), f"b{epoch:012d}", "customer_id", "epoch")
 
     _run(balances.writeStream.outputMode("update").foreachBatch(apply), f"{base}/checkpoint")
     out = read_table(spark, state_path, BALANCE_SCHEMA)
@@ -229,8 +234,7 @@ def bookings_current_merge(spark: SparkSession, source_dir: str, root: str | Non
     table = f"{base}/table"
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        rows = batch.withColumn("bucket", hash_bucket(F.col("booking_id")))
-        upsert_latest(spark, rows, table, f"{base}/staging", f"b{epoch:012d}", "booking_id", "updated_at", "bucket")
+        upsert_latest(spark, batch, table, staging_path(base), f"b{epoch:012d}", "booking_id", "updated_at")
 
     feed = read_feed(spark, source_dir, "bookings", BOOKINGS)
     _run(feed.writeStream.foreachBatch(apply), f"{base}/checkpoint")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.latest import latest_per_key
-from skyledger.operators.merge import hash_bucket, upsert_latest
+from skyledger.operators.merge import upsert_latest
 from skyledger.operators.quantiles import exact_quantile
 from skyledger.operators.ranking import top_k_per_group
 
@@ -61,8 +61,8 @@ def test_upsert_latest_any_batch_order(spark, scratch):
     batches = [rows[i::4] for i in range(4)]
     table, staging = f"{scratch}/t", f"{scratch}/s"
     for i, b in enumerate(batches + [batches[1]]):  # the last batch is a re-delivery
-        df = spark.createDataFrame(b, "k string, ts int, v string").withColumn("bucket", hash_bucket(F.col("k"), 8))
-        upsert_latest(spark, df, table, staging, f"b{i}", "k", "ts", "bucket")
+        df = spark.createDataFrame(b, "k string, ts int, v string")
+        upsert_latest(spark, df, table, staging, f"b{i}", "k", "ts", buckets=8)
     got = {r["k"]: (r["ts"], r["v"]) for r in spark.read.parquet(table).collect()}
     assert got == want
 
@@ -103,3 +103,14 @@ def test_exact_quantiles_several_columns_in_one_pass(spark):
     assert got["qa"] == pytest.approx(numpy_quantile([r[0] for r in rows], 0.6))
     assert got["qb"] == pytest.approx(numpy_quantile([r[1] for r in rows if r[1] is not None], 0.25))
     assert got["qc"] is None
+
+
+def test_exact_quantile_without_shuffle_reuse(spark):
+    df = spark.range(300_000).select((F.xxhash64("id") % 1_000_000).cast("double").alias("x"))
+    want = numpy_quantile([r["x"] for r in df.collect()], 0.25)
+    try:
+        for reuse in ["true", "false"]:
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            assert exact_quantile(df, F.col("x"), 0.25, "q", ranges=16).first()["q"] == want
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

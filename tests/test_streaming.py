@@ -111,3 +111,18 @@ def test_review_nps_matches_batch(spark, small, scratch):
     j = r.merge(f, on="flight_id", how="left")
     assert got.count() == len(j.groupby(["route_id", "review_date"], dropna=False))
     assert got.agg(F.sum("reviews")).first()[0] == len(r)
+
+
+def test_a_reset_checkpoint_skips_no_batch(spark, small, scratch):
+    feed_dir, root = os.path.join(scratch, "feed"), os.path.join(scratch, "wh")
+    os.makedirs(feed_dir)
+    schema = pq.read_table(os.path.join(small, "loyalty_transactions.parquet"))
+    files = split_feed(small, feed_dir, "loyalty_transactions", 2, seed=3)
+    put(feed_dir, files[:1], schema)
+    feeds.stream_loyalty_balance(spark, feed_dir, root).collect()
+    base = feeds.stream_root(spark, "loyalty_balance", feed_dir, root)
+    os.rename(f"{base}/checkpoint", f"{base}/earlier-checkpoint")
+    put(feed_dir, files[1:], schema)
+    got = feeds.stream_loyalty_balance(spark, feed_dir, root)
+    want = feeds.stream_loyalty_balance(spark, small, root)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
