@@ -17,15 +17,18 @@ from skyledger.plans import (
     dashboard,
     dims,
     facts,
+    forecast,
     insights,
     kpis,
     metrics,
     pnl,
     quality,
     refresh,
+    reports,
     rules,
     search,
     tools,
+    topics,
 )
 from skyledger.sources import export, staging
 from skyledger.sources.catalog import Sources
@@ -587,3 +590,28 @@ def disruption_recovery_mix(spark, source_dir):
 def fuel_price_sensitivity(spark, source_dir):
     """Route margin with fuel prices 10 % up."""
     return insights.fuel_price_sensitivity(_src(spark, source_dir))
+
+
+def metrics_query(spark, source_dir):
+    """Flight metrics per route, aircraft type and quarter."""
+    return metrics.metrics_query(_src(spark, source_dir))
+
+
+def allocation_signals(spark, source_dir):
+    """One row of signals for splitting a budget between routes, retention and upsell."""
+    return tools.allocation_signals(_src(spark, source_dir))
+
+
+def dashboard_reports_build(spark, source_dir):
+    """Write all dashboard reports from a stored warehouse build; returns (report_name, row_count)."""
+    return reports.dashboard_reports_build(spark, source_dir)
+
+
+def route_demand_forecast(spark, source_dir):
+    """Forecast and actual passengers per route for each of the last four weeks."""
+    return forecast.route_demand_forecast(_src(spark, source_dir))
+
+
+def review_topic_tags(spark, source_dir):
+    """Topics of untagged reviews, learned from the tagged ones."""
+    return topics.review_topic_tags(_src(spark, source_dir))

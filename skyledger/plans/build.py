@@ -52,8 +52,8 @@ def build_tables(src: Sources, root: str, build_id: str) -> DataFrame:
         stored = spark.read.parquet(path)
         src.memo[name] = stored
         counts.append((name, stored.count()))
-    manifest = spark.createDataFrame(counts, "table_name string, row_count bigint").withColumn(
-        "build_id", F.lit(build_id)
+    manifest = spark.createDataFrame(counts, "table_name string, row_count bigint").withColumns(
+        {"build_id": F.lit(build_id), "source_dir": F.lit(src.source_dir.rstrip("/"))}
     )
     manifest.coalesce(1).write.mode("overwrite").parquet(build_path(root, build_id, "_manifest"))
     return spark.read.parquet(build_path(root, build_id, "_manifest")).select("table_name", "row_count")

@@ -13,6 +13,11 @@ group, and no outer join is needed.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable, Collection
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +65,24 @@ RATIOS: dict[str, tuple[str, str]] = {
 }
 MEASURE_ORDER = [*FLIGHT_MEASURES, *BOOKING_MEASURES, *REVIEW_MEASURES]
 METRIC_ORDER = [*MEASURE_ORDER, *RATIOS, "nps_proxy"]
+FLIGHT_METRICS = [*FLIGHT_MEASURES, *(name for name, (num, _) in RATIOS.items() if num in FLIGHT_MEASURES)]
+
+
+class Fact(NamedTuple):
+    """A fact with its measures, the date that places its rows in time, and the dimensions it can be grouped by."""
+
+    rows: Callable[[Sources], DataFrame]
+    date: str
+    dimensions: tuple[str, ...]
+    measures: dict
+
+
+FACTS = [
+    Fact(fct_flights, "flight_date", ("route_id", "flight_status", "aircraft_type"), FLIGHT_MEASURES),
+    Fact(fct_bookings, "booking_date", ("route_id", "fare_class", "fare_family", "booking_channel"), BOOKING_MEASURES),
+    Fact(fct_reviews_sentiment, "review_date", ("route_id", "sentiment_bucket"), REVIEW_MEASURES),
+]
+GRAINS = ["day", "week", "month", "quarter", "year"]
 
 
 def _measure_type(name: str) -> str:
@@ -93,9 +116,63 @@ def metrics_by(src: Sources, flight_dim: Column | None, booking_dim: Column | No
         _aggregate(fct_bookings(src), [booking_dim.alias(dim_name)] if dim_name else [], BOOKING_MEASURES, names),
         _aggregate(fct_reviews_sentiment(src), [review_dim.alias(dim_name)] if dim_name else [], REVIEW_MEASURES, names),
     ]
-    u = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    combined = u.groupBy(*names).agg(*[F.max(m).alias(m) for m in MEASURE_ORDER])
-    return with_ratios(combined).select(*names, *METRIC_ORDER)
+    return _combine(parts, names).select(*names, *METRIC_ORDER)
+
+
+def _combine(parts: list[DataFrame], names: list[str]) -> DataFrame:
+    """One row per group from the aggregates of several facts, with ratios; NULL groups meet each other."""
+    united = reduce(DataFrame.unionByName, parts)
+    return with_ratios(united.groupBy(*names).agg(*[F.max(m).alias(m) for m in MEASURE_ORDER]))
+
+
+def _measures_of(metric: str) -> set[str]:
+    """The aggregates that a metric is made of."""
+    if metric == "nps_proxy":
+        return _measures_of("promoter_share") | _measures_of("detractor_share")
+    if metric not in METRIC_ORDER:
+        raise ValueError(f"unknown metric {metric!r}; choose from {METRIC_ORDER}")
+    return set(RATIOS.get(metric, (metric,)))
+
+
+def metrics_query(
+    src: Sources,
+    metrics: Collection[str] = FLIGHT_METRICS,
+    dimensions: Collection[str] = ("route_id", "aircraft_type"),
+    grain: str | None = "quarter",
+    where: dict[str, Collection] | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """Chosen metrics per group of ``dimensions`` and, with a ``grain``, per period_start.
+
+    ``where`` gives the values allowed for a dimension (None stands for NULL);
+    ``start`` and ``end``, both inclusive, bound each fact's own date.  Only the
+    facts that the metrics need are read, each filtered and aggregated alone.  A
+    dimension that one of them lacks is an error.  By default: flight metrics per
+    route, aircraft type and quarter.
+    """
+    if grain is not None and grain not in GRAINS:
+        raise ValueError(f"unknown grain {grain!r}; choose from {GRAINS}")
+    needed = set().union(*map(_measures_of, metrics))
+    names = [*dimensions, *(["period_start"] if grain else [])]
+    parts = []
+    for fact in FACTS:
+        if not needed & set(fact.measures):
+            continue
+        if missing := {*dimensions, *(where or {})} - set(fact.dimensions):
+            raise ValueError(f"{sorted(missing)} cannot group or filter {sorted(needed & set(fact.measures))}")
+        rows = fact.rows(src)
+        for name, allowed in (where or {}).items():
+            rows = rows.where(reduce(Column.__or__, (F.col(name).eqNullSafe(v) for v in allowed), F.lit(False)))
+        if start:
+            rows = rows.where(F.col(fact.date) >= F.lit(start))
+        if end:
+            rows = rows.where(F.col(fact.date) <= F.lit(end))
+        period = [F.date_trunc(grain, fact.date).cast("date").alias("period_start")] if grain else []
+        parts.append(_aggregate(rows, [*map(F.col, dimensions), *period], fact.measures, names))
+    if not parts:
+        raise ValueError("choose at least one metric")
+    return _combine(parts, names).select(*names, *metrics)
 
 
 def metrics_by_route(src: Sources) -> DataFrame:

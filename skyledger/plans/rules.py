@@ -48,26 +48,30 @@ def route_economics(src: Sources) -> DataFrame:
 
 def rule_underperforming_route(src: Sources) -> DataFrame:
     """Strategic (international or regional) routes over 5 % of network ASK that lose money."""
-    routes = dim_route(src).select(
-        "route_id", "route_label", "origin_city", "destination_city", "route_type"
-    )
-    r = route_economics(src).join(routes, "route_id", "left")
-    out = apply_rule(
-        r,
-        {
-            "cond_strategic_route_type": F.col("route_type").isin(STRATEGIC_ROUTE_TYPES),
-            "cond_meaningful_capacity": F.col("ask_share") > MIN_ASK_SHARE,
-            "cond_unprofitable": F.col("margin_pct") < 0,
-        },
-        "is_strategic_underperforming_route",
-    )
-    return out.select(
-        "route_id", "route_label", "origin_city", "destination_city", "route_type",
-        "flights_count", "total_pax", "route_revenue_usd", "route_cost_usd",
-        "route_margin_usd", "margin_pct", "ask_share", "load_factor",
-        "cond_strategic_route_type", "cond_meaningful_capacity", "cond_unprofitable",
-        "is_strategic_underperforming_route",
-    )
+
+    def build(s: Sources) -> DataFrame:
+        routes = dim_route(s).select(
+            "route_id", "route_label", "origin_city", "destination_city", "route_type"
+        )
+        r = route_economics(s).join(routes, "route_id", "left")
+        out = apply_rule(
+            r,
+            {
+                "cond_strategic_route_type": F.col("route_type").isin(STRATEGIC_ROUTE_TYPES),
+                "cond_meaningful_capacity": F.col("ask_share") > MIN_ASK_SHARE,
+                "cond_unprofitable": F.col("margin_pct") < 0,
+            },
+            "is_strategic_underperforming_route",
+        )
+        return out.select(
+            "route_id", "route_label", "origin_city", "destination_city", "route_type",
+            "flights_count", "total_pax", "route_revenue_usd", "route_cost_usd",
+            "route_margin_usd", "margin_pct", "ask_share", "load_factor",
+            "cond_strategic_route_type", "cond_meaningful_capacity", "cond_unprofitable",
+            "is_strategic_underperforming_route",
+        )
+
+    return src.model("rule_underperforming_route", build)
 
 
 def _atrisk(src: Sources, exact: bool) -> DataFrame:

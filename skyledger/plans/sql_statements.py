@@ -113,6 +113,8 @@ DEPENDS: dict[str, list[str]] = {
     "review_search_index": ["fct_reviews_sentiment"],
     "review_search": ["fct_reviews_sentiment"],
     "time_spine": [],
+    "metrics_query": ["fct_flights"],
+    "allocation_signals": ["tool_budget_signals", "fct_bookings", "fct_reviews_sentiment"],
     "route_metrics_headline": ["tool_route_metrics"],
     "route_scorecard": ["dim_route", "metrics_by_route", "kpi_otp15", "kpi_no_show", "kpi_premium_share",
                         "kpi_disruption_loss"],

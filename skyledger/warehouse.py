@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.merge import table_exists
+
 
 def warehouse_root(spark: SparkSession, root: str | None = None) -> str:
     if root:
@@ -51,14 +53,15 @@ def build_path(root: str, build_id: str, name: str) -> str:
     return f"{root}/builds/{build_id}/{name}"
 
 
-def latest_build(spark: SparkSession, root: str) -> str | None:
-    """Id of the newest committed build (one with a manifest), or None."""
-    try:
-        manifests = spark.read.parquet(f"{root}/builds/*/_manifest")
-    except Exception:  # no build committed yet
+def latest_build(spark: SparkSession, root: str, source_dir: str | None = None) -> str | None:
+    """Id of the newest committed build (one with a manifest), of any sources or of ``source_dir``; None without one."""
+    manifests = f"{root}/builds/*/_manifest"
+    if not table_exists(spark, manifests):
         return None
-    row = manifests.agg(F.max("build_id")).first()
-    return row[0] if row else None
+    rows = spark.read.schema("build_id string, source_dir string").parquet(manifests)
+    if source_dir is not None:
+        rows = rows.where(F.col("source_dir") == source_dir.rstrip("/"))
+    return rows.agg(F.max("build_id")).first()[0]
 
 
 def read_built(spark: SparkSession, root: str, name: str, build_id: str | None = None) -> DataFrame:
