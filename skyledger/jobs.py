@@ -504,17 +504,19 @@ def route_review_samples(spark, source_dir):
 
 
 # Text search.
+def _search_root(spark):
+    return f"{warehouse_root(spark)}/review_search"
+
+
 def review_search_index(spark, source_dir):
     """Build the review TF-IDF index; writes the vocabulary and the document vectors as tables."""
-    src = _src(spark, source_dir)
-    index = search.build_index(src)
-    write_table(spark, index.vocabulary, "review_search_vocabulary")
-    return write_table(spark, index.vectors, "review_search_vectors")
+    return search.store_index(spark, source_dir, _search_root(spark)).vectors
 
 
 def review_search(spark, source_dir, query: str = "delayed flight lost baggage", top_k: int = 8):
-    """Rank reviews by TF-IDF cosine similarity to a free-text query (default query shown)."""
-    return search.review_search(_src(spark, source_dir), query, top_k=top_k)
+    """Rank reviews by TF-IDF cosine similarity to a free-text query (default query shown), in the stored index."""
+    index = search.stored_index(spark, source_dir, _search_root(spark))
+    return search.review_search(_src(spark, source_dir), query, top_k=top_k, index=index)
 
 
 # Sources, exports and warehouse maintenance.

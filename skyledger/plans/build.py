@@ -12,13 +12,12 @@ rows) are written once as Parquet under the cluster's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.plans import dims, facts, pnl, quality, rules
 from skyledger.plans.core import current_bookings, loyalty_rows, purchase_lines
 from skyledger.session import checkpoint_dir
-from skyledger.sources.catalog import Sources
-from skyledger.warehouse import build_path, new_build_id, warehouse_root
+from skyledger.sources.catalog import Sources, source_version
+from skyledger.warehouse import build_path, commit_build, new_build_id, warehouse_root
 
 # Tables of a build, in dependency order: each may read the ones before it.
 WAREHOUSE_TABLES = [
@@ -37,7 +36,7 @@ WAREHOUSE_TABLES = [
 ]
 
 
-def build_tables(src: Sources, root: str, build_id: str) -> DataFrame:
+def build_tables(src: Sources, root: str, build_id: str, sources: str = "") -> DataFrame:
     """Write every warehouse table of ``src`` under build ``build_id`` and commit the manifest."""
     spark = src.spark
     work = f"{checkpoint_dir(spark).rstrip('/')}/skyledger-build-{build_id}"
@@ -52,13 +51,10 @@ def build_tables(src: Sources, root: str, build_id: str) -> DataFrame:
         stored = spark.read.parquet(path)
         src.memo[name] = stored
         counts.append((name, stored.count()))
-    manifest = spark.createDataFrame(counts, "table_name string, row_count bigint").withColumns(
-        {"build_id": F.lit(build_id), "source_dir": F.lit(src.source_dir.rstrip("/"))}
-    )
-    manifest.coalesce(1).write.mode("overwrite").parquet(build_path(root, build_id, "_manifest"))
-    return spark.read.parquet(build_path(root, build_id, "_manifest")).select("table_name", "row_count")
+    return commit_build(spark, root, build_id, counts, sources)
 
 
 def warehouse_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the whole warehouse from the raw sources; returns (table_name, row_count)."""
-    return build_tables(Sources(spark, source_dir), warehouse_root(spark, root), new_build_id())
+    version = source_version(spark, source_dir)
+    return build_tables(Sources(spark, source_dir), warehouse_root(spark, root), new_build_id(), version)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import dashboard
 from skyledger.plans.build import WAREHOUSE_TABLES, warehouse_build
-from skyledger.sources.catalog import Sources
+from skyledger.sources.catalog import Sources, source_version
 from skyledger.warehouse import build_path, latest_build, new_build_id, read_built, warehouse_root
 
 DASHBOARD_REPORTS = [
@@ -41,14 +41,15 @@ def built_tables(spark: SparkSession, root: str, build_id: str) -> Sources:
 def dashboard_reports_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write all dashboard reports from the newest build over ``source_dir``; returns (report_name, row_count).
 
-    Makes the build first where none is stored.  Each run writes its own folder
+    Makes the build first where none is stored for the present files.  Each run writes its own folder
     of reports beneath the build, so readers of an earlier run are not disturbed.
     """
     root = warehouse_root(spark, root)
-    build_id = latest_build(spark, root, source_dir)
+    version = source_version(spark, source_dir)
+    build_id = latest_build(spark, root, version)
     if build_id is None:
         warehouse_build(spark, source_dir, root)
-        build_id = latest_build(spark, root, source_dir)
+        build_id = latest_build(spark, root, version)
     stored = built_tables(spark, root, build_id)
     folder = build_path(root, build_id, f"reports/{new_build_id()}")
     counts = []

@@ -16,14 +16,13 @@ vocabulary and the query vector) hold at most 3000 rows.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.plans.tools import reviews_for_index
 from skyledger.session import checkpoint_dir
-from skyledger.sources.catalog import Sources
+from skyledger.sources.catalog import Sources, source_version
+from skyledger.warehouse import build_path, commit_build, latest_build, new_build_id, read_built
 
 VOCABULARY_SIZE = 3000
 SCORE_DECIMALS = 12
@@ -93,14 +92,12 @@ class ReviewIndex:
 
 def build_index(src: Sources, vocabulary_size: int = VOCABULARY_SIZE) -> ReviewIndex:
     def build(s: Sources) -> ReviewIndex:
-        work = f"{checkpoint_dir(s.spark).rstrip('/')}/skyledger-search-{uuid.uuid4().hex}"
+        checkpoint_dir(s.spark)
         docs = _documents(s)
         counts = _term_counts(docs.select("review_id", "norm_text"), "review_id")
         # The per-document term counts feed both the corpus statistics and the
-        # vectors: writing them once under the checkpoint folder cuts the
-        # lineage, so the texts are read and split once.
-        counts.join(docs.select("review_id", "copies"), "review_id").write.parquet(f"{work}/term_counts")
-        tf = s.spark.read.parquet(f"{work}/term_counts")
+        # vectors: a checkpoint keeps them, so the texts are read and split once.
+        tf = counts.join(docs.select("review_id", "copies"), "review_id").checkpoint()
         stats = tf.groupBy("gram").agg(
             F.sum(F.col("tf") * F.col("copies")).alias("total"),
             F.sum("copies").alias("df"),
@@ -127,6 +124,38 @@ def review_search_index(src: Sources) -> DataFrame:
     return build_index(src).vectors
 
 
+def store_index(spark: SparkSession, source_dir: str, root: str) -> ReviewIndex:
+    """Build the index over the present reviews and store it for later searches.
+
+    Vectors are stored in the order of their grams, so a search can skip the
+    parts of the table outside its own grams.
+    """
+    version, build_id = source_version(spark, source_dir), new_build_id()
+    index = build_index(Sources(spark, source_dir))
+    tables = {
+        "vocabulary": index.vocabulary,
+        "vectors": index.vectors.repartitionByRange("gram").sortWithinPartitions("gram"),
+        "documents": index.documents.select("review_id", "route_id", "sentiment_bucket", "copies"),
+    }
+    counts = []
+    for name, table in tables.items():
+        path = build_path(root, build_id, name)
+        table.write.parquet(path)
+        counts.append((name, spark.read.parquet(path).count()))
+    commit_build(spark, root, build_id, counts, version)
+    return _read_index(spark, root, build_id)
+
+
+def _read_index(spark: SparkSession, root: str, build_id: str) -> ReviewIndex:
+    return ReviewIndex(*(read_built(spark, root, name, build_id) for name in ["documents", "vocabulary", "vectors"]))
+
+
+def stored_index(spark: SparkSession, source_dir: str, root: str) -> ReviewIndex:
+    """The stored index over the present reviews; it is built first where there is none."""
+    build_id = latest_build(spark, root, source_version(spark, source_dir))
+    return _read_index(spark, root, build_id) if build_id else store_index(spark, source_dir, root)
+
+
 def query_vector(src: Sources, index: ReviewIndex, query: str) -> DataFrame:
     """(gram, q_weight) of a query text, weighted with the corpus idf and scaled to unit length."""
     q = src.spark.createDataFrame([("q", query)], "review_id string, text string").select(
@@ -146,13 +175,17 @@ def review_search(
     route_id: str | None = None,
     sentiment_bucket: str | None = None,
     top_k: int = 8,
+    index: ReviewIndex | None = None,
 ) -> DataFrame:
-    """Top ``top_k`` reviews by cosine similarity to ``query``; filters apply after scoring."""
+    """Top ``top_k`` reviews by cosine similarity to ``query``; filters apply after scoring.
+
+    Searches ``index``, or one built from ``src`` where none is given.
+    """
     schema = "rank int, review_id string, route_id string, sentiment_bucket string, similarity_score double"
     text = (query or "").strip()
     if not text or top_k <= 0:
         return src.spark.createDataFrame([], schema)
-    index = build_index(src)
+    index = index or build_index(src)
     qv = query_vector(src, index, text)
     scores = (
         index.vectors.join(F.broadcast(qv), "gram")

@@ -9,6 +9,7 @@ fresh read per reference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.sources.export import read_csv_export
 from skyledger.sources.schemas import SOURCE_SCHEMAS
@@ -49,6 +50,16 @@ def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_csv_export(spark, path, SOURCE_SCHEMAS[name])
 
 
+def source_version(spark: SparkSession, source_dir: str) -> str:
+    """Digest of the files behind all sources: it changes when one is added, removed or written anew.
+
+    Only the files' names, sizes and times are read, not their content.
+    """
+    paths = [source_path(source_dir, name) for name in SOURCE_SCHEMAS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return str(files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0])
+
+
 class Sources:
     """The twelve raw sources of one folder, plus a per-job model cache.
 

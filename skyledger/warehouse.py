@@ -53,14 +53,22 @@ def build_path(root: str, build_id: str, name: str) -> str:
     return f"{root}/builds/{build_id}/{name}"
 
 
-def latest_build(spark: SparkSession, root: str, source_dir: str | None = None) -> str | None:
-    """Id of the newest committed build (one with a manifest), of any sources or of ``source_dir``; None without one."""
+def commit_build(spark: SparkSession, root: str, build_id: str, counts: list[tuple[str, int]], sources: str) -> DataFrame:
+    """Show a build to readers by writing its manifest: its tables with their row counts, and the sources' version."""
+    path = build_path(root, build_id, "_manifest")
+    manifest = spark.createDataFrame(counts, "table_name string, row_count bigint")
+    manifest.withColumns({"build_id": F.lit(build_id), "sources": F.lit(sources)}).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path).select("table_name", "row_count")
+
+
+def latest_build(spark: SparkSession, root: str, sources: str | None = None) -> str | None:
+    """Id of the newest committed build, of any sources or of one version of them; None without one."""
     manifests = f"{root}/builds/*/_manifest"
     if not table_exists(spark, manifests):
         return None
-    rows = spark.read.schema("build_id string, source_dir string").parquet(manifests)
-    if source_dir is not None:
-        rows = rows.where(F.col("source_dir") == source_dir.rstrip("/"))
+    rows = spark.read.schema("build_id string, sources string").parquet(manifests)
+    if sources is not None:
+        rows = rows.where(F.col("sources") == sources)
     return rows.agg(F.max("build_id")).first()[0]
 
 

@@ -10,7 +10,7 @@ from skyledger.plans.build import warehouse_build
 from skyledger.plans.facts import TOPIC_TAGS
 from skyledger.plans.forecast import route_demand_forecast
 from skyledger.plans.topics import review_topic_tags
-from skyledger.sources.catalog import Sources
+from skyledger.sources.catalog import Sources, source_version
 from skyledger.warehouse import latest_build
 
 
@@ -53,11 +53,12 @@ def test_metrics_reject_what_a_fact_lacks(src, wrong):
 def test_reports_come_from_the_stored_build_alone(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     warehouse_build(spark, folder, scratch)
-    build = latest_build(spark, scratch, folder)
+    version = source_version(spark, folder)
+    build = latest_build(spark, scratch, version)
     first = reports.dashboard_reports_build(spark, folder, scratch).collect()
     again = reports.dashboard_reports_build(spark, folder, scratch).collect()
     assert first == again and len(first) == 14
-    assert latest_build(spark, scratch, folder) == build
+    assert latest_build(spark, scratch, version) == build
     assert latest_build(spark, scratch, "elsewhere") is None
     stored = reports.built_tables(spark, scratch, build)
     plan = dashboard.dash_route_summary(stored)

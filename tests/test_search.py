@@ -1,5 +1,6 @@
 """Text search equals a brute-force TF-IDF computed in plain Python."""
 
+import os
 import math
 import re
 from collections import Counter
@@ -75,3 +76,19 @@ def test_filters_apply_after_scoring(setup):
     src = setup[0]
     rows = search.review_search(src, "staff", sentiment_bucket="Detractor", top_k=5).collect()
     assert rows and all(r["sentiment_bucket"] == "Detractor" for r in rows)
+
+
+def test_second_search_reads_the_stored_index_and_writes_nothing(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(scratch) for f in names}
+
+    def search_it():
+        found = search.review_search(Sources(spark, folder), "lost suitcase", index=search.stored_index(spark, folder, scratch))
+        assert not any("customer_reviews" in f for f in found.inputFiles())
+        return found.collect()
+
+    first, stored = search_it(), files()
+    assert search_it() == first and files() == stored
+    assert first == search.review_search(Sources(spark, folder), "lost suitcase").collect()
