@@ -18,6 +18,7 @@ from skyledger.plans import (
     dims,
     facts,
     forecast,
+    history,
     insights,
     kpis,
     metrics,
@@ -617,3 +618,9 @@ def route_demand_forecast(spark, source_dir):
 def review_topic_tags(spark, source_dir):
     """Topics of untagged reviews, learned from the tagged ones."""
     return topics.review_topic_tags(_src(spark, source_dir))
+
+
+def rule_membership_history(spark, source_dir):
+    """When each route or customer entered and left the rule cohorts, by month-end."""
+    table = f"{warehouse_root(spark)}/rule_members/{feeds.source_key(source_dir)}"
+    return history.rule_membership_history(_src(spark, source_dir), table)
