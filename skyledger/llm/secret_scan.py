@@ -38,6 +38,7 @@ class CharClass(NamedTuple):
 CLASSES = (
     CharClass(re.compile(r"[0-9a-fA-F]+"), 3.0),
     CharClass(re.compile(r"[A-Z0-9]+"), 3.6),
+    CharClass(re.compile(r"[a-z0-9]+"), 3.6),
     CharClass(re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 )
 #: Strings that are long and unbroken but no secrets: paths and words joined by separators, and letters or digits alone.
