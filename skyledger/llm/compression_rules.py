@@ -21,6 +21,8 @@ from skyledger.llm.words import Words, hash_ngrams, hash_words, slices, text_byt
 
 SYMBOLS = b"#*$%&|<>"
 CHUNK_BYTES = 4096
+#: Bytes in chunks outside their band from which a text is rejected; only a short last chunk has fewer.
+BAD_BYTES = 1024
 LEVEL = 3
 
 
@@ -73,7 +75,7 @@ def _measure(bands: tuple[Band, ...]):
                 chunks = [text[i : i + CHUNK_BYTES] for i in range(0, len(text), CHUNK_BYTES)]
                 # The last chunk is judged by its own length, like any short text.
                 ratios = [len(c) / len(squeeze(c)) for c in chunks] if len(chunks) > 1 else [ratio]
-                bad = sum(not in_band(len(c), r, bands) for c, r in zip(chunks, ratios, strict=False))
+                bad = sum(len(c) for c, r in zip(chunks, ratios, strict=False) if not in_band(len(c), r, bands))
                 rows.append(
                     (
                         len(text.decode()) - sum(map(text.count, b" \t\n\x0b\x0c\r")),
@@ -82,7 +84,7 @@ def _measure(bands: tuple[Band, ...]):
                         ratio,
                         min(ratios),
                         max(ratios),
-                        in_band(len(text), ratio, bands) and 2 * bad <= len(chunks),
+                        in_band(len(text), ratio, bands) and bad < BAD_BYTES,
                     )
                 )
             columns = list(zip(*rows, strict=True)) or [()] * 7
@@ -107,8 +109,8 @@ def compression_rules(docs: DataFrame, bands: tuple[Band, ...] = BANDS) -> DataF
 
     ``base_failed`` marks texts with under 50 words, or with more than half of
     their words in repeated three-word windows.  ``kept`` also asks that the
-    whole text's ratio lies in its band and that at most half of its 4096-byte
-    chunks leave theirs.
+    whole text's ratio lies in its band, and so do those of its 4096-byte chunks,
+    save a last one of under 1024 bytes.
 
     - Null, empty and blank texts have no words and fail.
     - Repeated rows are judged alike; other columns are ignored.
