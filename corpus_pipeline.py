@@ -10,13 +10,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import jobs, near_duplicates, packing, quality_classifier, secret_scan, source_mixing
 from skyledger.session import checkpoint_dir
 
 
+def row_key(docs: DataFrame) -> Column:
+    """Key of a row's whole content, for a doc_id may be missing or stand for several texts."""
+    return F.xxhash64(*docs.columns)
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = jobs.quality_model(docs, jobs.table(spark, sf_dir, "labels"))
@@ -24,10 +29,20 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate class, and all without words."""
-    classes = near_duplicates.near_duplicates(docs)
-    kept = classes.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest doc_id of each near-duplicate class, and all without words.
+
+    Rows without a doc_id come last in their class.  Different texts under one
+    doc_id are documents of their own; equal rows are one.
+    """
+    keyed = docs.withColumn("row_key", row_key(docs))
+    classes = near_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    members = classes.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = (
+        keyed.select("row_key", "doc_id").distinct().join(members, "row_key")
+        .groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    )
+    return keyed.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +52,15 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources meet their target weights."""
-    copies = source_mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    """Repeat or drop documents so that sources meet their target weights.
+
+    Rows need no doc_id, and may share one.
+    """
+    keyed = docs.withColumn("row_key", row_key(docs))
+    mixed = source_mixing.mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "text", "source"))
+    # Equal rows have one key, and their copies add up.
+    copies = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("row_key")).agg(F.sum("copies").alias("copies"))
+    repeated = keyed.dropDuplicates(["row_key"]).join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return repeated.select(docs.columns)
 
 

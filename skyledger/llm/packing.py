@@ -162,7 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
     shards = max(1, round(docs.count() / SHARD_DOCS))
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["doc_id", "start"], kind="stable", ignore_index=True)
+        part = part.sort_values(["unnamed", "doc_id", "start"], kind="stable", ignore_index=True)
         lengths = part["ids"].map(len).to_numpy(np.int64) // 4
         number, offset = pack_lengths(lengths, window)
         return part.assign(length=lengths, sequence_id=(part["shard"].to_numpy(np.int64) << 32) + number, offset=offset).drop(
@@ -172,8 +172,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
     return (
         docs.mapInArrow(_pieces(tokenizer, end_id, window), "doc_id long, start long, ids binary, doc_tokens long")
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", F.crc32("ids")), F.lit(shards)))
+        # pandas would turn a column with nulls into doubles, which cannot hold large ids.
+        .withColumns({"unnamed": F.col("doc_id").isNull(), "doc_id": F.coalesce("doc_id", F.lit(0))})
         .groupBy("shard")
         .applyInPandas(
-            pack, "doc_id long, start long, ids binary, doc_tokens long, length long, sequence_id long, offset long"
+            pack,
+            "doc_id long, start long, ids binary, doc_tokens long, unnamed boolean, length long, sequence_id long, offset long",
         )
+        .withColumn("doc_id", F.when(~F.col("unnamed"), F.col("doc_id")))
+        .drop("unnamed")
     )
