@@ -57,7 +57,8 @@ def rule_membership_history(src: Sources, table: str) -> DataFrame:
     missing = [d for d in days if d not in stored[:-1]]
 
     def store(day: dt.date) -> None:
-        members_on(src, day).coalesce(1).write.mode("overwrite").parquet(f"{table}/snapshot={day}")
+        # The shuffle keeps the rules' own stages parallel and leaves few files.
+        members_on(src, day).repartition("member_id").write.mode("overwrite").parquet(f"{table}/snapshot={day}")
 
     with ThreadPool(MONTHS_AT_ONCE) as pool:
         pool.map(store, missing, chunksize=1)

@@ -1,6 +1,7 @@
 """Month-end history of the rule cohorts."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -15,6 +16,21 @@ def test_month_ends():
     ]
 
 
+def test_members_are_written_side_by_side(spark, data_root, scratch):
+    tables = {n: Sources(spark, f"{data_root}/sf0.001").table(n) for n in SOURCE_SCHEMAS}
+    tables["flights"] = tables["flights"].where("flight_date >= '2026-06-01'")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        rule_membership_history(Sources.from_frames(spark, tables), f"{scratch}/parts")
+    finally:
+        spark.conf.set(merge, before)
+    for folder in glob.glob(f"{scratch}/parts/snapshot=*"):
+        members = spark.read.parquet(folder).select("member_id").distinct().count()
+        assert members > 1 and len(glob.glob(f"{folder}/*.parquet")) > 1
+
+
 def test_a_new_month_extends_the_history(spark, data_root, scratch):
     tables = {n: Sources(spark, f"{data_root}/sf0.001").table(n) for n in SOURCE_SCHEMAS}
     tables["flights"] = tables["flights"].where("flight_date >= '2026-04-01'")
