@@ -88,6 +88,7 @@ class WordTokens(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self.older: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
@@ -109,6 +110,17 @@ class WordTokens(dict):
     def encode(self, words: list[bytes]) -> bytes:
         return b"".join(map(self.__getitem__, words))
 
+    def has_special(self, text: str | None) -> bool:
+        """Whether a text holds a special token, which may stand inside a word and only counts as written."""
+        return bool(text) and any(s in text for s in self.special)
+
+    def encode_whole(self, text: str) -> bytes:
+        """Ids of a text in which special tokens keep their own ids."""
+        self.tokenizer.encode_special_tokens = False
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.tokenizer.encode_special_tokens = True
+        return np.asarray(ids, "<u4").tobytes()
+
 
 @lru_cache(maxsize=1)
 def _word_tokens(path: str) -> WordTokens:
@@ -128,11 +140,13 @@ def _pieces(path: str, end_id: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _word_tokens(path)
         for batch in (part for b in batches for part in slices(b)):
-            texts = [split_words(t) for t in batch.column("text").to_pylist()]
+            texts = batch.column("text").to_pylist()
+            whole = {i: known.encode_whole(t) for i, t in enumerate(texts) if known.has_special(t)}
+            texts = [[] if i in whole else split_words(t) for i, t in enumerate(texts)]
             known.learn({w for t in texts for w in t})
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
-                ids = known.encode(text) + end
+            for i, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), texts, strict=True)):
+                ids = (whole[i] if i in whole else known.encode(text)) + end
                 total = len(ids) // 4
                 rows += [(doc_id, at, ids[4 * at : 4 * (at + window)], total) for at in range(0, total, window)]
             ids, starts, parts, totals = zip(*rows, strict=True)
