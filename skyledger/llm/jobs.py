@@ -11,6 +11,7 @@ from skyledger.llm import (
     compression_rules,
     near_duplicates,
     packing,
+    piece_tokens,
     quality_classifier,
     repeated_passages,
     secret_scan,
@@ -22,6 +23,7 @@ from skyledger.llm import (
 from skyledger.session import checkpoint_dir
 
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 URL_RULES = [
     url_rules.Rule("allow", "com", "/"),
     url_rules.Rule("block", "example.com", "/en/"),
@@ -35,9 +37,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The word-level tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file, by default the word-level one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,3 +125,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scored = quality_classifier.score_quality(docs, quality_model(docs, table(spark, folder, "labels")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of SentencePiece tokens of each document, with digests of the ids and of the text that they decode to."""
+    coded = piece_tokens.encode_pieces(table(spark, folder, "documents"), tokenizer_path(PIECES))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
