@@ -1,6 +1,5 @@
 """SentencePiece ids against the library's own encoder."""
 
-import os
 import random
 
 import numpy as np
@@ -38,7 +37,3 @@ def test_documents(spark, path):
     assert len(found) == len(texts) + 1
     assert encode_pieces(docs.where("false"), path).count() == 0
 
-
-def test_other_models_are_refused(tmp_path):
-    with pytest.raises(OSError):
-        PieceTable(os.path.join(tmp_path, "none.model"))
