@@ -22,8 +22,11 @@ from tokenizers import Tokenizer
 from skyledger.llm.words import slices
 
 SHARD_DOCS = 2000
-CACHE_WORDS = 200_000
-ENDS = (b".", b",")
+CACHE_WORDS = 400_000
+JOINED_WORDS = 200
+WORD_END = "</w>"
+#: Marks that end words and are tokens of their own; an apostrophe may belong to a short form.
+MARKS = b"""!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"""
 
 
 def fill(counts: np.ndarray, room: int) -> list[tuple[int, int]]:
@@ -89,6 +92,9 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.older: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
@@ -96,16 +102,29 @@ class WordTokens(dict):
             self.older = dict(self)
             self.clear()
         missing = words.difference(self)
-        # A stop or comma after letters and digits is a token of its own.
-        ended = [w for w in missing if w[-1:] in ENDS and w[:-1].isalnum()]
+        # Most words repeat without the marks that follow them.
+        ended = {w: core for w in missing if (core := w.rstrip(MARKS)) != w and core[-4:].decode(errors="ignore")[-1:].isalpha()}
         missing.difference_update(ended)
-        missing.update(ENDS, (w[:-1] for w in ended))
+        missing.update(ended.values(), (w[len(core) :] for w, core in ended.items()))
         missing.difference_update(self)
         self.update((w, self.older[w]) for w in missing if w in self.older)
-        new = [w for w in missing if w not in self.older]
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update((w, np.asarray(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
-        self.update((w, self[w[:-1]] + self[w[-1:]]) for w in ended)
+        new = [w.decode() for w in missing if w not in self.older]
+        letters = [w for w in new if w.isalpha()]
+        self.update(zip((w.encode() for w in letters), self.encode_letters(letters), strict=True))
+        others = [w for w in new if not w.isalpha()]
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.update((w.encode(), np.asarray(e.ids, "<u4").tobytes()) for w, e in zip(others, encoded, strict=True))
+        self.update((w, self[core] + self[w[len(core) :]]) for w, core in ended.items())
+
+    def encode_letters(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words of letters only, many in one call: each has one token that ends a word, its last."""
+        texts = [" ".join(words[i : i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)]
+        for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            ids = np.asarray(encoded.ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for end in (4 * np.flatnonzero(self.ends[ids]) + 4).tolist():
+                yield data[start:end]
+                start = end
 
     def encode(self, words: list[bytes]) -> bytes:
         return b"".join(map(self.__getitem__, words))
