@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from skyledger.llm.words import slices
 
 SHARD_DOCS = 2000
-CACHE_WORDS = 400_000
+CACHE_WORDS = 600_000
 JOINED_WORDS = 200
 WORD_END = "</w>"
 #: Marks that end words and are tokens of their own; an apostrophe may belong to a short form.

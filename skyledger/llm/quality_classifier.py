@@ -26,6 +26,7 @@ TERMS = 2048
 #: A word in a three-word run that comes back weighs as many byte pairs.
 REPEAT_BYTES = 12
 DIMENSIONS = 48
+STEPS = 12
 NEIGHBOURS = 15
 SHARPNESS = 8
 SAMPLE = 4096
@@ -61,13 +62,22 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
+def leading_axes(rows: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` leading right singular vectors of ``rows``, by subspace iteration with little memory."""
+    width = min(rows.shape[1], 2 * count)
+    axes = np.random.default_rng(0).standard_normal((rows.shape[1], width)).astype(np.float32)
+    for _ in range(STEPS):
+        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
+    _, _, turn = np.linalg.svd(rows @ axes, full_matrices=False)
+    return np.ascontiguousarray(axes @ turn[:count].T)
+
+
 def fit(terms: np.ndarray, labels: np.ndarray) -> Model:
-    """Latent-semantic space of labelled term counts."""
-    weights = (np.log((1 + len(terms)) / (1 + (terms > 0).sum(0))) + 1).astype(np.float32)
-    weighted = terms * weights
-    _, axes = np.linalg.eigh(weighted.T @ weighted)
-    axes = axes[:, ::-1][:, :DIMENSIONS].astype(np.float32)
-    return Model(weights, axes, _unit(weighted @ axes), labels.astype(np.float32))
+    """Latent-semantic space of labelled term counts, which are weighted in place."""
+    weights = (np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))) + 1).astype(np.float32)
+    terms *= weights
+    axes = leading_axes(terms, DIMENSIONS)
+    return Model(weights, axes, _unit(terms @ axes), labels.astype(np.float32))
 
 
 def vote(model: Model, terms: np.ndarray) -> np.ndarray:
@@ -115,10 +125,15 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
         .mapInArrow(count, "doc_id long, label int, terms binary")
         .dropDuplicates(["doc_id"])
         .toArrow()
-        .sort_by("doc_id")
     )
-    terms = np.frombuffer(b"".join(rows["terms"].to_pylist()), np.float32).reshape(-1, TERMS + 1)
-    return fit(terms, rows["label"].to_numpy())
+    # Filled row by row: the driver should hold the sample once, not in several forms.
+    order = np.argsort(rows["doc_id"].to_numpy())
+    labels, terms = rows["label"].to_numpy()[order], np.empty((len(rows), TERMS + 1), np.float32)
+    place = np.argsort(order)
+    for at, row in enumerate(rows["terms"]):
+        terms[place[at]] = np.frombuffer(row.as_buffer(), np.float32)
+    del rows
+    return fit(terms, labels)
 
 
 def score_quality(docs: DataFrame, model: Model) -> DataFrame:
