@@ -9,6 +9,7 @@ walking back gives how many pieces of each length make it up.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -77,6 +78,11 @@ def pack_lengths(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
         filled += 1
 
 
+def stays_letters(word: str) -> bool:
+    """Whether a word has letters only, also once the tokenizer has folded its case and composed its marks."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word.lower()).isalpha())
+
+
 class WordTokens(dict):
     """Token ids of single words, as little-endian 32-bit bytes.
 
@@ -103,15 +109,15 @@ class WordTokens(dict):
             self.clear()
         missing = words.difference(self)
         # Most words repeat without the marks that follow them.
-        ended = {w: core for w in missing if (core := w.rstrip(MARKS)) != w and core[-4:].decode(errors="ignore")[-1:].isalpha()}
+        ended = {w: core for w in missing if (core := w.rstrip(MARKS)) != w and stays_letters(core[-4:].decode(errors="ignore")[-1:])}
         missing.difference_update(ended)
         missing.update(ended.values(), (w[len(core) :] for w, core in ended.items()))
         missing.difference_update(self)
         self.update((w, self.older[w]) for w in missing if w in self.older)
         new = [w.decode() for w in missing if w not in self.older]
-        letters = [w for w in new if w.isalpha()]
+        letters = [w for w in new if stays_letters(w)]
         self.update(zip((w.encode() for w in letters), self.encode_letters(letters), strict=True))
-        others = [w for w in new if not w.isalpha()]
+        others = [w for w in new if not stays_letters(w)]
         encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
         self.update((w.encode(), np.asarray(e.ids, "<u4").tobytes()) for w, e in zip(others, encoded, strict=True))
         self.update((w, self[core] + self[w[len(core) :]]) for w, core in ended.items())

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skyledger.llm import source_mixing
@@ -44,3 +45,16 @@ def test_mix_of_missing_and_repeated_ids(spark, texts):
 def test_packing_keeps_missing_and_large_ids(spark, texts):
     rows = [(None, texts[0]), (BIG, texts[1])]
     assert {r.doc_id for r in corpus_pipeline.pack(spark, frame(spark, rows), "").collect()} == {None, BIG}
+
+
+def test_other_columns_stay_as_they_are(spark, texts):
+    names = ["copies", "copy", "row_key", "spans", "clean_text", "score", "predicted", "row", "label"]
+    docs = frame(spark, list(enumerate(texts))).drop("n_chars").withColumns({n: F.concat(F.lit(f"{n} "), "doc_id") for n in names})
+    labels = spark.createDataFrame([(i, i % 2) for i in range(len(texts))], "doc_id long, quality int")
+    model = corpus_pipeline.jobs.quality_model(docs, labels)
+    scored = corpus_pipeline.quality_classifier.score_quality(docs.select("text", corpus_pipeline.whole_rows(docs)), model)
+    stages = [corpus_pipeline.drop_near_duplicates, corpus_pipeline.mask_secrets, corpus_pipeline.mix_sources]
+    for result in [scored.select("row.*"), *(stage(spark, docs, "") for stage in stages)]:
+        assert result.columns == docs.columns
+        rows = result.collect()
+        assert rows and all(r[n] == f"{n} {r.doc_id}" for r in rows for n in names)
