@@ -17,15 +17,20 @@ from skyledger.llm import jobs, near_duplicates, packing, quality_classifier, se
 from skyledger.session import checkpoint_dir
 
 
+def whole_rows(docs: DataFrame) -> Column:
+    """All columns of a row as one, so that none can clash with those that a stage adds."""
+    return F.struct(*docs.columns).alias("row")
+
+
 def row_key(docs: DataFrame) -> Column:
     """Key of a row's whole content, for a doc_id may be missing or stand for several texts."""
-    return F.xxhash64(*docs.columns)
+    return F.xxhash64(*docs.columns).alias("row_key")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = jobs.quality_model(docs, jobs.table(spark, sf_dir, "labels"))
-    return quality_classifier.score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    return quality_classifier.score_quality(docs.select("text", whole_rows(docs)), model).where("predicted = 1").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows without a doc_id come last in their class.  Different texts under one
     doc_id are documents of their own; equal rows are one.
     """
-    keyed = docs.withColumn("row_key", row_key(docs))
+    keyed = docs.select(row_key(docs), "doc_id", "text", whole_rows(docs))
     classes = near_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
     members = classes.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
@@ -42,13 +47,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         keyed.select("row_key", "doc_id").distinct().join(members, "row_key")
         .groupBy("component_id").agg(first.alias("first")).select("first.row_key")
     )
-    return keyed.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select(docs.columns)
+    return keyed.select("row_key", "row").dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mask."""
-    clean = secret_scan.scan_secrets(docs)
-    return clean.withColumn("text", F.col("clean_text")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Replace secrets in the texts by a mask, and bring n_chars, where there is one, up to date."""
+    clean = secret_scan.scan_secrets(docs.select("doc_id", "text", whole_rows(docs)))
+    now = {"text": F.col("clean_text"), "n_chars": F.length("clean_text")}
+    return clean.select(*(now.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,12 +62,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows need no doc_id, and may share one.
     """
-    keyed = docs.withColumn("row_key", row_key(docs))
+    keyed = docs.select(row_key(docs), "text", "source", whole_rows(docs))
     mixed = source_mixing.mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "text", "source"))
     # Equal rows have one key, and their copies add up.
-    copies = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("row_key")).agg(F.sum("copies").alias("copies"))
-    repeated = keyed.dropDuplicates(["row_key"]).join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(docs.columns)
+    copies = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("row_key")).agg(F.sum("copies").cast("int").alias("copies"))
+    once = keyed.select("row_key", "row").dropDuplicates(["row_key"]).join(copies, "row_key")
+    return once.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
