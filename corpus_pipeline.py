@@ -27,6 +27,16 @@ def row_key(docs: DataFrame) -> Column:
     return F.xxhash64(*docs.columns).alias("row_key")
 
 
+def second_key(docs: DataFrame) -> Column:
+    """Tells apart the few rows of a very large table that share a row_key by chance."""
+    return F.xxhash64(F.lit("second"), *docs.columns).alias("second_key")
+
+
+def once(keyed: DataFrame) -> DataFrame:
+    """One of each group of equal rows."""
+    return keyed.select("row_key", "second_key", "row").dropDuplicates(["row_key", "second_key"])
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = jobs.quality_model(docs, jobs.table(spark, sf_dir, "labels"))
@@ -37,17 +47,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest doc_id of each near-duplicate class, and all without words.
 
     Rows without a doc_id come last in their class.  Different texts under one
-    doc_id are documents of their own; equal rows are one.
+    doc_id are documents of their own; equal rows are one.  Different rows that
+    share a row_key all stay.
     """
-    keyed = docs.select(row_key(docs), "doc_id", "text", whole_rows(docs))
+    keyed = docs.select(row_key(docs), second_key(docs), "doc_id", "text", whole_rows(docs))
     classes = near_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
     members = classes.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    keys = keyed.groupBy("row_key").agg(
+        F.min("doc_id").alias("doc_id"), (F.min("second_key") != F.max("second_key")).alias("shared")
+    )
     kept = (
-        keyed.select("row_key", "doc_id").distinct().join(members, "row_key")
-        .groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+        keys.join(members, "row_key").groupBy("component_id", F.when(F.col("shared"), F.col("row_key")))
+        .agg(first.alias("first")).select("first.row_key")
     )
-    return keyed.select("row_key", "row").dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select("row.*")
+    return once(keyed).join(kept, "row_key", "left_semi").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,12 +76,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows need no doc_id, and may share one.
     """
-    keyed = docs.select(row_key(docs), "text", "source", whole_rows(docs))
+    keyed = docs.select(row_key(docs), second_key(docs), "text", "source", whole_rows(docs))
     mixed = source_mixing.mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "text", "source"))
     # Equal rows have one key, and their copies add up.
     copies = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("row_key")).agg(F.sum("copies").cast("int").alias("copies"))
-    once = keyed.select("row_key", "row").dropDuplicates(["row_key"]).join(copies, "row_key")
-    return once.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+    taken = once(keyed).join(copies, "row_key")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

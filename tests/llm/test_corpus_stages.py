@@ -42,6 +42,12 @@ def test_mix_of_missing_and_repeated_ids(spark, texts):
     assert set(mixed) == set(rows) and all(n <= 2 * rows.count(row) for row, n in mixed.items())
 
 
+def test_different_rows_with_one_key_all_stay(spark, texts, monkeypatch):
+    docs = frame(spark, [*enumerate(texts), (0, texts[0])])
+    monkeypatch.setattr(corpus_pipeline, "row_key", lambda docs: (F.col("doc_id") % 2).alias("row_key"))
+    assert pairs(corpus_pipeline.drop_near_duplicates(spark, docs, "")) == Counter(enumerate(texts))
+
+
 def test_packing_keeps_missing_and_large_ids(spark, texts):
     rows = [(None, texts[0]), (BIG, texts[1])]
     assert {r.doc_id for r in corpus_pipeline.pack(spark, frame(spark, rows), "").collect()} == {None, BIG}
