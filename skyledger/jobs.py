@@ -545,8 +545,7 @@ def warehouse_build(spark, source_dir):
 
 def warehouse_incremental_refresh(spark, source_dir):
     """Apply newly arrived source rows, recomputing only affected flight months and customers."""
-    root = f"{warehouse_root(spark)}/incremental/{feeds.source_key(source_dir)}"
-    return refresh.warehouse_incremental_refresh(spark, source_dir, root)
+    return refresh.warehouse_incremental_refresh(spark, source_dir)
 
 
 # Streams (available-now runs that resume from their checkpoints).

@@ -1,23 +1,27 @@
 """Full warehouse build.
 
-A build writes the twelve warehouse tables into a fresh build folder and
-commits by writing the build's manifest last (see ``skyledger.warehouse``),
-so readers switch from the previous build to the new one all at once.
-Within a build, each table is read back after it is written and downstream
-models start from the stored table rather than recomputing its plan; the
-shared intermediates (current bookings, distinct purchase lines and loyalty
-rows) are written once as Parquet under the cluster's checkpoint folder.
+A build writes the twelve warehouse tables as new parts and commits them
+together (see ``skyledger.warehouse``), so readers switch from the previous
+build to the new one all at once.  Each table is read back after it is written
+and downstream models start from the stored table rather than recomputing its
+plan.
+
+The large tables are cut into parts by flight month or by a hash of their key,
+so that a refresh (``skyledger.plans.refresh``) can replace the parts that new
+source rows affect and keep the others.  For its use a build also stores the
+current bookings and the list of source files it has read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.plans import dims, facts, pnl, quality, rules
 from skyledger.plans.core import current_bookings, loyalty_rows, purchase_lines
 from skyledger.session import checkpoint_dir
-from skyledger.sources.catalog import Sources, source_version
-from skyledger.warehouse import build_path, commit_build, new_build_id, warehouse_root
+from skyledger.sources.catalog import SourceFile, Sources, source_files, version_of
+from skyledger.warehouse import Part, commit_build, new_build_id, read_parts, warehouse_root, write_parts
 
 # Tables of a build, in dependency order: each may read the ones before it.
 WAREHOUSE_TABLES = [
@@ -34,27 +38,67 @@ WAREHOUSE_TABLES = [
     ("rule_upsell_ready", rules.rule_upsell_ready),
     ("dq_report", quality.dq_report),
 ]
+BUCKETS = 16
+
+
+def month_part(date: str) -> Column:
+    """Label of the month that a row belongs to; rows of unknown flights share one."""
+    return F.coalesce(F.date_format(date, "'m'yyyy-MM"), F.lit("none"))
+
+
+def bucket_part(key: str) -> Column:
+    return F.concat(F.lit("b"), F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("string"))
+
+
+PARTS = {
+    "current_bookings": (bucket_part, "booking_id"),
+    "dim_customer": (bucket_part, "customer_id"),
+    "fct_flights": (month_part, "flight_date"),
+    "fct_bookings": (month_part, "flight_date"),
+    "fct_reviews_sentiment": (month_part, "flight_date"),
+    "route_pnl_monthly": (month_part, "month_start"),
+}
 
 
-def build_tables(src: Sources, root: str, build_id: str, sources: str = "") -> DataFrame:
-    """Write every warehouse table of ``src`` under build ``build_id`` and commit the manifest."""
+def part_label(name: str) -> Column | None:
+    """What tells the parts of table ``name`` apart; None for a table in one part."""
+    label, column = PARTS.get(name, (None, None))
+    return label(column) if label else None
+
+
+def build_tables(src: Sources, root: str, build_id: str, files: list[SourceFile] = (), folder: str = "") -> DataFrame:
+    """Write and commit every warehouse table of ``src``, which holds the rows of ``files`` in ``folder``."""
     spark = src.spark
     work = f"{checkpoint_dir(spark).rstrip('/')}/skyledger-build-{build_id}"
-    for name, model in [("current_bookings", current_bookings), ("purchase_lines", purchase_lines),
-                        ("loyalty_rows", loyalty_rows)]:
-        model(src).write.mode("overwrite").parquet(f"{work}/{name}")
+    for name, model in [("purchase_lines", purchase_lines), ("loyalty_rows", loyalty_rows)]:
+        model(src).write.parquet(f"{work}/{name}")
         src.memo[name] = spark.read.parquet(f"{work}/{name}")
-    counts = []
-    for name, model in WAREHOUSE_TABLES:
-        path = build_path(root, build_id, name)
-        model(src).write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        src.memo[name] = stored
-        counts.append((name, stored.count()))
-    return commit_build(spark, root, build_id, counts, sources)
+    parts = []
+    for name, model in [("current_bookings", current_bookings), *WAREHOUSE_TABLES]:
+        written = write_parts(model(src), root, build_id, name, part_label(name))
+        src.memo[name] = read_parts(spark, root, written)
+        parts += written
+    commit_tables(spark, root, build_id, parts, files, folder)
+    return table_counts(spark, parts)
+
+
+def commit_tables(
+    spark: SparkSession, root: str, build_id: str, parts: list[Part], files: list[SourceFile], folder: str
+) -> None:
+    """Commit the tables together with the list of source files whose rows they reflect."""
+    listed = spark.createDataFrame(list(files), "source string, path string, length bigint, modified string")
+    parts = parts + write_parts(listed, root, build_id, "source_files")
+    commit_build(spark, root, build_id, parts, version_of(files), folder)
+
+
+def table_counts(spark: SparkSession, parts: list[Part]) -> DataFrame:
+    """(table_name, row_count) of the warehouse tables."""
+    counts = {name: sum(p.row_count for p in parts if p.table_name == name) for name, _ in WAREHOUSE_TABLES}
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
 def warehouse_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the whole warehouse from the raw sources; returns (table_name, row_count)."""
-    version = source_version(spark, source_dir)
-    return build_tables(Sources(spark, source_dir), warehouse_root(spark, root), new_build_id(), version)
+    # The list of files is taken first and once, so that a file that arrives meanwhile waits for the next refresh.
+    files = source_files(spark, source_dir)
+    return build_tables(Sources.from_files(spark, files), warehouse_root(spark, root), new_build_id(), files, source_dir.rstrip("/"))

@@ -1,272 +1,147 @@
-"""Incremental warehouse refresh: apply newly arrived source rows and recompute
-only the affected flight months and customers.
-
-Layout under the refresh root:
-
-* ``landing/<source>/batch=<n>``: every arrived file's rows, written once per
-  micro-batch of a checkpointed file stream (a replayed batch overwrites its
-  own partition, so nothing is applied twice);
-* ``applied``: the (source, batch) pairs already reflected in the tables;
-* ``state/current_bookings``: the current version of every booking, kept by
-  the keyed upsert (bucketed by booking id);
-* ``tables/<name>``: the twelve tables; flight-grain and booking/review-grain
-  facts are partitioned by the flight's month (``_month``; NULL for unknown
-  flights), the route P&L by ``month_start`` and the customer dimension by a
-  hash bucket of the customer id, so a refresh rewrites only the partitions
-  it recomputed.  Rules, calendar and route/aircraft dimensions and the
-  quality report are small or need whole-cohort statistics and are rebuilt.
-
-A refresh first records the affected flights and customers of its new rows
-(including the flights and customers of superseded booking versions) before
-touching any state; a refresh that stops midway is redone from that record,
-so the tables always end equal to a full rebuild over all rows.
+"""Incremental refresh: bring the warehouse up to date with newly arrived source files.
+
+A refresh starts from the newest build over earlier files of the same folder.
+New files tell which flight months, customers and bookings are affected; only
+their parts of the large tables are computed again, and the new commit takes
+over all others.  A part that lost its last row is left out.  Calendar, rules
+and quality report are made anew, since they rest on whole-cohort statistics
+and whole-table checks.
+
+A build lists the files it reflects, which records what was applied.  Nothing
+is committed before a refresh is complete: one that stops midway leaves the
+earlier build in place, and the next run starts over from it.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from skyledger.operators.merge import hash_bucket, read_table, table_exists, upsert_latest
-from skyledger.plans import dims, facts, pnl, quality, rules
+from skyledger.operators.latest import latest_per_key
+from skyledger.plans import dims, facts, pnl
+from skyledger.plans.build import (
+    PARTS,
+    WAREHOUSE_TABLES,
+    bucket_part,
+    build_tables,
+    commit_tables,
+    month_part,
+    part_label,
+    table_counts,
+)
 from skyledger.plans.core import loyalty_rows, purchase_lines
-from skyledger.session import checkpoint_dir
-from skyledger.sources.catalog import Sources
+from skyledger.sources.catalog import SourceFile, Sources, source_files
 from skyledger.sources.schemas import SOURCE_SCHEMAS
-from skyledger.streaming.feeds import feed_path
+from skyledger.warehouse import Part, build_parts, latest_build, new_build_id, read_parts, warehouse_root, write_parts
 
+#: Sources that grow; a change of any other one affects every table.
 GROWING = [
     "customers", "flights", "bookings", "ancillary_purchases", "loyalty_transactions",
     "disruption_log", "support_tickets", "customer_reviews",
 ]
-FIXED_TABLES = ["airports", "routes", "aircraft_fleet", "fuel_prices_monthly"]
-MONTH_PARTITIONED = ["fct_flights", "fct_bookings", "fct_reviews_sentiment"]
-REBUILT = [
-    ("dim_route", dims.dim_route),
-    ("dim_aircraft", dims.dim_aircraft),
-    ("dim_date", dims.dim_date),
-    ("rule_underperforming_route", rules.rule_underperforming_route),
-    ("rule_atrisk_customer", rules.rule_atrisk_customer),
-    ("rule_upsell_ready", rules.rule_upsell_ready),
-    ("dq_report", quality.dq_report),
-]
-TABLE_ORDER = [
-    "dim_route", "dim_aircraft", "dim_date", "dim_customer", "fct_flights", "fct_bookings",
-    "fct_reviews_sentiment", "route_pnl_monthly", "rule_underperforming_route",
-    "rule_atrisk_customer", "rule_upsell_ready", "dq_report",
+FIXED_TABLES = ["dim_route", "dim_aircraft"]
+BY_FLIGHT_MONTH = [
+    ("fct_flights", facts.fct_flights),
+    ("fct_bookings", facts.fct_bookings),
+    ("fct_reviews_sentiment", facts.fct_reviews_sentiment),
+    ("route_pnl_monthly", pnl.route_pnl_monthly),
 ]
 
 
-def _landing_schema(name: str) -> StructType:
-    return StructType(SOURCE_SCHEMAS[name].fields + [StructField("batch", IntegerType())])
-
-
-def ingest(spark: SparkSession, source_dir: str, base: str) -> None:
-    """Land every not-yet-seen file of each source exactly once (checkpointed file streams)."""
-    for name in SOURCE_SCHEMAS:
-        feed = (
-            spark.readStream.schema(SOURCE_SCHEMAS[name])
-            .parquet(feed_path(source_dir, name))
-        )
-        target = f"{base}/landing/{name}"
-
-        def land(batch: DataFrame, epoch: int, target: str = target) -> None:
-            (
-                batch.withColumn("batch", F.lit(epoch).cast("int"))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch").parquet(target)
-            )
-
-        q = (
-            feed.writeStream.foreachBatch(land)
-            .option("checkpointLocation", f"{base}/landing/_checkpoints/{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
-
-
-def _month(col: str = "flight_date"):
-    return F.trunc(F.col(col), "month")
-
-
-def _write_partitions(df: DataFrame, path: str, part: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
-
-
-def _sources(spark: SparkSession, base: str, landed: dict[str, DataFrame]) -> Sources:
-    frames = {}
-    for name, rows in landed.items():
-        rows = rows.drop("batch")
-        frames[name] = rows if name in ("bookings", "ancillary_purchases", "loyalty_transactions") else rows.distinct()
-    return Sources.from_frames(spark, frames)
-
-
-def warehouse_incremental_refresh(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Apply new source rows to the warehouse under ``root``; returns (table_name, row_count)."""
-    base = root.rstrip("/")
-    checkpoint_dir(spark)
-    ingest(spark, source_dir, base)
-    landed = {n: read_table(spark, f"{base}/landing/{n}", _landing_schema(n)) for n in SOURCE_SCHEMAS}
-    applied_schema = StructType([StructField("source", StringType()), StructField("batch", IntegerType())])
-    applied = read_table(spark, f"{base}/applied", applied_schema)
-    pending = spark.createDataFrame([], applied_schema)
-    for n in SOURCE_SCHEMAS:
-        pending = pending.unionByName(landed[n].select(F.lit(n).alias("source"), "batch").distinct())
-    pending = pending.distinct().join(applied, ["source", "batch"], "left_anti")
-    todo = sorted((r["source"], r["batch"]) for r in pending.collect())
-    first = not table_exists(spark, f"{base}/tables/fct_flights")
-    if todo or first:
-        refresh_id = hashlib.sha1(repr(todo).encode()).hexdigest()[:16]
-        new = {
-            n: landed[n].join(F.broadcast(pending.filter(F.col("source") == n).select("batch")), "batch", "left_semi")
-            for n in SOURCE_SCHEMAS
-        }
-        src = _sources(spark, base, landed)
-        fixed_tables_changed = any(s in FIXED_TABLES for s, _ in todo)
-        if first or fixed_tables_changed:
-            _rebuild_all(spark, base, src, refresh_id)
-        else:
-            _refresh_affected(spark, base, src, new, refresh_id)
-        pending.write.mode("append").parquet(f"{base}/applied")
-    return _manifest(spark, base)
+def warehouse_incremental_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Apply new source files to the warehouse; returns (table_name, row_count).
 
-
-def _current_state(spark: SparkSession, base: str) -> DataFrame:
-    schema = StructType(SOURCE_SCHEMAS["bookings"].fields + [StructField("bucket", IntegerType())])
-    return read_table(spark, f"{base}/state/current_bookings", schema)
-
-
-def _rebuild_all(spark: SparkSession, base: str, src: Sources, refresh_id: str) -> None:
-    upsert_latest(spark, src.bookings, f"{base}/state/current_bookings", f"{base}/staging", f"{refresh_id}-all",
-                  "booking_id", "updated_at")
-    src.memo["current_bookings"] = _current_state(spark, base).drop("bucket")
-    src.memo["purchase_lines"] = purchase_lines(src).checkpoint()
-    src.memo["loyalty_rows"] = loyalty_rows(src).checkpoint()
-    t = f"{base}/tables"
-    dim_c = dims.dim_customer(src)
-    dim_c.withColumn("bucket", hash_bucket(F.col("customer_id"))).write.mode("overwrite").partitionBy("bucket").parquet(f"{t}/dim_customer")
-    for name, model in [("fct_flights", facts.fct_flights), ("fct_bookings", facts.fct_bookings),
-                        ("fct_reviews_sentiment", facts.fct_reviews_sentiment)]:
-        _write_fact(model(src), t, name, replace_all=True)
-    src.memo["fct_flights"] = _stored(spark, base, "fct_flights")
-    pnl.route_pnl_monthly(src).write.mode("overwrite").partitionBy("month_start").parquet(f"{t}/route_pnl_monthly")
-    _rebuild_small(spark, base, src)
-
-
-def _write_fact(df: DataFrame, tables: str, name: str, replace_all: bool) -> None:
-    """Rows of known flights by flight month; rows of unknown flights in a side table.
-
-    The side table is always rewritten whole (it may become empty when the
-    missing flights arrive), the month partitions only where recomputed.
+    Every table then equals that of a full build over all rows.  Without an
+    earlier build, or when earlier files changed or went, a full build is made.
     """
-    out = df.withColumn("_month", _month())
-    known = out.filter(F.col("_month").isNotNull())
-    if replace_all:
-        known.write.mode("overwrite").partitionBy("_month").parquet(f"{tables}/{name}")
-    else:
-        _write_partitions(known, f"{tables}/{name}", "_month")
-    out.filter(F.col("_month").isNull()).drop("_month").write.mode("overwrite").parquet(f"{tables}/{name}__unknown_flight")
-
-
-def _stored(spark: SparkSession, base: str, name: str) -> DataFrame:
-    df = spark.read.parquet(f"{base}/tables/{name}").drop("_month", "bucket")
-    if name in MONTH_PARTITIONED:
-        df = df.unionByName(spark.read.schema(df.schema).parquet(f"{base}/tables/{name}__unknown_flight"))
-    return df
-
-
-def _rebuild_small(spark: SparkSession, base: str, src: Sources) -> None:
-    src.memo["dim_customer"] = _stored(spark, base, "dim_customer")
-    src.memo["fct_flights"] = _stored(spark, base, "fct_flights")
-    for name, model in REBUILT:
-        model(src).write.mode("overwrite").parquet(f"{base}/tables/{name}")
-
-
-def _refresh_affected(spark: SparkSession, base: str, src: Sources, new: dict[str, DataFrame], refresh_id: str) -> None:
-    stage = f"{base}/staging/{refresh_id}"
-    flights_all = src.flights.select("flight_id", "flight_date")
-    # 1. Record what the new rows affect, before any state changes.
-    if not table_exists(spark, f"{stage}/affected.done"):
-        state = _current_state(spark, base)
-        new_b = new["bookings"].select("booking_id", "customer_id", "flight_id")
-        prior = state.join(new_b.select("booking_id").distinct(), "booking_id", "left_semi").select(
-            "booking_id", "customer_id", "flight_id"
-        )
-        purchase_bookings = new["ancillary_purchases"].select("booking_id").distinct()
-        purchase_flights = state.join(purchase_bookings, "booking_id", "left_semi").select("flight_id")
-        flights = (
-            new_b.select("flight_id").union(prior.select("flight_id")).union(purchase_flights)
-            .union(new["disruption_log"].select("flight_id"))
-            .union(new["flights"].select("flight_id"))
-            .union(new["customer_reviews"].select("flight_id"))
-            .distinct()
-        )
-        months = flights.join(flights_all, "flight_id").select(_month().alias("_month")).distinct()
-        customers = (
-            new_b.select("customer_id").union(prior.select("customer_id"))
-            .union(new["loyalty_transactions"].select("customer_id"))
-            .union(new["support_tickets"].select("customer_id"))
-            .union(new["customers"].select("customer_id"))
-            .distinct()
-        )
-        buckets = customers.select(hash_bucket(F.col("customer_id")).alias("bucket")).distinct()
-        months.write.mode("overwrite").parquet(f"{stage}/months")
-        buckets.write.mode("overwrite").parquet(f"{stage}/buckets")
-        spark.range(1).write.mode("overwrite").parquet(f"{stage}/affected.done")
-    months = spark.read.parquet(f"{stage}/months")
-    buckets = spark.read.parquet(f"{stage}/buckets")
-    # 2. Apply the new booking versions to the current-state table.
-    upsert_latest(spark, new["bookings"].drop("batch"), f"{base}/state/current_bookings", f"{base}/staging",
-                  f"{refresh_id}-bookings", "booking_id", "updated_at")
-    current = _current_state(spark, base).drop("bucket")
-    t = f"{base}/tables"
-    # 3. Flight months: facts and the route P&L of the affected months (plus unknown flights).
-    m = F.broadcast(months)
-    flights_m = src.flights.withColumn("_month", _month()).join(m, "_month", "left_semi").drop("_month")
-    known = flights_all.select("flight_id")
-    in_months = flights_m.select("flight_id")
-    cur_m = current.join(in_months, "flight_id", "left_semi").unionByName(current.join(known, "flight_id", "left_anti"))
-    reviews = src.customer_reviews
-    rev_m = reviews.join(in_months, "flight_id", "left_semi").unionByName(reviews.join(known, "flight_id", "left_anti"))
-    sub = Sources.from_frames(spark, {**{n: src.table(n) for n in SOURCE_SCHEMAS}, "flights": flights_m,
-                                      "customer_reviews": rev_m})
-    sub.memo["current_bookings"] = cur_m
-    sub.memo["purchase_lines"] = purchase_lines(src).join(cur_m.select("booking_id"), "booking_id", "left_semi")
-    for name, model in [("fct_flights", facts.fct_flights), ("fct_bookings", facts.fct_bookings),
-                        ("fct_reviews_sentiment", facts.fct_reviews_sentiment)]:
-        _write_fact(model(sub), t, name, replace_all=False)
-    stored_m = spark.read.parquet(f"{t}/fct_flights").join(m, "_month", "left_semi").drop("_month")
-    sub_p = Sources.from_frames(spark, {n: src.table(n) for n in SOURCE_SCHEMAS})
-    sub_p.memo["fct_flights"] = stored_m
-    _write_partitions(pnl.route_pnl_monthly(sub_p), f"{t}/route_pnl_monthly", "month_start")
-    # 4. Customer buckets: the customer dimension of the affected buckets.
-    b = F.broadcast(buckets)
-
-    def in_buckets(df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", hash_bucket(F.col("customer_id"))).join(b, "bucket", "left_semi").drop("bucket")
-
-    sub_c = Sources.from_frames(spark, {**{n: src.table(n) for n in SOURCE_SCHEMAS},
-                                        "customers": in_buckets(src.customers),
-                                        "support_tickets": in_buckets(src.support_tickets)})
-    sub_c.memo["current_bookings"] = in_buckets(current)
-    sub_c.memo["loyalty_rows"] = in_buckets(loyalty_rows(src))
-    dim_c = dims.dim_customer(sub_c).withColumn("bucket", hash_bucket(F.col("customer_id")))
-    _write_partitions(dim_c, f"{t}/dim_customer", "bucket")
-    # 5. Whole-cohort rules, small dimensions and the quality report.
+    root, folder = warehouse_root(spark, root), source_dir.rstrip("/")
+    files = source_files(spark, source_dir)
+    last = latest_build(spark, root, folder=folder)
+    tables = build_parts(spark, root, last) if last else {}
+    applied = {SourceFile(*r) for r in read_parts(spark, root, tables["source_files"]).collect()} if last else set()
+    new = [f for f in files if f not in applied]
+    if last and not new and len(files) == len(applied):
+        return table_counts(spark, [p for parts in tables.values() for p in parts])
+    if not last or applied - set(files) or any(f.source not in GROWING for f in new):
+        return build_tables(Sources.from_files(spark, files), root, new_build_id(), files, folder)
+    build_id = new_build_id()
+    parts = _refreshed(Sources.from_files(spark, files), Sources.from_files(spark, new), tables, root, build_id)
+    commit_tables(spark, root, build_id, parts, files, folder)
+    return table_counts(spark, parts)
+
+
+def _labels(labels: DataFrame) -> set[str]:
+    """The distinct labels of affected parts; there are as many as months or buckets at most."""
+    return {r[0] for r in labels.distinct().collect()}
+
+
+def _refreshed(src: Sources, new: Sources, tables: dict[str, list[Part]], root: str, build_id: str) -> list[Part]:
+    """Parts of all tables over the rows of ``src``, of which ``new`` holds those that ``tables`` lack."""
+    spark = src.spark
+    parts: list[Part] = []
+
+    def keep(name: str, without: set[str]) -> list[Part]:
+        return [p for p in tables[name] if p.part not in without and p.row_count]
+
+    def replace(name: str, rows: DataFrame, labels: set[str]) -> DataFrame:
+        """Write the affected parts anew, and return the whole table."""
+        kept, written = keep(name, labels), write_parts(rows, root, build_id, name, part_label(name))
+        whole = written + kept
+        parts.extend(whole)
+        return read_parts(spark, root, whole)
+
+    # Bookings: new versions and what they supersede.
+    before = read_parts(spark, root, tables["current_bookings"])
+    keys = ["booking_id", "customer_id", "flight_id"]
+    moved = new.bookings.select(*keys).union(before.join(new.bookings, "booking_id", "left_semi").select(*keys)).persist()
+    touched = _labels(moved.select(bucket_part("booking_id")))
+    stored = [p for p in tables["current_bookings"] if p.part in touched]
+    versions = read_parts(spark, root, stored).unionByName(new.bookings) if stored else new.bookings
+    current = replace("current_bookings", latest_per_key(versions, "booking_id", "updated_at"), touched)
+
+    # Flight months: facts and route results.
+    bought = current.join(new.ancillary_purchases, "booking_id", "left_semi")
+    changed = [moved, bought, new.disruption_log, new.flights, new.customer_reviews]
+    flights = changed[0].select("flight_id")
+    for rows in changed[1:]:
+        flights = flights.union(rows.select("flight_id"))
+    # Rows of unknown flights are always computed again, for their flight may have arrived.
+    months = _labels(src.flights.join(flights, "flight_id", "left_semi").select(month_part("flight_date"))) | {"none"}
+    in_months = month_part("flight_date").isin(sorted(months))
+    flight = src.flights.groupBy("flight_id").agg(F.bool_or(in_months).alias("_affected"))
+
+    def of_months(rows: DataFrame) -> DataFrame:
+        return rows.join(flight, "flight_id", "left").where(F.coalesce("_affected", F.lit(True))).drop("_affected")
+
+    part_src = _part_of(src, flights=src.flights.where(in_months), customer_reviews=of_months(src.customer_reviews))
+    part_src.memo["current_bookings"] = of_months(current)
+    part_src.memo["purchase_lines"] = purchase_lines(src).join(part_src.memo["current_bookings"], "booking_id", "left_semi")
+    for name, model in BY_FLIGHT_MONTH:
+        src.memo[name] = replace(name, model(part_src), months)
+        part_src.memo[name] = read_parts(spark, root, [p for p in parts if p.table_name == name and p.build == build_id])
+
+    # Customers.
+    customers = moved.select("customer_id")
+    for rows in [new.customers, new.loyalty_transactions, new.support_tickets]:
+        customers = customers.union(rows.select("customer_id"))
+    buckets = _labels(customers.select(bucket_part("customer_id")))
+    in_buckets = bucket_part("customer_id").isin(sorted(buckets))
+    part_src = _part_of(src, customers=src.customers.where(in_buckets), support_tickets=src.support_tickets.where(in_buckets))
+    part_src.memo["current_bookings"] = current.where(in_buckets)
+    part_src.memo["loyalty_rows"] = loyalty_rows(src).where(in_buckets)
+    src.memo["dim_customer"] = replace("dim_customer", dims.dim_customer(part_src), buckets)
+    moved.unpersist()
+
+    # Small tables and whole-cohort rules.
     src.memo["current_bookings"] = current
-    _rebuild_small(spark, base, src)
-
-
-def _manifest(spark: SparkSession, base: str) -> DataFrame:
-    counts = [(name, _stored(spark, base, name).count()) for name in TABLE_ORDER]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
+    for name, model in WAREHOUSE_TABLES:
+        if name in FIXED_TABLES:
+            parts.extend(tables[name])
+        elif name not in PARTS:
+            src.memo[name] = replace(name, model(src), {p.part for p in tables[name]})
+    return parts
 
-def read_refreshed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of the incrementally refreshed warehouse, without its partition helper column."""
-    return _stored(spark, root.rstrip("/"), name)
 
+def _part_of(src: Sources, **tables: DataFrame) -> Sources:
+    """The same sources with some tables cut down to the affected rows."""
+    return Sources.from_frames(src.spark, {name: src.table(name) for name in SOURCE_SCHEMAS} | tables)

@@ -1,19 +1,35 @@
-"""Dashboard reports served from a stored warehouse build.
+"""Reports served from the stored warehouse, and the names under which readers find its tables.
 
-Readers open fourteen small report tables instead of recomputing them from the
-raw feeds.  All reports of a run come from one and the same build.
+Readers open stored tables instead of recomputing them from the raw feeds.  All
+reports of a run come from one and the same build.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.plans import dashboard
+from skyledger.plans import dashboard, tools
 from skyledger.plans.build import WAREHOUSE_TABLES, warehouse_build
 from skyledger.sources.catalog import Sources, source_version
-from skyledger.warehouse import build_path, latest_build, new_build_id, read_built, warehouse_root
+from skyledger.warehouse import (
+    build_parts,
+    commit_build,
+    latest_build,
+    list_tables,
+    new_build_id,
+    publish_names,
+    read_parts,
+    warehouse_root,
+    write_parts,
+)
+
+Report = Callable[..., DataFrame]
 
-DASHBOARD_REPORTS = [
+DASHBOARD_REPORTS: list[Report] = [
     dashboard.dash_route_pnl,
     dashboard.dash_route_summary,
     dashboard.disruption_mix,
@@ -29,32 +45,95 @@ DASHBOARD_REPORTS = [
     dashboard.dash_underperforming,
     dashboard.dash_global_kpis,
 ]
+TOOL_REPORTS: list[Report] = [
+    tools.tool_route_metrics,
+    tools.tool_at_risk,
+    tools.tool_review_stats,
+    tools.tool_review_rows,
+    tools.tool_budget_signals,
+    tools.tool_route_explain,
+    tools.tool_route_causes,
+    tools.tool_route_satisfaction,
+    tools.route_diagnosis,
+    tools.reviews_for_index,
+    tools.route_review_samples,
+    tools.route_cause_shares,
+    tools.allocation_signals,
+]
 
 
 def built_tables(spark: SparkSession, root: str, build_id: str) -> Sources:
     """The tables of a build in the form that reports take; it holds no raw sources, so none can be read."""
+    parts = build_parts(spark, root, build_id)
     stored = Sources.from_frames(spark, {})
-    stored.memo.update({name: read_built(spark, root, name, build_id) for name, _ in WAREHOUSE_TABLES})
+    stored.memo.update({name: read_parts(spark, root, parts[name]) for name, _ in WAREHOUSE_TABLES})
     return stored
 
 
+def present_build(spark: SparkSession, source_dir: str, root: str) -> str:
+    """The newest build over the present files of ``source_dir``; it is made first where there is none."""
+    version = source_version(spark, source_dir)
+    if latest_build(spark, root, version) is None:
+        warehouse_build(spark, source_dir, root)
+    return latest_build(spark, root, version) or latest_build(spark, root, folder=source_dir.rstrip("/"))
+
+
+def stored_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> Sources:
+    """Stored tables over ``source_dir``, from which any report answers with any of its parameters."""
+    root = warehouse_root(spark, root)
+    return built_tables(spark, root, present_build(spark, source_dir, root))
+
+
+def store_reports(spark: SparkSession, source_dir: str, reports: list[Report], root: str | None = None) -> DataFrame:
+    """Write reports with their default parameters as tables of their names; returns (report_name, row_count).
+
+    All are committed together; a further run replaces them and adds no rows.
+    """
+    root, build_id = warehouse_root(spark, root), new_build_id()
+    stored = stored_tables(spark, source_dir, root)
+    parts = [part for report in reports for part in write_parts(report(stored), root, build_id, report.__name__)]
+    commit_build(spark, root, build_id, parts)
+    publish_names(spark, root, [report.__name__ for report in reports])
+    return spark.createDataFrame([(p.table_name, p.row_count) for p in parts], "report_name string, row_count bigint")
+
+
 def dashboard_reports_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Write all dashboard reports from the newest build over ``source_dir``; returns (report_name, row_count).
+    return store_reports(spark, source_dir, DASHBOARD_REPORTS, root)
+
+
+def tool_reports_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return store_reports(spark, source_dir, TOOL_REPORTS, root)
+
 
-    Makes the build first where none is stored for the present files.  Each run writes its own folder
-    of reports beneath the build, so readers of an earlier run are not disturbed.
+def warehouse_publish(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Give the twelve tables over ``source_dir`` their names, all at once, and profile their columns.
+
+    Returns one row for each table and column, read back by name: table_name,
+    position, column_name, data_type, row_count and null_count.
     """
     root = warehouse_root(spark, root)
-    version = source_version(spark, source_dir)
-    build_id = latest_build(spark, root, version)
-    if build_id is None:
-        warehouse_build(spark, source_dir, root)
-        build_id = latest_build(spark, root, version)
-    stored = built_tables(spark, root, build_id)
-    folder = build_path(root, build_id, f"reports/{new_build_id()}")
+    build_id = present_build(spark, source_dir, root)
+    names = [name for name, _ in WAREHOUSE_TABLES]
+    if any(latest_build(spark, root, name=name) != build_id for name in names):
+        # A table was written alone or from other sources since: the build becomes the newest version again.
+        tables = build_parts(spark, root, build_id)
+        version, folder = source_version(spark, source_dir), source_dir.rstrip("/")
+        build_id = new_build_id()
+        commit_build(spark, root, build_id, [p for parts in tables.values() for p in parts], version, folder)
+    publish_names(spark, root, names)
+    return _profile(spark, list_tables(spark, root, build_id).where(F.col("table_name").isin(names)), names)
+
+
+def _profile(spark: SparkSession, columns: DataFrame, names: list[str]) -> DataFrame:
+    """Rows and NULLs of every column; one pass over each table, which Parquet's column layout keeps to one column at a time."""
     counts = []
-    for report in DASHBOARD_REPORTS:
-        path = f"{folder}/{report.__name__}"
-        report(stored).write.parquet(path)
-        counts.append((report.__name__, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "report_name string, row_count bigint")
+    for name in names:
+        table = spark.table(name)
+        nulls = [F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("null_count")) for c in table.columns]
+        counts.append(
+            table.agg(F.count("*").alias("row_count"), F.array(*nulls).alias("nulls"))
+            .select(F.lit(name).alias("table_name"), "row_count", F.inline("nulls"))
+        )
+    return columns.join(reduce(DataFrame.union, counts), ["table_name", "column_name"]).select(
+        "table_name", F.col("ordinal").alias("position"), "column_name", "data_type", "row_count", "null_count"
+    )

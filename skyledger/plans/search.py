@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from skyledger.plans.tools import reviews_for_index
 from skyledger.session import checkpoint_dir
 from skyledger.sources.catalog import Sources, source_version
-from skyledger.warehouse import build_path, commit_build, latest_build, new_build_id, read_built
+from skyledger.warehouse import commit_build, latest_build, new_build_id, read_built, write_parts
 
 VOCABULARY_SIZE = 3000
 SCORE_DECIMALS = 12
@@ -137,12 +137,8 @@ def store_index(spark: SparkSession, source_dir: str, root: str) -> ReviewIndex:
         "vectors": index.vectors.repartitionByRange("gram").sortWithinPartitions("gram"),
         "documents": index.documents.select("review_id", "route_id", "sentiment_bucket", "copies"),
     }
-    counts = []
-    for name, table in tables.items():
-        path = build_path(root, build_id, name)
-        table.write.parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    commit_build(spark, root, build_id, counts, version)
+    parts = [part for name, table in tables.items() for part in write_parts(table, root, build_id, name)]
+    commit_build(spark, root, build_id, parts, version)
     return _read_index(spark, root, build_id)
 
 

@@ -8,6 +8,10 @@ fresh read per reference.
 
 from __future__ import annotations
 
+import hashlib
+from multiprocessing.pool import ThreadPool
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,21 +27,14 @@ def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_declared(spark: SparkSession, path: str, name: str, strict: bool = False) -> DataFrame:
-    """Read one Parquet source with its declared schema.
+def feed_path(source_dir: str, name: str) -> str:
+    """Pattern of a source's table, a file or a folder of part files, and of ``<name>-<part>.parquet`` files that arrive later."""
+    return f"{source_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
 
-    With ``strict`` the stored schema (from the Parquet footers) is compared
-    with the declaration first and any difference in names or types raises
-    ``SchemaMismatch``; nothing is coerced.
-    """
-    declared = SOURCE_SCHEMAS[name]
-    if strict:
-        stored = spark.read.parquet(path).schema
-        got = [(f.name, f.dataType.simpleString()) for f in stored.fields]
-        want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-        if got != want:
-            raise SchemaMismatch(f"{name}: stored {got} differs from declared {want}")
-    return spark.read.schema(declared).parquet(path)
+
+def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one Parquet source with its declared schema."""
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
 
 
 def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -50,14 +47,50 @@ def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_csv_export(spark, path, SOURCE_SCHEMAS[name])
 
 
+class SourceFile(NamedTuple):
+    """A file behind a source, as it was when it was listed."""
+
+    source: str
+    path: str
+    length: int
+    modified: str
+
+
+def source_files(spark: SparkSession, source_dir: str) -> list[SourceFile]:
+    """The files behind all sources, in the order of their paths; their content is not read."""
+    names = "|".join(SOURCE_SCHEMAS)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [feed_path(source_dir, name) for name in SOURCE_SCHEMAS]
+    )
+    source = F.regexp_extract("path", rf"/({names})(-[^/]*)?\.parquet(/.*)?$", 1)
+    return sorted(SourceFile(*r) for r in files.select(source, "path", "length", F.col("modificationTime").cast("string")).collect())
+
+
+def version_of(files: list[SourceFile]) -> str:
+    """Digest that changes when a file is added, removed or written anew."""
+    return hashlib.sha256(repr(sorted(map(tuple, files))).encode()).hexdigest()
+
+
 def source_version(spark: SparkSession, source_dir: str) -> str:
-    """Digest of the files behind all sources: it changes when one is added, removed or written anew.
+    return version_of(source_files(spark, source_dir))
+
+
+def check_schemas(spark: SparkSession, files: list[SourceFile], at_once: int = 32) -> None:
+    """Raise ``SchemaMismatch`` for the first file whose own columns or types differ from the declared ones.
 
-    Only the files' names, sizes and times are read, not their content.
+    Every file's footer is read, each by a small task and many at a time, so one
+    differing file among thousands is found and named; nothing is coerced.
     """
-    paths = [source_path(source_dir, name) for name in SOURCE_SCHEMAS]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    return str(files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0])
+
+    def differing(file: SourceFile) -> str | None:
+        stored = [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(file.path).schema.fields]
+        declared = [(f.name, f.dataType.simpleString()) for f in SOURCE_SCHEMAS[file.source].fields]
+        return None if stored == declared else f"{file.path}: stored {stored} differs from declared {declared}"
+
+    with ThreadPool(at_once) as pool:
+        for problem in pool.imap(differing, files):
+            if problem:
+                raise SchemaMismatch(problem)
 
 
 class Sources:
@@ -97,6 +130,15 @@ class Sources:
         """Sources backed by given DataFrames (tests, streaming batches, refreshes)."""
         return cls(spark, "", overrides=frames)
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, files: list[SourceFile]) -> "Sources":
+        """Sources read from listed files alone; those without a file are empty."""
+        paths = {name: [f.path for f in files if f.source == name] for name in SOURCE_SCHEMAS}
+        return cls.from_frames(spark, {
+            name: spark.read.schema(schema).parquet(*paths[name]) if paths[name] else spark.createDataFrame([], schema)
+            for name, schema in SOURCE_SCHEMAS.items()
+        })
+
     @classmethod
     def from_csv_dir(cls, spark: SparkSession, csv_dir: str) -> "Sources":
         """Sources read from header CSV files or folders ``<csv_dir>/<name>.csv``."""

@@ -1,8 +1,8 @@
 """Staging: typed copies of the raw sources, exact repeats removed.
 
-Each source is read with its declared schema (a changed column name or type
-fails the job), exact repeated rows are dropped (NULLs compare equal), and
-the result replaces the staged table.  Values are kept as delivered:
+Each source is read with its declared schema (a file with other columns or
+types fails the job), exact repeated rows are dropped (NULLs compare equal), and
+the result becomes the current version of the staged table.  Values are kept as delivered:
 no trimming, case folding, key deduplication or enum repair.  The staged
 customers table leaves the personal columns out.
 """
@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sources.catalog import read_declared, source_path
+from skyledger.sources.catalog import Sources, check_schemas, source_files
 from skyledger.sources.schemas import CUSTOMER_PERSONAL_COLUMNS, SOURCE_SCHEMAS
-from skyledger.warehouse import table_path
+from skyledger.warehouse import commit_build, new_build_id, publish_names, warehouse_root, write_parts
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -26,15 +26,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def staging_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Stage all twelve sources; one row per source with rows read and rows written."""
-    stats = []
-    for name in SOURCE_SCHEMAS:
-        raw = read_declared(spark, source_path(source_dir, name), name, strict=True)
-        path = table_path(spark, f"stg_{name}", root)
-        staged(raw, name).write.mode("overwrite").parquet(path)
-        rows_read = raw.count()
-        rows_written = spark.read.parquet(path).count()
-        stats.append((name, rows_read, rows_written))
+    """Stage all twelve sources as tables stg_<source>; one row per source with rows read and rows written."""
+    files = source_files(spark, source_dir)
+    check_schemas(spark, files)
+    src, root, build_id = Sources.from_files(spark, files), warehouse_root(spark, root), new_build_id()
+    parts = {name: write_parts(staged(src.table(name), name), root, build_id, f"stg_{name}") for name in SOURCE_SCHEMAS}
+    commit_build(spark, root, build_id, [p for written in parts.values() for p in written])
+    publish_names(spark, root, [f"stg_{name}" for name in SOURCE_SCHEMAS])
+    stats = [(name, src.table(name).count(), sum(p.row_count for p in written)) for name, written in parts.items()]
     return spark.createDataFrame(stats, "source_table string, rows_read bigint, rows_written bigint")
 
 

@@ -30,7 +30,7 @@ from skyledger.functions.numeric import cents, count_if
 from skyledger.operators.latest import latest_per_key
 from skyledger.operators.merge import hash_bucket, read_table, table_exists, upsert_latest
 from skyledger.plans.core import REVENUE_STATUSES
-from skyledger.sources.catalog import read_declared, source_path
+from skyledger.sources.catalog import feed_path, read_declared, source_path
 from skyledger.sources.schemas import BOOKINGS, CUSTOMER_REVIEWS, LOYALTY_TRANSACTIONS
 from skyledger.warehouse import warehouse_root
 
@@ -70,11 +70,6 @@ def read_feed(spark: SparkSession, source_dir: str, name: str, schema: StructTyp
     )
 
 
-def feed_path(source_dir: str, name: str) -> str:
-    """Pattern of a feed's table, a file or a folder of part files, and of ``<name>-<part>.parquet`` files that arrive later."""
-    return f"{source_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
-
-
 def staging_path(base: str) -> str:
     """Where a stream stages its batches: in its checkpoint, since batch numbers mean nothing beyond it."""
     return f"{base}/checkpoint/staging"

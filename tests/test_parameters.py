@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import fixtures
 from skyledger.plans import build, dims, insights, kpis, tools
-from skyledger.warehouse import latest_build, read_built
+from skyledger.warehouse import latest_build, read_built, write_parts
 
 
 @pytest.fixture(scope="module")
@@ -59,8 +59,8 @@ def test_build_commits_all_or_nothing(spark, src, scratch):
     root = os.path.join(scratch, "wh")
     assert latest_build(spark, root) is None
     build.build_tables(src, root, "20250101T000000-first")
-    # A build that never wrote its manifest stays invisible to readers.
-    spark.range(3).write.parquet(os.path.join(root, "builds", "20990101T000000-partial", "fct_flights"))
+    # A build that was never committed stays invisible to readers.
+    write_parts(spark.range(3), root, "20990101T000000-partial", "fct_flights")
     assert latest_build(spark, root) == "20250101T000000-first"
     assert read_built(spark, root, "fct_flights").count() == 7
     assert read_built(spark, root, "dq_report").filter(F.col("status") == "fail").count() > 0
@@ -83,7 +83,7 @@ def test_list_tables(spark, src, scratch):
     root = os.path.join(scratch, "wh")
     build.build_tables(src, root, "20250102T000000-list")
     t = list_tables(spark, root).collect()
-    assert len({r["table_name"] for r in t}) == 12
+    assert {r["table_name"] for r in t} == {name for name, _ in build.WAREHOUSE_TABLES} | {"current_bookings", "source_files"}
     first = [r for r in t if r["table_name"] == "dim_route"][0]
     assert (first["ordinal"], first["column_name"], first["data_type"]) == (1, "route_id", "string")
 

@@ -61,6 +61,7 @@ def test_reports_come_from_the_stored_build_alone(spark, data_root, scratch):
     assert latest_build(spark, scratch, version) == build
     assert latest_build(spark, scratch, "elsewhere") is None
     stored = reports.built_tables(spark, scratch, build)
+    assert {r["report_name"]: r["row_count"] for r in first} == {r.__name__: r(stored).count() for r in reports.DASHBOARD_REPORTS}
     plan = dashboard.dash_route_summary(stored)
     assert folder not in " ".join(plan.inputFiles())
     raw = dashboard.dash_route_summary(Sources(spark, folder))

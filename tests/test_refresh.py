@@ -1,59 +1,79 @@
-"""Incremental refresh equals a full rebuild after every arrival of new rows."""
+"""A refreshed warehouse equals a full rebuild after every arrival of new rows."""
 
-import os
+import datetime as dt
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans import build, refresh
 from skyledger.sources.schemas import SOURCE_SCHEMAS
-from skyledger.warehouse import read_built
+from skyledger.warehouse import build_parts, latest_build, read_built
 
-GROWING = set(refresh.GROWING)
 
+def rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
-def write_part(folder, name, table, part):
-    fname = f"{name}.parquet" if part is None else f"{name}-{part}.parquet"
-    pq.write_table(table, os.path.join(folder, fname))
 
+def counts(df):
+    return {r["table_name"]: r["row_count"] for r in df.collect()}
 
-def rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+def same_tables(spark, root, full_root):
+    for name, _ in build.WAREHOUSE_TABLES:
+        want = read_built(spark, full_root, name)
+        assert rows(read_built(spark, root, name).select(*want.columns)) == rows(want), name
 
 
 @pytest.fixture(scope="module")
-def small(data_root):
-    return f"{data_root}/sf0.001"
-
-
-def test_refresh_matches_full_build(spark, small, tmp_path_factory):
-    scratch = str(tmp_path_factory.mktemp("refresh"))
-    feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "wh")
-    os.makedirs(feed)
-    tables = {n: pq.read_table(os.path.join(small, f"{n}.parquet")) for n in SOURCE_SCHEMAS}
-    halves = {}
-    for n, t in tables.items():
-        if n in GROWING:
-            cut = t.num_rows * 2 // 3
-            halves[n] = (t.slice(0, cut), t.slice(cut))
-        else:
-            write_part(feed, n, t, None)
-    for n, (first, _) in halves.items():
-        write_part(feed, n, first, "a")
-    out1 = {r["table_name"]: r["row_count"] for r in refresh.warehouse_incremental_refresh(spark, feed, root).collect()}
-    assert len(out1) == 12
-    for n, (_, second) in halves.items():
-        write_part(feed, n, second, "b")
-    out2 = {r["table_name"]: r["row_count"] for r in refresh.warehouse_incremental_refresh(spark, feed, root).collect()}
-    full_root = os.path.join(scratch, "full")
-    full = {r["table_name"]: r["row_count"] for r in build.warehouse_build(spark, small, full_root).collect()}
-    assert out2 == full
-    for name in ["fct_flights", "fct_bookings", "fct_reviews_sentiment", "route_pnl_monthly", "dim_customer",
-                 "rule_atrisk_customer", "rule_upsell_ready", "rule_underperforming_route", "dq_report"]:
-        got = refresh.read_refreshed(spark, root, name)
-        want = read_built(spark, full_root, name)
-        assert rows(got.select(*want.columns)) == rows(want), name
-    # Applying the same rows again changes nothing.
-    out3 = {r["table_name"]: r["row_count"] for r in refresh.warehouse_incremental_refresh(spark, feed, root).collect()}
-    assert out3 == full
+def feed(spark, data_root, tmp_path_factory):
+    """A folder with two thirds of all growing sources, the rest, and the warehouse over the first part."""
+    folder, root = str(tmp_path_factory.mktemp("feed")), str(tmp_path_factory.mktemp("warehouse"))
+    later = {}
+    for name in SOURCE_SCHEMAS:
+        table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        if name in refresh.GROWING:
+            draw = F.pmod(F.xxhash64(*table.columns), F.lit(3))
+            later[name], table = table.where(draw == 0), table.where(draw > 0)
+        table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    build.warehouse_build(spark, folder, root)
+    return folder, root, later
+
+
+def test_refresh_equals_full_build_and_repeats_nothing(spark, feed, scratch):
+    folder, root, later = feed
+    for name, table in later.items():
+        table.coalesce(1).write.parquet(f"{folder}/{name}-late.parquet")
+    refreshed = counts(refresh.warehouse_incremental_refresh(spark, folder, root))
+    assert refreshed == counts(build.warehouse_build(spark, folder, scratch))
+    same_tables(spark, root, scratch)
+    last = latest_build(spark, root)
+    assert counts(refresh.warehouse_incremental_refresh(spark, folder, root)) == refreshed
+    assert latest_build(spark, root) == last
+
+
+def test_month_that_loses_its_last_booking(spark, scratch):
+    """Two flights in different months; the only booking moves from one to the other.  All rows are made up."""
+    folder, root = f"{scratch}/feed", f"{scratch}/wh"
+    made = {
+        "flights": [{"flight_id": f"F{m}", "route_id": "R", "flight_date": dt.date(2024, m, 5), "flight_status": "On Time"} for m in (1, 2, 3)],
+        "bookings": [
+            {"booking_id": f"B{m}", "customer_id": "C", "flight_id": f"F{m}", "booking_status": "Flown", "ticket_price_usd": 10.0,
+             "ancillary_revenue_usd": 0.0, "updated_at": dt.datetime(2024, 1, 1)} for m in (1, 3)
+        ],
+    }
+
+    def frame(name, values):
+        schema = SOURCE_SCHEMAS[name]
+        return spark.createDataFrame([tuple(v.get(f.name) for f in schema.fields) for v in values], schema)
+
+    for name in SOURCE_SCHEMAS:
+        frame(name, made.get(name, [])).write.parquet(f"{folder}/{name}.parquet")
+    build.warehouse_build(spark, folder, root)
+    untouched = {p for p in build_parts(spark, root, latest_build(spark, root))["fct_bookings"] if p.part == "m2024-03"}
+    moved = {**made["bookings"][0], "flight_id": "F2", "updated_at": dt.datetime(2024, 1, 2)}
+    frame("bookings", [moved]).write.parquet(f"{folder}/bookings-late.parquet")
+    refresh.warehouse_incremental_refresh(spark, folder, root)
+    build.warehouse_build(spark, folder, f"{scratch}/full")
+    same_tables(spark, root, f"{scratch}/full")
+    parts = set(build_parts(spark, root, latest_build(spark, root))["fct_bookings"])
+    assert untouched and untouched <= parts and {p.part for p in parts} == {"m2024-02", "m2024-03"}

@@ -4,16 +4,26 @@ import pytest
 from pyspark.sql import functions as F
 
 import fixtures
-from skyledger.sources.catalog import SchemaMismatch, Sources, read_declared
+from skyledger.sources.catalog import SchemaMismatch, Sources, check_schemas, source_files
 from skyledger.sources.export import export_csv, read_csv_export
-from skyledger.sources.schemas import CUSTOMER_REVIEWS
+from skyledger.sources.schemas import CUSTOMER_REVIEWS, SOURCE_SCHEMAS
 from skyledger.sources.staging import normalize_dates, staging_build
+from skyledger.warehouse import read_built
 
 
-def test_schema_mismatch_fails(spark, scratch):
-    spark.createDataFrame([("x", 1)], "route_id string, distance_km int").write.parquet(f"{scratch}/routes.parquet")
-    with pytest.raises(SchemaMismatch):
-        read_declared(spark, f"{scratch}/routes.parquet", "routes", strict=True)
+def test_one_differing_file_among_many_is_named(spark, data_root, scratch):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/customers.parquet")
+    rows.repartition(40).write.parquet(f"{scratch}/customers.parquet")
+    rows.limit(3).drop("city").write.parquet(f"{scratch}/customers-late.parquet")
+    for name in set(SOURCE_SCHEMAS) - {"customers"}:
+        spark.createDataFrame([], SOURCE_SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    files = source_files(spark, scratch)
+    assert {f.source for f in files} == set(SOURCE_SCHEMAS)
+    check_schemas(spark, [f for f in files if "-late" not in f.path])
+    with pytest.raises(SchemaMismatch, match="customers-late"):
+        check_schemas(spark, files)
+    with pytest.raises(SchemaMismatch, match="customers-late"):
+        staging_build(spark, scratch, f"{scratch}/wh")
 
 
 def test_staging_counts_and_drops_repeats(spark, data_root, scratch):
@@ -23,7 +33,7 @@ def test_staging_counts_and_drops_repeats(spark, data_root, scratch):
     for name, r in out.items():
         assert r["rows_read"] == raw.table(name).count()
         assert r["rows_written"] == raw.table(name).distinct().count()
-    staged = spark.read.parquet(f"{scratch}/tables/stg_customers")
+    staged = read_built(spark, scratch, "stg_customers")
     assert "first_name" not in staged.columns and "birth_date" not in staged.columns
     again = {r["source_table"]: r["rows_written"] for r in staging_build(spark, f"{data_root}/odd", scratch).collect()}
     assert again == {k: v["rows_written"] for k, v in out.items()}
