@@ -31,6 +31,7 @@ from skyledger.plans import (
     tools,
     topics,
 )
+from skyledger.session import checkpoint_dir
 from skyledger.sources import export, staging
 from skyledger.sources.catalog import Sources
 from skyledger.sources.schemas import SOURCE_SCHEMAS
@@ -46,6 +47,14 @@ def _stored(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame
     return write_table(spark, build(_src(spark, source_dir)), name)
 
 
+def _with_customers(spark: SparkSession, source_dir: str) -> Sources:
+    """Sources with a computed customer dimension, for rules that use it for their thresholds and their members."""
+    src = _src(spark, source_dir)
+    checkpoint_dir(spark)
+    src.memo["dim_customer"] = dims.dim_customer(src).checkpoint()
+    return src
+
+
 # Star schema and P&L (written as warehouse tables).
 def fct_flights(spark, source_dir):
     """Flight fact: revenue, passengers, cost lines, margin, capacity, unit ratios, flags."""
@@ -79,12 +88,12 @@ def rule_underperforming_route(spark, source_dir):
 
 def rule_atrisk_customer(spark, source_dir):
     """High-value, premium-tier customers with engagement below the cohort median and revenue above its p60."""
-    return _stored(spark, source_dir, "rule_atrisk_customer", rules.rule_atrisk_customer)
+    return write_table(spark, rules.rule_atrisk_customer(_with_customers(spark, source_dir)), "rule_atrisk_customer")
 
 
 def rule_upsell_ready(spark, source_dir):
     """Economy-dominant customers above the cohort's p60 revenue with attach rate below its p25."""
-    return _stored(spark, source_dir, "rule_upsell_ready", rules.rule_upsell_ready)
+    return write_table(spark, rules.rule_upsell_ready(_with_customers(spark, source_dir)), "rule_upsell_ready")
 
 
 def dq_report(spark, source_dir):
@@ -120,22 +129,22 @@ def flight_cost_allocation(spark, source_dir):
 # Rules.
 def rule_atrisk_v1(spark, source_dir):
     """Silver/Gold members inactive over 120 days with revenue above the network p75."""
-    return rules.rule_atrisk_v1(_src(spark, source_dir))
+    return rules.rule_atrisk_v1(_with_customers(spark, source_dir))
 
 
 def rule_atrisk_v2(spark, source_dir):
     """Silver/Gold members earning miles on under half their bookings, revenue above the p75."""
-    return rules.rule_atrisk_v2(_src(spark, source_dir))
+    return rules.rule_atrisk_v2(_with_customers(spark, source_dir))
 
 
 def rule_upsell_v1(spark, source_dir):
     """Economy-only customers above the network p60 revenue attaching extras to under half their bookings."""
-    return rules.rule_upsell_v1(_src(spark, source_dir))
+    return rules.rule_upsell_v1(_with_customers(spark, source_dir))
 
 
 def rule_atrisk_approx(spark, source_dir):
     """The at-risk rule with sketch-based cohort quantiles (bounded memory at any cohort size)."""
-    return rules.rule_atrisk_approx(_src(spark, source_dir))
+    return rules.rule_atrisk_approx(_with_customers(spark, source_dir))
 
 
 # Dashboard.
@@ -186,7 +195,7 @@ def dash_ancillary_by_segment(spark, source_dir):
 
 def dash_upsell_top20(spark, source_dir):
     """The twenty upsell-ready customers with the highest lifetime revenue."""
-    return dashboard.dash_upsell_top20(_src(spark, source_dir))
+    return dashboard.dash_upsell_top20(_with_customers(spark, source_dir))
 
 
 def dash_channel_mix(spark, source_dir):
@@ -201,7 +210,7 @@ def dash_global_kpis(spark, source_dir):
 
 def kpi_customer_cards(spark, source_dir):
     """Customer headline cards in one row."""
-    return dashboard.kpi_customer_cards(_src(spark, source_dir))
+    return dashboard.kpi_customer_cards(_with_customers(spark, source_dir))
 
 
 def kpi_segment_ltv(spark, source_dir):
@@ -216,7 +225,7 @@ def topics_long(spark, source_dir):
 
 def kpi_ancillary_cards(spark, source_dir):
     """Ancillary headline cards in one row."""
-    return dashboard.kpi_ancillary_cards(_src(spark, source_dir))
+    return dashboard.kpi_ancillary_cards(_with_customers(spark, source_dir))
 
 
 def attach_long(spark, source_dir):
@@ -246,7 +255,7 @@ def worst_nps_routes(spark, source_dir):
 
 def retention_roi(spark, source_dir):
     """Revenue at stake in the at-risk cohort and the value protected if 30 % are retained."""
-    return dashboard.retention_roi(_src(spark, source_dir))
+    return dashboard.retention_roi(_with_customers(spark, source_dir))
 
 
 # KPIs.
@@ -420,7 +429,7 @@ def route_scorecard(spark, source_dir):
 
 def customer_360(spark, source_dir):
     """One profile row per customer: value, recency, open tickets, reviews and cohort membership."""
-    return insights.customer_360(_src(spark, source_dir))
+    return insights.customer_360(_with_customers(spark, source_dir))
 
 
 def booking_lead_time(spark, source_dir):
@@ -451,7 +460,7 @@ def route_metrics_headline(spark, source_dir):
 
 def tool_at_risk(spark, source_dir):
     """At-risk customers with an engagement signal, largest lifetime revenue first."""
-    return tools.tool_at_risk(_src(spark, source_dir))
+    return tools.tool_at_risk(_with_customers(spark, source_dir))
 
 
 def tool_review_stats(spark, source_dir):
@@ -466,7 +475,7 @@ def tool_review_rows(spark, source_dir):
 
 def tool_budget_signals(spark, source_dir):
     """One row of budget-allocation signals from the P&L, cohorts, ancillaries and rule tables."""
-    return tools.tool_budget_signals(_src(spark, source_dir))
+    return tools.tool_budget_signals(_with_customers(spark, source_dir))
 
 
 def tool_route_explain(spark, source_dir):
@@ -576,7 +585,7 @@ def route_cause_shares(spark, source_dir):
 
 def dash_at_risk(spark, source_dir):
     """Every at-risk customer for display."""
-    return dashboard.dash_at_risk(_src(spark, source_dir))
+    return dashboard.dash_at_risk(_with_customers(spark, source_dir))
 
 
 def dash_underperforming(spark, source_dir):
@@ -601,7 +610,7 @@ def metrics_query(spark, source_dir):
 
 def allocation_signals(spark, source_dir):
     """One row of signals for splitting a budget between routes, retention and upsell."""
-    return tools.allocation_signals(_src(spark, source_dir))
+    return tools.allocation_signals(_with_customers(spark, source_dir))
 
 
 def dashboard_reports_build(spark, source_dir):
@@ -609,6 +618,21 @@ def dashboard_reports_build(spark, source_dir):
     return reports.dashboard_reports_build(spark, source_dir)
 
 
+def tool_reports_build(spark, source_dir):
+    """Write the reports for questions about routes, customers and reviews from a stored warehouse build."""
+    return reports.tool_reports_build(spark, source_dir)
+
+
+def metrics_daily_store(spark, source_dir):
+    """Daily measures from which every metric is answered without reading the facts."""
+    return reports.metrics_daily_store(spark, source_dir)
+
+
+def warehouse_publish(spark, source_dir):
+    """Make the warehouse tables readable by their names and profile every column."""
+    return reports.warehouse_publish(spark, source_dir)
+
+
 def route_demand_forecast(spark, source_dir):
     """Forecast and actual passengers per route for each of the last four weeks."""
     return forecast.route_demand_forecast(_src(spark, source_dir))

@@ -14,6 +14,9 @@ current bookings and the list of source files it has read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +26,8 @@ from skyledger.session import checkpoint_dir
 from skyledger.sources.catalog import SourceFile, Sources, source_files, version_of
 from skyledger.warehouse import Part, commit_build, new_build_id, read_parts, warehouse_root, write_parts
 
-# Tables of a build, in dependency order: each may read the ones before it.
-WAREHOUSE_TABLES = [
+# Dimensions and facts need none of each other's stored tables.
+CORE_TABLES = [
     ("dim_route", dims.dim_route),
     ("dim_aircraft", dims.dim_aircraft),
     ("dim_date", dims.dim_date),
@@ -32,13 +35,18 @@ WAREHOUSE_TABLES = [
     ("fct_flights", facts.fct_flights),
     ("fct_bookings", facts.fct_bookings),
     ("fct_reviews_sentiment", facts.fct_reviews_sentiment),
+]
+# These start from stored dimensions and facts.
+DERIVED_TABLES = [
     ("route_pnl_monthly", pnl.route_pnl_monthly),
     ("rule_underperforming_route", rules.rule_underperforming_route),
     ("rule_atrisk_customer", rules.rule_atrisk_customer),
     ("rule_upsell_ready", rules.rule_upsell_ready),
     ("dq_report", quality.dq_report),
 ]
+WAREHOUSE_TABLES = CORE_TABLES + DERIVED_TABLES
 BUCKETS = 16
+Model = Callable[[Sources], DataFrame]
 
 
 def month_part(date: str) -> Column:
@@ -70,14 +78,25 @@ def build_tables(src: Sources, root: str, build_id: str, files: list[SourceFile]
     """Write and commit every warehouse table of ``src``, which holds the rows of ``files`` in ``folder``."""
     spark = src.spark
     work = f"{checkpoint_dir(spark).rstrip('/')}/skyledger-build-{build_id}"
-    for name, model in [("purchase_lines", purchase_lines), ("loyalty_rows", loyalty_rows)]:
+
+    def stage(table: tuple[str, Model]) -> None:
+        name, model = table
         model(src).write.parquet(f"{work}/{name}")
         src.memo[name] = spark.read.parquet(f"{work}/{name}")
-    parts = []
-    for name, model in [("current_bookings", current_bookings), *WAREHOUSE_TABLES]:
+
+    def store(table: tuple[str, Model]) -> list[Part]:
+        name, model = table
         written = write_parts(model(src), root, build_id, name, part_label(name))
         src.memo[name] = read_parts(spark, root, written)
-        parts += written
+        return written
+
+    # Single tables leave much of a cluster idle, so those that can are written side by side.
+    with ThreadPool(len(CORE_TABLES)) as pool:
+        staging = pool.map_async(stage, [("purchase_lines", purchase_lines), ("loyalty_rows", loyalty_rows)], chunksize=1)
+        parts = store(("current_bookings", current_bookings))
+        staging.get()
+        for tables in [CORE_TABLES, DERIVED_TABLES]:
+            parts += [part for written in pool.map(store, tables, chunksize=1) for part in written]
     commit_tables(spark, root, build_id, parts, files, folder)
     return table_counts(spark, parts)
 

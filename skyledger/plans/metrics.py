@@ -6,6 +6,9 @@ derived NPS proxy is promoter share minus detractor share.  Metrics of
 different facts are aggregated separately and only then combined on the
 shared dimension, so no fact's rows are multiplied by another's.
 
+Every metric can also be answered from a daily store of measures that add up,
+which is far smaller than the facts.
+
 The combination is a union of the per-fact aggregates followed by a group
 by the dimension: one small shuffle, NULL dimension values form their own
 group, and no outer join is needed.
@@ -18,7 +21,7 @@ from collections.abc import Callable, Collection
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numeric import count_if, money_sum, ratio_nonzero
@@ -71,6 +74,7 @@ FLIGHT_METRICS = [*FLIGHT_MEASURES, *(name for name, (num, _) in RATIOS.items()
 class Fact(NamedTuple):
     """A fact with its measures, the date that places its rows in time, and the dimensions it can be grouped by."""
 
+    name: str
     rows: Callable[[Sources], DataFrame]
     date: str
     dimensions: tuple[str, ...]
@@ -78,12 +82,56 @@ class Fact(NamedTuple):
 
 
 FACTS = [
-    Fact(fct_flights, "flight_date", ("route_id", "flight_status", "aircraft_type"), FLIGHT_MEASURES),
-    Fact(fct_bookings, "booking_date", ("route_id", "fare_class", "fare_family", "booking_channel"), BOOKING_MEASURES),
-    Fact(fct_reviews_sentiment, "review_date", ("route_id", "sentiment_bucket"), REVIEW_MEASURES),
+    Fact("flights", fct_flights, "flight_date", ("route_id", "flight_status", "aircraft_type"), FLIGHT_MEASURES),
+    Fact("bookings", fct_bookings, "booking_date", ("route_id", "fare_class", "fare_family", "booking_channel"), BOOKING_MEASURES),
+    Fact("reviews", fct_reviews_sentiment, "review_date", ("route_id", "sentiment_bucket"), REVIEW_MEASURES),
 ]
 GRAINS = ["day", "week", "month", "quarter", "year"]
 
+# The daily store keeps measures that add up: a mean is kept as its sum and its count.
+DAILY_STORE = "metrics_daily_store"
+MEAN_PARTS = {"rating_sum": lambda: F.sum("rating").cast("bigint"), "rated_reviews": lambda: F.count("rating")}
+DAILY_MEASURES = [m for name in MEASURE_ORDER for m in (MEAN_PARTS if name == "average_review_rating" else [name])]
+DAILY_DIMENSIONS = ["route_id", "flight_status", "aircraft_type", "fare_class", "fare_family", "booking_channel", "sentiment_bucket"]
+
+
+def daily_measures(src: Sources) -> DataFrame:
+    """Additive measures per fact, day and combination of that fact's dimensions; see ``answered_from``."""
+    parts = []
+    for fact in FACTS:
+        measures = {m: fn for m, fn in (fact.measures | (MEAN_PARTS if "average_review_rating" in fact.measures else {})).items() if m in DAILY_MEASURES}
+        rows = fact.rows(src).groupBy(F.col(fact.date).alias("metric_date"), *fact.dimensions)
+        day = rows.agg(*[fn().alias(m) for m, fn in measures.items()])
+        parts.append(day.select(
+            F.lit(fact.name).alias("fact"), "metric_date",
+            *[(F.col(d) if d in fact.dimensions else F.lit(None)).cast("string").alias(d) for d in DAILY_DIMENSIONS],
+            *[(F.col(m) if m in measures else F.lit(None)).cast(_measure_type(m)).alias(m) for m in DAILY_MEASURES],
+        ))
+    return reduce(DataFrame.union, parts)
+
+
+def answered_from(spark: SparkSession, store: DataFrame) -> Sources:
+    """Sources for which every metric function here takes its answer from a daily store, without any fact."""
+    src = Sources.from_frames(spark, {})
+    src.memo[DAILY_STORE] = store
+    return src
+
+
+def _stored_measure(name: str) -> Callable[[], Column]:
+    if name == "average_review_rating":
+        return lambda: ratio_nonzero(F.sum("rating_sum"), F.sum("rated_reviews"))
+    if _measure_type(name) == "double":
+        return lambda: money_sum(F.col(name))
+    return lambda: F.sum(name) if name in ("ask", "rpk") else F.coalesce(F.sum(name), F.lit(0))
+
+
+def _rows_and_measures(src: Sources, fact: Fact) -> tuple[DataFrame, dict]:
+    """A fact's rows, or its rows of a daily store where ``src`` has one, with the aggregates that suit them."""
+    if DAILY_STORE not in src.memo:
+        return fact.rows(src), fact.measures
+    rows = src.memo[DAILY_STORE].where(F.col("fact") == fact.name).withColumnRenamed("metric_date", fact.date)
+    return rows, {name: _stored_measure(name) for name in fact.measures}
+
 
 def _measure_type(name: str) -> str:
     return MEASURE_TYPES.get(name, "bigint")
@@ -111,11 +159,10 @@ def metrics_by(src: Sources, flight_dim: Column | None, booking_dim: Column | No
                review_dim: Column | None, dim_name: str | None) -> DataFrame:
     """All 26 metrics grouped by one dimension (or over everything when ``dim_name`` is None)."""
     names = [dim_name] if dim_name else []
-    parts = [
-        _aggregate(fct_flights(src), [flight_dim.alias(dim_name)] if dim_name else [], FLIGHT_MEASURES, names),
-        _aggregate(fct_bookings(src), [booking_dim.alias(dim_name)] if dim_name else [], BOOKING_MEASURES, names),
-        _aggregate(fct_reviews_sentiment(src), [review_dim.alias(dim_name)] if dim_name else [], REVIEW_MEASURES, names),
-    ]
+    parts = []
+    for fact, dim in zip(FACTS, [flight_dim, booking_dim, review_dim], strict=True):
+        rows, measures = _rows_and_measures(src, fact)
+        parts.append(_aggregate(rows, [dim.alias(dim_name)] if dim_name else [], measures, names))
     return _combine(parts, names).select(*names, *METRIC_ORDER)
 
 
@@ -161,7 +208,7 @@ def metrics_query(
             continue
         if missing := {*dimensions, *(where or {})} - set(fact.dimensions):
             raise ValueError(f"{sorted(missing)} cannot group or filter {sorted(needed & set(fact.measures))}")
-        rows = fact.rows(src)
+        rows, measures = _rows_and_measures(src, fact)
         for name, allowed in (where or {}).items():
             rows = rows.where(reduce(Column.__or__, (F.col(name).eqNullSafe(v) for v in allowed), F.lit(False)))
         if start:
@@ -169,7 +216,7 @@ def metrics_query(
         if end:
             rows = rows.where(F.col(fact.date) <= F.lit(end))
         period = [F.date_trunc(grain, fact.date).cast("date").alias("period_start")] if grain else []
-        parts.append(_aggregate(rows, [*map(F.col, dimensions), *period], fact.measures, names))
+        parts.append(_aggregate(rows, [*map(F.col, dimensions), *period], measures, names))
     if not parts:
         raise ValueError("choose at least one metric")
     return _combine(parts, names).select(*names, *metrics)
@@ -200,9 +247,8 @@ def metrics_network(src: Sources) -> DataFrame:
 
 def metrics_by_fare_class(src: Sources) -> DataFrame:
     """Booking metrics and their ratios per fare class."""
-    g = fct_bookings(src).groupBy("fare_class").agg(
-        *[fn().alias(name) for name, fn in BOOKING_MEASURES.items()]
-    )
+    rows, measures = _rows_and_measures(src, FACTS[1])
+    g = rows.groupBy("fare_class").agg(*[fn().alias(name) for name, fn in measures.items()])
     return g.select(
         "fare_class", *BOOKING_MEASURES,
         ratio_nonzero(F.col("bookings_with_ancillary"), F.col("bookings_count")).alias("ancillary_attach_rate"),
@@ -212,6 +258,5 @@ def metrics_by_fare_class(src: Sources) -> DataFrame:
 
 def metrics_by_sentiment(src: Sources) -> DataFrame:
     """Review metrics per sentiment bucket."""
-    return fct_reviews_sentiment(src).groupBy("sentiment_bucket").agg(
-        *[fn().alias(name) for name, fn in REVIEW_MEASURES.items()]
-    )
+    rows, measures = _rows_and_measures(src, FACTS[2])
+    return rows.groupBy("sentiment_bucket").agg(*[fn().alias(name) for name, fn in measures.items()])

@@ -125,17 +125,12 @@ def dq_accepted_values(src: Sources) -> DataFrame:
     return _union(frames)
 
 
-def dq_relationships(src: Sources) -> DataFrame:
-    """Child rows whose non-NULL foreign key names no parent row.
-
-    Every foreign key is stacked into one long frame keyed by (parent, key)
-    and checked with a single anti-join against the stacked parent keys.
-    """
+def _foreign_keys(src: Sources) -> DataFrame:
+    """(table_name, column_name, row_key, value, parent) of every non-NULL foreign key, from one scan per child table."""
     by_child: dict[str, list] = {}
     for child, ccol, parent, pcol in RELATIONSHIPS:
         by_child.setdefault(child, []).append((ccol, f"{parent}.{pcol}"))
-    # One scan per child table: its foreign keys become rows of (column, parent, value).
-    children = _union([
+    return _union([
         src.table(child).select(
             F.col(_first_col(child)).cast("string").alias("row_key"),
             F.explode(F.array(*[
@@ -148,6 +143,15 @@ def dq_relationships(src: Sources) -> DataFrame:
         ).filter(F.col("value").isNotNull())
         for child, fks in by_child.items()
     ])
+
+
+def _missing_keys(src: Sources) -> DataFrame:
+    """Foreign keys that name no parent row, with the number of rows that hold them.
+
+    Keys are counted before they meet the parents, so a customer with a large
+    share of all bookings is one row by then.
+    """
+    keys = _foreign_keys(src).groupBy("table_name", "column_name", "parent", "value").agg(F.count("*").alias("failures"))
     parent_keys = sorted({(parent, pcol) for _, _, parent, pcol in RELATIONSHIPS})
     parents = _union([
         src.table(parent).filter(F.col(pcol).isNotNull()).select(
@@ -155,8 +159,16 @@ def dq_relationships(src: Sources) -> DataFrame:
         )
         for parent, pcol in parent_keys
     ]).distinct()
-    missing = children.join(parents, ["parent", "value"], "left_anti")
-    return missing.select("table_name", "column_name", "row_key", "value")
+    return keys.join(parents, ["parent", "value"], "left_anti")
+
+
+def dq_relationships(src: Sources) -> DataFrame:
+    """Child rows whose non-NULL foreign key names no parent row.
+
+    Missing keys are found first; only rows that hold one of them are fetched.
+    """
+    rows = _foreign_keys(src).join(_missing_keys(src), ["table_name", "column_name", "value"], "left_semi")
+    return rows.select("table_name", "column_name", "row_key", "value")
 
 
 def dq_expression(src: Sources) -> DataFrame:
@@ -241,7 +253,6 @@ def dq_report(src: Sources) -> DataFrame:
     expr_table = F.create_map(*[x for t, c in EXPRESSION_CHECKS for x in (F.lit(c), F.lit(t))])
     failing_rows = _union([
         dq_unique(src).select(F.lit("unique").alias("check_type"), "table_name", "column_name"),
-        dq_relationships(src).select(F.lit("relationships").alias("check_type"), "table_name", "column_name"),
         dq_expression(src).select(
             F.lit("expression").alias("check_type"),
             expr_table[F.col("check_name")].alias("table_name"),
@@ -254,6 +265,9 @@ def dq_report(src: Sources) -> DataFrame:
     ])
     counts = failing_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("failures")).unionByName(
         _value_check_counts(src)
+    ).unionByName(
+        _missing_keys(src).groupBy(F.lit("relationships").alias("check_type"), "table_name", "column_name")
+        .agg(F.sum("failures").alias("failures"))
     )
     report = catalog.join(F.broadcast(counts), keys, "left")
     report = report.withColumn("failures", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint"))

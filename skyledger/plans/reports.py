@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.plans import dashboard, tools
-from skyledger.plans.build import WAREHOUSE_TABLES, warehouse_build
+from skyledger.plans import dashboard, metrics, tools
+from skyledger.plans.build import WAREHOUSE_TABLES
+from skyledger.plans.refresh import warehouse_incremental_refresh
 from skyledger.sources.catalog import Sources, source_version
 from skyledger.warehouse import (
     build_parts,
@@ -25,6 +26,7 @@ from skyledger.warehouse import (
     read_parts,
     warehouse_root,
     write_parts,
+    write_table,
 )
 
 Report = Callable[..., DataFrame]
@@ -71,11 +73,9 @@ def built_tables(spark: SparkSession, root: str, build_id: str) -> Sources:
 
 
 def present_build(spark: SparkSession, source_dir: str, root: str) -> str:
-    """The newest build over the present files of ``source_dir``; it is made first where there is none."""
-    version = source_version(spark, source_dir)
-    if latest_build(spark, root, version) is None:
-        warehouse_build(spark, source_dir, root)
-    return latest_build(spark, root, version) or latest_build(spark, root, folder=source_dir.rstrip("/"))
+    """The newest build over ``source_dir``, brought up to date with its files or made first where there is none."""
+    warehouse_incremental_refresh(spark, source_dir, root)
+    return latest_build(spark, root, folder=source_dir.rstrip("/"))
 
 
 def stored_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> Sources:
@@ -105,6 +105,11 @@ def tool_reports_build(spark: SparkSession, source_dir: str, root: str | None =
     return store_reports(spark, source_dir, TOOL_REPORTS, root)
 
 
+def metrics_daily_store(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the daily store of additive measures up to date with the sources; ``metrics.answered_from`` uses it."""
+    return write_table(spark, metrics.daily_measures(stored_tables(spark, source_dir, root)), metrics.DAILY_STORE, root)
+
+
 def warehouse_publish(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Give the twelve tables over ``source_dir`` their names, all at once, and profile their columns.
 
