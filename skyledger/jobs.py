@@ -26,6 +26,7 @@ from skyledger.plans import (
     quality,
     refresh,
     reports,
+    restatement,
     rules,
     search,
     tools,
@@ -647,3 +648,19 @@ def rule_membership_history(spark, source_dir):
     """When each route or customer entered and left the rule cohorts, by month-end."""
     table = f"{warehouse_root(spark)}/rule_members/{feeds.source_key(source_dir)}"
     return history.rule_membership_history(_src(spark, source_dir), table)
+
+
+def revenue_restatement(spark, source_dir):
+    """Revenue of each route-month at its end and every later month-end, from the stored booking versions."""
+    src = _src(spark, source_dir)
+    return restatement.revenue_restatement(src, write_table(spark, restatement.booking_versions(src), "booking_versions"))
+
+
+def loyalty_tier_review(spark, source_dir):
+    """Each member's tier against the one earned by the last twelve months of miles."""
+    return insights.loyalty_tier_review(_src(spark, source_dir))
+
+
+def ancillary_cross_sell(spark, source_dir):
+    """Which extras are bought together more often than their attach rates suggest."""
+    return insights.ancillary_cross_sell(_src(spark, source_dir))

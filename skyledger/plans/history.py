@@ -1,12 +1,14 @@
 """History of the business-rule cohorts: when each route or customer entered and left.
 
 Each month-end has its own stored snapshot of members, evaluated on what was
-known by then.  A new month adds a snapshot; earlier ones stand as reported.
+known by then.  A new month adds a snapshot; an earlier one is evaluated again
+only when rows that belong before its end arrived late or changed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from functools import reduce
 from multiprocessing.pool import ThreadPool
 
@@ -21,6 +23,8 @@ from skyledger.sources.schemas import SOURCE_SCHEMAS
 RULES = [(rule_underperforming_route, "route_id"), (rule_atrisk_customer, "customer_id"), (rule_upsell_ready, "customer_id")]
 #: Small months leave most of a cluster idle, so a few are evaluated side by side.
 MONTHS_AT_ONCE = 4
+#: The date from which a row is known; other sources are known as a whole.
+DATED = {"flights": "flight_date", "bookings": "updated_at", "loyalty_transactions": "txn_date"}
 
 
 def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -29,6 +33,18 @@ def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
     return [dt.date(m // 12, m % 12 + 1, 1) - dt.timedelta(1) for m in months]
 
 
+def known_versions(src: Sources, days: list[dt.date]) -> dict[dt.date, str]:
+    """A digest for each of ``days`` of all rows known at its end, from one pass over each source."""
+    sums = []
+    for name in SOURCE_SCHEMAS:
+        rows = src.table(name)
+        month = F.last_day(DATED[name]) if name in DATED else F.lit(None).cast("date")
+        content = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).cast("string")
+        sums.append(rows.groupBy(month.alias("month")).agg(content.alias("content"), F.count("*").alias("n")).select(F.lit(name), "*"))
+    found = sorted(map(tuple, reduce(DataFrame.union, sums).collect()), key=repr)
+    return {day: hashlib.sha256(repr([f for f in found if f[1] is None or f[1] <= day]).encode()).hexdigest() for day in days}
+
+
 def members_on(src: Sources, day: dt.date) -> DataFrame:
     """(rule_name, member_id) of all rules on flights, bookings and miles known at the end of ``day``."""
     known = {name: src.table(name) for name in SOURCE_SCHEMAS}
@@ -45,24 +61,25 @@ def rule_membership_history(src: Sources, table: str) -> DataFrame:
     """Runs of month-end snapshots with each member (rule_name, member_id, valid_from, valid_to).
 
     valid_to is the first month-end without the member, NULL for present members.
-    ``table`` holds the snapshots.  Missing ones are added, and the last month is
-    evaluated anew, for it may have been incomplete.
+    ``table`` holds the snapshots, each under the version of the rows it rests on;
+    only those without a snapshot of their present version are evaluated.
     """
     spark = src.spark
     first, last = src.flights.agg(F.min("flight_date"), F.max("flight_date")).first()
     if first is None:
         return spark.createDataFrame([], "rule_name string, member_id string, valid_from date, valid_to date")
     days = month_ends(first, last)
-    stored = [d for d in days if table_exists(spark, f"{table}/snapshot={d}")]
-    missing = [d for d in days if d not in stored[:-1]]
+    paths = {day: f"{table}/snapshot={day}/known={version}" for day, version in known_versions(src, days).items()}
+    missing = [day for day, path in paths.items() if not table_exists(spark, f"{path}/*.parquet")]
 
     def store(day: dt.date) -> None:
         # The shuffle keeps the rules' own stages parallel and leaves few files.
-        members_on(src, day).repartition("member_id").write.mode("overwrite").parquet(f"{table}/snapshot={day}")
+        members_on(src, day).repartition("member_id").write.mode("overwrite").parquet(paths[day])
 
     with ThreadPool(MONTHS_AT_ONCE) as pool:
         pool.map(store, missing, chunksize=1)
-    snapshots = spark.read.schema("rule_name string, member_id string, snapshot date").parquet(table).distinct()
+    stored = spark.read.schema("rule_name string, member_id string, snapshot date").option("basePath", table)
+    snapshots = stored.parquet(*paths.values()).distinct()
     month = F.year("snapshot") * 12 + F.month("snapshot")
     member = Window.partitionBy("rule_name", "member_id").orderBy("snapshot")
     runs = snapshots.withColumn("run", month - F.row_number().over(member)).groupBy("rule_name", "member_id", "run").agg(

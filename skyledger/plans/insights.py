@@ -264,3 +264,62 @@ def ancillary_item_revenue(src: Sources) -> DataFrame:
         money_sum(F.col("total_price_usd")).alias("revenue_usd"),
         F.countDistinct("booking_id").alias("bookings"),
     )
+
+
+# Tiers from the lowest, with the miles of twelve months that earn them.
+TIERS = [("Explorer", 0), ("Silver", 10_000), ("Gold", 50_000)]
+
+
+def loyalty_tier_review(src: Sources, as_of: dt.date | None = None) -> DataFrame:
+    """Each member's tier against the one that twelve months of earned miles up to ``as_of`` give.
+
+    By default up to the last transaction.  miles_to_next is what is missing to
+    the tier above the earned one, NULL at the top.
+    """
+    rows = loyalty_rows(src)
+    end = src.spark.range(1).select(F.lit(as_of).alias("as_of")) if as_of else rows.agg(F.max("txn_date").alias("as_of"))
+    year = (F.col("txn_date") > F.add_months("as_of", -12)) & (F.col("txn_date") <= F.col("as_of"))
+    earned = rows.where("txn_type = 'Earn'").crossJoin(F.broadcast(end)).where(year)
+    earned = earned.groupBy("customer_id").agg(F.sum("miles_amount").alias("miles"))
+    members = src.customers.where(F.col("loyalty_tier").isin([tier for tier, _ in TIERS])).join(earned, "customer_id", "left")
+    miles = F.coalesce("miles", F.lit(0)).cast("bigint")
+    tier, missing = F.lit(TIERS[0][0]), F.lit(None).cast("bigint")
+    for name, least in TIERS[1:]:
+        tier = F.when(miles >= least, name).otherwise(tier)
+    for _, least in reversed(TIERS[1:]):
+        missing = F.when(miles < least, least - miles).otherwise(missing)
+    order = F.array(*[F.lit(name) for name, _ in TIERS])
+    step = F.array_position(order, tier) - F.array_position(order, F.col("loyalty_tier"))
+    return members.select(
+        "customer_id", F.col("loyalty_tier").alias("held_tier"), miles.alias("qualifying_miles"), tier.alias("earned_tier"),
+        F.when(step > 0, "up").when(step < 0, "down").otherwise("same").alias("move"), missing.alias("miles_to_next"),
+    )
+
+
+def ancillary_cross_sell(src: Sources) -> DataFrame:
+    """Ordered pairs of items held by the same revenue booking, with confidence and lift.
+
+    Bookings with the same set of items are counted together first, so pairs are
+    formed once for each distinct basket and not for each booking.
+    """
+    sold = revenue_bookings(src).select("booking_id")
+    baskets = (
+        src.ancillary_purchases.join(sold, "booking_id", "left_semi")
+        .groupBy("booking_id").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+        .groupBy("items").agg(F.count("*").alias("bookings"))
+    )
+    held = baskets.select(F.explode("items").alias("item_id"), "items", "bookings")
+    single = held.groupBy("item_id").agg(F.sum("bookings").alias("item_bookings"))
+    pairs = (
+        held.select("item_id", F.explode("items").alias("with_item_id"), "bookings").where("item_id != with_item_id")
+        .groupBy("item_id", "with_item_id").agg(F.sum("bookings").alias("both_bookings"))
+    )
+    other = single.select(F.col("item_id").alias("with_item_id"), F.col("item_bookings").alias("with_item_bookings"))
+    confidence = F.col("both_bookings") / F.col("item_bookings")
+    return (
+        pairs.join(single, "item_id").join(other, "with_item_id").crossJoin(F.broadcast(sold.agg(F.count("*").alias("all_bookings"))))
+        .select(
+            "item_id", "with_item_id", "item_bookings", "with_item_bookings", "both_bookings", confidence.alias("confidence"),
+            (confidence / (F.col("with_item_bookings") / F.col("all_bookings"))).alias("lift"),
+        )
+    )

@@ -32,6 +32,7 @@ DEPENDS: dict[str, list[str]] = {
     "dash_ancillary_attach": ["fct_bookings"],
     "dash_ancillary_by_segment": ["fct_bookings", "dim_customer"],
     "kpi_no_show": ["current_bookings"],
+    "ancillary_cross_sell": ["current_bookings"],
     "kpi_otp15": [],
     "kpi_disruption_loss": ["current_bookings"],
     "kpi_premium_share": ["current_bookings"],

@@ -26,16 +26,19 @@ def test_members_are_written_side_by_side(spark, data_root, scratch):
         rule_membership_history(Sources.from_frames(spark, tables), f"{scratch}/parts")
     finally:
         spark.conf.set(merge, before)
-    for folder in glob.glob(f"{scratch}/parts/snapshot=*"):
+    for folder in glob.glob(f"{scratch}/parts/snapshot=*/known=*"):
         members = spark.read.parquet(folder).select("member_id").distinct().count()
         assert members > 1 and len(glob.glob(f"{folder}/*.parquet")) > 1
 
 
-def test_a_new_month_extends_the_history(spark, data_root, scratch):
+def test_new_months_and_late_rows_reach_the_history(spark, data_root, scratch):
     tables = {n: Sources(spark, f"{data_root}/sf0.001").table(n) for n in SOURCE_SCHEMAS}
     tables["flights"] = tables["flights"].where("flight_date >= '2026-04-01'")
     src = Sources.from_frames(spark, tables)
-    early = Sources.from_frames(spark, tables | {"flights": tables["flights"].where("flight_date < '2026-05-20'")})
+    early = Sources.from_frames(spark, tables | {
+        "flights": tables["flights"].where("flight_date < '2026-05-20'"),
+        "bookings": tables["bookings"].where("updated_at < '2026-01-10' or updated_at >= '2026-02-10' or xxhash64(booking_id) % 2 = 0"),
+    })
     rule_membership_history(early, f"{scratch}/grown").collect()
     got = sorted(map(tuple, rule_membership_history(src, f"{scratch}/grown").collect()), key=str)
     days = month_ends(*src.flights.agg(F.min("flight_date"), F.max("flight_date")).first())
