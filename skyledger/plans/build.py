@@ -9,7 +9,8 @@ plan.
 The large tables are cut into parts by flight month or by a hash of their key,
 so that a refresh (``skyledger.plans.refresh``) can replace the parts that new
 source rows affect and keep the others.  For its use a build also stores the
-current bookings and the list of source files it has read.
+current bookings, counts behind thresholds and quality checks, and the list of
+source files it has read.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from multiprocessing.pool import ThreadPool
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.plans import dims, facts, pnl, quality, rules
+from skyledger.plans import dims, facts, kept_checks, pnl, quality, rules
 from skyledger.plans.core import current_bookings, loyalty_rows, purchase_lines
+from skyledger.plans.parts import bucket_part, month_part
 from skyledger.session import checkpoint_dir
 from skyledger.sources.catalog import SourceFile, Sources, source_files, version_of
 from skyledger.warehouse import Part, commit_build, new_build_id, read_parts, warehouse_root, write_parts
@@ -36,31 +38,29 @@ CORE_TABLES = [
     ("fct_bookings", facts.fct_bookings),
     ("fct_reviews_sentiment", facts.fct_reviews_sentiment),
 ]
-# These start from stored dimensions and facts.
+# Counts from which thresholds and the quality report follow, and which a refresh corrects for changed parts.
+KEPT_COUNTS = [
+    ("cohort_values", rules.cohort_values),
+    ("check_failures", kept_checks.check_failures),
+    ("missing_keys", quality.missing_keys),
+]
+# These start from stored dimensions, facts and counts.
 DERIVED_TABLES = [
     ("route_pnl_monthly", pnl.route_pnl_monthly),
     ("rule_underperforming_route", rules.rule_underperforming_route),
     ("rule_atrisk_customer", rules.rule_atrisk_customer),
     ("rule_upsell_ready", rules.rule_upsell_ready),
-    ("dq_report", quality.dq_report),
+    ("dq_report", kept_checks.kept_report),
 ]
 WAREHOUSE_TABLES = CORE_TABLES + DERIVED_TABLES
-BUCKETS = 16
 Model = Callable[[Sources], DataFrame]
 
-
-def month_part(date: str) -> Column:
-    """Label of the month that a row belongs to; rows of unknown flights share one."""
-    return F.coalesce(F.date_format(date, "'m'yyyy-MM"), F.lit("none"))
-
-
-def bucket_part(key: str) -> Column:
-    return F.concat(F.lit("b"), F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("string"))
-
-
 PARTS = {
     "current_bookings": (bucket_part, "booking_id"),
     "dim_customer": (bucket_part, "customer_id"),
+    "cohort_values": (F.col, "bucket"),
+    "cohort_bands": (F.col, "bucket"),
+    "check_failures": (F.col, "scope"),
     "fct_flights": (month_part, "flight_date"),
     "fct_bookings": (month_part, "flight_date"),
     "fct_reviews_sentiment": (month_part, "flight_date"),
@@ -95,7 +95,7 @@ def build_tables(src: Sources, root: str, build_id: str, files: list[SourceFile]
         staging = pool.map_async(stage, [("purchase_lines", purchase_lines), ("loyalty_rows", loyalty_rows)], chunksize=1)
         parts = store(("current_bookings", current_bookings))
         staging.get()
-        for tables in [CORE_TABLES, DERIVED_TABLES]:
+        for tables in [CORE_TABLES, KEPT_COUNTS, [("cohort_bands", rules.cohort_bands)], DERIVED_TABLES]:
             parts += [part for written in pool.map(store, tables, chunksize=1) for part in written]
     commit_tables(spark, root, build_id, parts, files, folder)
     return table_counts(spark, parts)

@@ -53,13 +53,13 @@ RELATIONSHIPS = [
     ("customer_reviews", "booking_id", "bookings", "booking_id"),
 ]
 
-EXPRESSION_CHECKS = [
-    ("fct_flights", "pax_le_seats"),
-    ("fct_flights", "load_factor_0_1"),
-    ("bookings", "ticket_nonneg"),
-    ("bookings", "ancillary_nonneg"),
-    ("ancillary_purchases", "line_price_nonneg"),
-]
+# What holds for every row of a table (NULL passes).
+INVARIANTS = {
+    "fct_flights": {"pax_le_seats": "pax_count <= seat_capacity", "load_factor_0_1": "load_factor >= 0 and load_factor <= 1"},
+    "bookings": {"ticket_nonneg": "ticket_price_usd >= 0", "ancillary_nonneg": "ancillary_revenue_usd >= 0"},
+    "ancillary_purchases": {"line_price_nonneg": "unit_price_usd >= 0"},
+}
+EXPRESSION_CHECKS = [(table, name) for table, checks in INVARIANTS.items() for name in checks]
 
 
 def _first_col(table: str) -> str:
@@ -85,7 +85,7 @@ def dq_not_null(src: Sources) -> DataFrame:
     return _union(frames)
 
 
-def _unique_values(src: Sources) -> DataFrame:
+def unique_values(src: Sources) -> DataFrame:
     """(table_name, column_name, value) of every non-NULL value of every must-be-unique column."""
     frames = []
     for table, col in UNIQUE:
@@ -106,7 +106,7 @@ def dq_unique(src: Sources) -> DataFrame:
     frame and counted in a single partial-aggregated group by.
     """
     keys = ["table_name", "column_name", "value"]
-    counts = _unique_values(src).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = unique_values(src).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.filter(F.col("n_rows") > 1)
 
 
@@ -145,21 +145,28 @@ def _foreign_keys(src: Sources) -> DataFrame:
     ])
 
 
-def _missing_keys(src: Sources) -> DataFrame:
+def counted_keys(src: Sources) -> DataFrame:
+    """Foreign keys with the number of rows that hold them, as ``failures`` if they turn out to be missing."""
+    return _foreign_keys(src).groupBy("table_name", "column_name", "parent", "value").agg(F.count("*").alias("failures"))
+
+
+def parent_keys(src: Sources) -> DataFrame:
+    """(parent, value) of every row that a foreign key can name."""
+    return _union([
+        src.table(parent).filter(F.col(pcol).isNotNull()).select(
+            F.lit(f"{parent}.{pcol}").alias("parent"), F.col(pcol).cast("string").alias("value")
+        )
+        for parent, pcol in sorted({(parent, pcol) for _, _, parent, pcol in RELATIONSHIPS})
+    ])
+
+
+def missing_keys(src: Sources) -> DataFrame:
     """Foreign keys that name no parent row, with the number of rows that hold them.
 
     Keys are counted before they meet the parents, so a customer with a large
     share of all bookings is one row by then.
     """
-    keys = _foreign_keys(src).groupBy("table_name", "column_name", "parent", "value").agg(F.count("*").alias("failures"))
-    parent_keys = sorted({(parent, pcol) for _, _, parent, pcol in RELATIONSHIPS})
-    parents = _union([
-        src.table(parent).filter(F.col(pcol).isNotNull()).select(
-            F.lit(f"{parent}.{pcol}").alias("parent"), F.col(pcol).cast("string").alias("value")
-        )
-        for parent, pcol in parent_keys
-    ]).distinct()
-    return keys.join(parents, ["parent", "value"], "left_anti")
+    return counted_keys(src).join(parent_keys(src).distinct(), ["parent", "value"], "left_anti")
 
 
 def dq_relationships(src: Sources) -> DataFrame:
@@ -167,26 +174,26 @@ def dq_relationships(src: Sources) -> DataFrame:
 
     Missing keys are found first; only rows that hold one of them are fetched.
     """
-    rows = _foreign_keys(src).join(_missing_keys(src), ["table_name", "column_name", "value"], "left_semi")
+    rows = _foreign_keys(src).join(missing_keys(src), ["table_name", "column_name", "value"], "left_semi")
     return rows.select("table_name", "column_name", "row_key", "value")
 
 
-def dq_expression(src: Sources) -> DataFrame:
-    """Rows breaking business invariants on flights, current bookings and purchase lines."""
-    f = fct_flights(src)
-    b = current_bookings(src)
-    a = src.ancillary_purchases
+def broken_invariants(rows: DataFrame, table: str) -> DataFrame:
+    """Rows of ``table`` with the check_name of an invariant that they break; a row that breaks two is there twice."""
+    broken = F.array(*[F.when(~F.expr(holds), F.lit(name)) for name, holds in INVARIANTS[table].items()])
+    return rows.withColumn("check_name", F.explode(F.array_compact(broken)))
 
-    def failing(df: DataFrame, name: str, cond, key: str) -> DataFrame:
-        return df.filter(~cond).select(F.lit(name).alias("check_name"), F.col(key).cast("string").alias("row_key"))
 
-    lf = F.col("load_factor")
+def dq_expression(src: Sources) -> DataFrame:
+    """Rows breaking business invariants on flights, current bookings and purchase lines."""
+    checked = [
+        ("fct_flights", fct_flights(src), "flight_id"),
+        ("bookings", current_bookings(src), "booking_id"),
+        ("ancillary_purchases", src.ancillary_purchases, "ancillary_purchase_id"),
+    ]
     return _union([
-        failing(f, "pax_le_seats", F.col("pax_count") <= F.col("seat_capacity"), "flight_id"),
-        failing(f, "load_factor_0_1", (lf >= 0) & (lf <= 1), "flight_id"),
-        failing(b, "ticket_nonneg", F.col("ticket_price_usd") >= 0, "booking_id"),
-        failing(b, "ancillary_nonneg", F.col("ancillary_revenue_usd") >= 0, "booking_id"),
-        failing(a, "line_price_nonneg", F.col("unit_price_usd") >= 0, "ancillary_purchase_id"),
+        broken_invariants(rows, table).select("check_name", F.col(key).cast("string").alias("row_key"))
+        for table, rows, key in checked
     ])
 
 
@@ -209,7 +216,7 @@ def dq_reconcile_ancillary(src: Sources, tolerance_usd: float = 0.005) -> DataFr
     return out.filter(F.abs(F.col("diff_usd")) > tolerance_usd)
 
 
-def _value_check_counts(src: Sources) -> DataFrame:
+def value_check_counts(src: Sources) -> DataFrame:
     """Not-null and accepted-value failure counts: one aggregate pass per table."""
     frames = []
     tables = sorted({t for t, _ in NOT_NULL} | {t for t, _, _ in ACCEPTED_VALUES})
@@ -231,15 +238,8 @@ def _value_check_counts(src: Sources) -> DataFrame:
     return _union(frames)
 
 
-def dq_report(src: Sources) -> DataFrame:
-    """Every checked item with its failure count and pass/fail status (passing items included).
-
-    The suite runs as a handful of wide jobs: one aggregate pass per table
-    for the value checks, one group by over all stacked unique columns, one
-    anti-join over all stacked foreign keys, the invariant filters and the
-    reconciliation.
-    """
-    spark = src.spark
+def check_report(counts: DataFrame) -> DataFrame:
+    """Every checked item with its failures, added up from ``counts``, and its status; items without any pass."""
     items = (
         [("not_null", t, c) for t, c in NOT_NULL]
         + [("unique", t, c) for t, c in UNIQUE]
@@ -248,27 +248,38 @@ def dq_report(src: Sources) -> DataFrame:
         + [("expression", t, c) for t, c in EXPRESSION_CHECKS]
         + [("reconcile", "bookings", "ancillary_revenue_usd")]
     )
-    catalog = spark.createDataFrame(items, "check_type string, table_name string, column_name string")
     keys = ["check_type", "table_name", "column_name"]
+    catalog = counts.sparkSession.createDataFrame(items, "check_type string, table_name string, column_name string")
+    report = catalog.join(F.broadcast(counts.groupBy(*keys).agg(F.sum("failures").alias("failures"))), keys, "left")
+    report = report.withColumn("failures", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint"))
+    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
+def missing_key_counts(missing: DataFrame) -> DataFrame:
+    """Failures of the foreign-key checks, one row for each missing key."""
+    return missing.select(F.lit("relationships").alias("check_type"), "table_name", "column_name", "failures")
+
+
+def dq_report(src: Sources) -> DataFrame:
+    """Every checked item with its failure count and pass/fail status (passing items included).
+
+    The suite runs as a handful of wide jobs: one aggregate pass per table
+    for the value checks, one group by over all stacked unique columns, one
+    anti-join over all stacked foreign keys, the invariant filters and the
+    reconciliation.
+    """
     expr_table = F.create_map(*[x for t, c in EXPRESSION_CHECKS for x in (F.lit(c), F.lit(t))])
-    failing_rows = _union([
-        dq_unique(src).select(F.lit("unique").alias("check_type"), "table_name", "column_name"),
+    one = F.lit(1).alias("failures")
+    return check_report(_union([
+        dq_unique(src).select(F.lit("unique").alias("check_type"), "table_name", "column_name", one),
         dq_expression(src).select(
-            F.lit("expression").alias("check_type"),
-            expr_table[F.col("check_name")].alias("table_name"),
-            F.col("check_name").alias("column_name"),
+            F.lit("expression").alias("check_type"), expr_table[F.col("check_name")].alias("table_name"),
+            F.col("check_name").alias("column_name"), one,
         ),
         dq_reconcile_ancillary(src).select(
             F.lit("reconcile").alias("check_type"), F.lit("bookings").alias("table_name"),
-            F.lit("ancillary_revenue_usd").alias("column_name"),
+            F.lit("ancillary_revenue_usd").alias("column_name"), one,
         ),
-    ])
-    counts = failing_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("failures")).unionByName(
-        _value_check_counts(src)
-    ).unionByName(
-        _missing_keys(src).groupBy(F.lit("relationships").alias("check_type"), "table_name", "column_name")
-        .agg(F.sum("failures").alias("failures"))
-    )
-    report = catalog.join(F.broadcast(counts), keys, "left")
-    report = report.withColumn("failures", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint"))
-    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+        value_check_counts(src),
+        missing_key_counts(missing_keys(src)),
+    ]))

@@ -4,8 +4,9 @@ A refresh starts from the newest build over earlier files of the same folder.
 New files tell which flight months, customers and bookings are affected; only
 their parts of the large tables are computed again, and the new commit takes
 over all others.  A part that lost its last row is left out.  Calendar, rules
-and quality report are made anew, since they rest on whole-cohort statistics
-and whole-table checks.
+and quality report are made anew from stored tables: thresholds and failures
+follow from counts that are kept by part, of which only the affected ones are
+counted again.
 
 A build lists the files it reflects, which records what was applied.  Nothing
 is committed before a refresh is complete: one that stops midway leaves the
@@ -18,18 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.latest import latest_per_key
-from skyledger.plans import dims, facts, pnl
-from skyledger.plans.build import (
-    PARTS,
-    WAREHOUSE_TABLES,
-    bucket_part,
-    build_tables,
-    commit_tables,
-    month_part,
-    part_label,
-    table_counts,
-)
+from skyledger.plans import dims, facts, kept_checks, pnl, rules
+from skyledger.plans.build import KEPT_COUNTS, PARTS, WAREHOUSE_TABLES, build_tables, commit_tables, part_label, table_counts
 from skyledger.plans.core import loyalty_rows, purchase_lines
+from skyledger.plans.parts import bucket_part, month_part
 from skyledger.sources.catalog import SourceFile, Sources, source_files
 from skyledger.sources.schemas import SOURCE_SCHEMAS
 from skyledger.warehouse import Part, build_parts, latest_build, new_build_id, read_parts, warehouse_root, write_parts
@@ -52,12 +45,15 @@ def warehouse_incremental_refresh(spark: SparkSession, source_dir: str, root: st
     """Apply new source files to the warehouse; returns (table_name, row_count).
 
     Every table then equals that of a full build over all rows.  Without an
-    earlier build, or when earlier files changed or went, a full build is made.
+    earlier build that keeps its counts, or when earlier files changed or went, a
+    full build is made.
     """
     root, folder = warehouse_root(spark, root), source_dir.rstrip("/")
     files = source_files(spark, source_dir)
     last = latest_build(spark, root, folder=folder)
     tables = build_parts(spark, root, last) if last else {}
+    if not {name for name, _ in KEPT_COUNTS} <= tables.keys():
+        last, tables = None, {}
     applied = {SourceFile(*r) for r in read_parts(spark, root, tables["source_files"]).collect()} if last else set()
     new = [f for f in files if f not in applied]
     if last and not new and len(files) == len(applied):
@@ -83,13 +79,18 @@ def _refreshed(src: Sources, new: Sources, tables: dict[str, list[Part]], root:
     def keep(name: str, without: set[str]) -> list[Part]:
         return [p for p in tables[name] if p.part not in without and p.row_count]
 
-    def replace(name: str, rows: DataFrame, labels: set[str]) -> DataFrame:
-        """Write the affected parts anew, and return the whole table."""
-        kept, written = keep(name, labels), write_parts(rows, root, build_id, name, part_label(name))
+    def replace(name: str, rows: DataFrame, labels: set[str] | None = None) -> DataFrame:
+        """Write the affected parts anew (by default all), and return the whole table."""
+        kept = [] if labels is None else keep(name, labels)
+        written = write_parts(rows, root, build_id, name, part_label(name))
         whole = written + kept
         parts.extend(whole)
         return read_parts(spark, root, whole)
 
+    def rewritten(name: str) -> DataFrame:
+        """The parts of a table that this refresh wrote."""
+        return read_parts(spark, root, [p for p in parts if p.table_name == name and p.build == build_id])
+
     # Bookings: new versions and what they supersede.
     before = read_parts(spark, root, tables["current_bookings"])
     keys = ["booking_id", "customer_id", "flight_id"]
@@ -118,7 +119,23 @@ def _refreshed(src: Sources, new: Sources, tables: dict[str, list[Part]], root:
     part_src.memo["purchase_lines"] = purchase_lines(src).join(part_src.memo["current_bookings"], "booking_id", "left_semi")
     for name, model in BY_FLIGHT_MONTH:
         src.memo[name] = replace(name, model(part_src), months)
-        part_src.memo[name] = read_parts(spark, root, [p for p in parts if p.table_name == name and p.build == build_id])
+        part_src.memo[name] = rewritten(name)
+
+    # Failures: those of affected months and of bookings that changed or bought something, and what the new rows add.
+    checked = touched | _labels(new.ancillary_purchases.select(bucket_part("booking_id")))
+    in_checked = bucket_part("booking_id").isin(sorted(checked))
+    booked = _part_of(src)
+    booked.memo["current_bookings"] = current.where(in_checked)
+    booked.memo["purchase_lines"] = purchase_lines(src).where(in_checked)
+    before = [p for p in tables["check_failures"] if p.part == kept_checks.RAW_ROWS]
+    failures = kept_checks.flight_failures(part_src).union(kept_checks.booking_failures(booked)).union(kept_checks.row_failures(src, new))
+    if before:
+        failures = failures.union(read_parts(spark, root, before).select(F.lit(kept_checks.RAW_ROWS), *kept_checks.ITEM, "failures"))
+    failures = failures.groupBy("scope", *kept_checks.ITEM).agg(F.sum("failures").alias("failures"))
+    src.memo["check_failures"] = replace("check_failures", failures, months | checked | {kept_checks.RAW_ROWS})
+    src.memo["missing_keys"] = replace(
+        "missing_keys", kept_checks.still_missing(src, new, read_parts(spark, root, tables["missing_keys"]))
+    )
 
     # Customers.
     customers = moved.select("customer_id")
@@ -131,6 +148,10 @@ def _refreshed(src: Sources, new: Sources, tables: dict[str, list[Part]], root:
     part_src.memo["loyalty_rows"] = loyalty_rows(src).where(in_buckets)
     src.memo["dim_customer"] = replace("dim_customer", dims.dim_customer(part_src), buckets)
     moved.unpersist()
+    part_src.memo["dim_customer"] = rewritten("dim_customer")
+    for name, model in [("cohort_values", rules.cohort_values), ("cohort_bands", rules.cohort_bands)]:
+        src.memo[name] = replace(name, model(part_src), buckets)
+        part_src.memo[name] = rewritten(name)
 
     # Small tables and whole-cohort rules.
     src.memo["current_bookings"] = current
@@ -138,7 +159,7 @@ def _refreshed(src: Sources, new: Sources, tables: dict[str, list[Part]], root:
         if name in FIXED_TABLES:
             parts.extend(tables[name])
         elif name not in PARTS:
-            src.memo[name] = replace(name, model(src), {p.part for p in tables[name]})
+            src.memo[name] = replace(name, model(src))
     return parts
 
 

@@ -68,7 +68,7 @@ def built_tables(spark: SparkSession, root: str, build_id: str) -> Sources:
     """The tables of a build in the form that reports take; it holds no raw sources, so none can be read."""
     parts = build_parts(spark, root, build_id)
     stored = Sources.from_frames(spark, {})
-    stored.memo.update({name: read_parts(spark, root, parts[name]) for name, _ in WAREHOUSE_TABLES})
+    stored.memo.update({name: read_parts(spark, root, parts[name]) for name in [*dict(WAREHOUSE_TABLES), "cohort_values", "cohort_bands"]})
     return stored
 
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numeric import ratio, ratio_or_zero
-from skyledger.operators.quantiles import attach, thresholds
+from skyledger.operators.quantiles import attach, kept_quantiles, thresholds, value_counts
 from skyledger.operators.rules import apply_rule
 from skyledger.plans.dims import dim_customer, dim_route
+from skyledger.plans.parts import bucket_part
 from skyledger.plans.pnl import route_totals
 from skyledger.sources.catalog import Sources
 
@@ -74,19 +75,46 @@ def rule_underperforming_route(src: Sources) -> DataFrame:
     return src.model("rule_underperforming_route", build)
 
 
+def cohort_measures() -> dict[str, Column]:
+    """What customers are compared by: a value for each member of the cohort, NULL for all others."""
+    revenue = F.col("lifetime_revenue_usd")
+    engagement, attach_rate = F.col("earn_events_per_booking"), F.col("personal_ancillary_attach_rate")
+    valued = F.col("is_high_value_segment") & F.col("is_premium_loyalty")
+    economy = F.col("bookings_economy") > F.col("bookings_business") + F.col("bookings_premium_eco")
+    return {
+        "revenue": revenue,
+        "valued_engagement": F.when(valued, engagement),
+        "valued_revenue": F.when(valued & engagement.isNotNull(), revenue),
+        "economy_attach_rate": F.when(economy, attach_rate),
+        "economy_revenue": F.when(economy & attach_rate.isNotNull(), revenue),
+    }
+
+
+def cohort_values(src: Sources) -> DataFrame:
+    """Counted values of all cohort measures, for each bucket of customers."""
+    return src.model("cohort_values", lambda s: value_counts(dim_customer(s), cohort_measures(), bucket_part("customer_id").alias("bucket")))
+
+
+def cohort_bands(src: Sources) -> DataFrame:
+    """``cohort_values`` summed over bands of similar values."""
+    return src.model("cohort_bands", lambda s: cohort_values(s).groupBy("bucket", "measure", "band").agg(F.sum("n").alias("n")))
+
+
+def cohort_thresholds(src: Sources, specs: dict[str, tuple[str, float]], exact: bool = True) -> DataFrame:
+    """One row with the quantile ``name -> (measure, p)``, from stored counts where the warehouse keeps them."""
+    if exact and {"cohort_values", "cohort_bands"} <= src.memo.keys():
+        return kept_quantiles(cohort_values(src), cohort_bands(src), specs)
+    measures = cohort_measures()
+    return thresholds(dim_customer(src), {name: (measures[m], p) for name, (m, p) in specs.items()}, exact)
+
+
 def _atrisk(src: Sources, exact: bool) -> DataFrame:
     d = dim_customer(src)
     high_value = F.col("is_high_value_segment")
     premium = F.col("is_premium_loyalty")
     epb = F.col("earn_events_per_booking")
-    cohort = d.filter(high_value & premium & epb.isNotNull())
-    th = thresholds(
-        cohort,
-        {
-            "cohort_median_engagement": (epb, 0.5),
-            "cohort_p60_revenue": (F.col("lifetime_revenue_usd"), 0.6),
-        },
-        exact=exact,
+    th = cohort_thresholds(
+        src, {"cohort_median_engagement": ("valued_engagement", 0.5), "cohort_p60_revenue": ("valued_revenue", 0.6)}, exact
     )
     candidates = attach(d.filter(high_value & premium), th)
     return apply_rule(
@@ -133,14 +161,7 @@ def rule_upsell_ready(src: Sources) -> DataFrame:
         )
         economy_dominant = F.col("bookings_economy") > F.col("bookings_above_economy")
         attach_rate = F.col("personal_ancillary_attach_rate")
-        cohort = d.filter(economy_dominant & attach_rate.isNotNull())
-        th = thresholds(
-            cohort,
-            {
-                "p60_revenue_all": (F.col("lifetime_revenue_usd"), 0.6),
-                "p25_attach_economy": (attach_rate, 0.25),
-            },
-        )
+        th = cohort_thresholds(s, {"p60_revenue_all": ("economy_revenue", 0.6), "p25_attach_economy": ("economy_attach_rate", 0.25)})
         out = apply_rule(
             attach(d.filter(economy_dominant), th),
             {
@@ -176,7 +197,7 @@ def customer_recency(src: Sources, as_of: dt.date | None = None) -> DataFrame:
 
 
 def _p_over_all(src: Sources, p: float, name: str) -> DataFrame:
-    return thresholds(dim_customer(src), {name: (F.col("lifetime_revenue_usd"), p)})
+    return cohort_thresholds(src, {name: ("revenue", p)})
 
 
 def rule_atrisk_v1(src: Sources, as_of: dt.date | None = None) -> DataFrame:

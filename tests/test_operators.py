@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.latest import latest_per_key
 from skyledger.operators.merge import upsert_latest
-from skyledger.operators.quantiles import exact_quantile
+from skyledger.operators.quantiles import exact_quantile, kept_quantiles, value_counts
 from skyledger.operators.ranking import top_k_per_group
 
 
@@ -114,3 +114,18 @@ def test_exact_quantile_without_shuffle_reuse(spark):
             assert exact_quantile(df, F.col("x"), 0.25, "q", ranges=16).first()["q"] == want
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_quantiles_of_kept_counts_equal_those_of_all_values(spark):
+    rng = random.Random(4)
+    first = [42.5] * 200 + [round(rng.lognormvariate(3, 2), 2) for _ in range(400)] + [None] * 9
+    second = [-0.01, 0.0, -0.0, 1e12, -1e12] + [round(rng.uniform(-50, 50), 2) for _ in range(300)]
+    frames = [spark.createDataFrame([(v,) for v in values], "x double") for values in (first, second)]
+    measures = {"all": F.col("x"), "negative": F.when(F.col("x") < 0, F.col("x")), "none": F.lit(None)}
+    values = value_counts(frames[0], measures).union(value_counts(frames[1], measures))
+    everything = [v for v in first + second if v is not None]
+    for p in [0.0, 0.25, 0.5, 0.77, 1.0]:
+        got = kept_quantiles(values, values, {"a": ("all", p), "b": ("negative", p), "m": ("all", 0.5), "c": ("none", p)}).first()
+        want = [numpy_quantile(everything, p), numpy_quantile([v for v in everything if v < 0], p), numpy_quantile(everything, 0.5)]
+        assert list(got)[:3] == pytest.approx(want, rel=1e-12, abs=1e-12)
+        assert got["c"] is None

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans import build, refresh
+from skyledger.plans import build, quality, refresh, rules
+from skyledger.sources.catalog import Sources, source_files
 from skyledger.sources.schemas import SOURCE_SCHEMAS
 from skyledger.warehouse import build_parts, latest_build, read_built
 
@@ -24,6 +25,16 @@ def same_tables(spark, root, full_root):
         assert rows(read_built(spark, root, name).select(*want.columns)) == rows(want), name
 
 
+def same_as_without_counts(spark, root, folder):
+    """Quality report and rules with thresholds, against those computed from the raw rows alone."""
+    src = Sources.from_files(spark, source_files(spark, folder))
+    for name, model in [
+        ("dq_report", quality.dq_report), ("rule_atrisk_customer", rules.rule_atrisk_customer), ("rule_upsell_ready", rules.rule_upsell_ready),
+    ]:
+        want = model(src)
+        assert rows(read_built(spark, root, name).select(*want.columns)) == rows(want), name
+
+
 @pytest.fixture(scope="module")
 def feed(spark, data_root, tmp_path_factory):
     """A folder with two thirds of all growing sources, the rest, and the warehouse over the first part."""
@@ -46,6 +57,7 @@ def test_refresh_equals_full_build_and_repeats_nothing(spark, feed, scratch):
     refreshed = counts(refresh.warehouse_incremental_refresh(spark, folder, root))
     assert refreshed == counts(build.warehouse_build(spark, folder, scratch))
     same_tables(spark, root, scratch)
+    same_as_without_counts(spark, root, folder)
     last = latest_build(spark, root)
     assert counts(refresh.warehouse_incremental_refresh(spark, folder, root)) == refreshed
     assert latest_build(spark, root) == last
@@ -75,5 +87,6 @@ def test_month_that_loses_its_last_booking(spark, scratch):
     refresh.warehouse_incremental_refresh(spark, folder, root)
     build.warehouse_build(spark, folder, f"{scratch}/full")
     same_tables(spark, root, f"{scratch}/full")
+    same_as_without_counts(spark, root, folder)
     parts = set(build_parts(spark, root, latest_build(spark, root))["fct_bookings"])
     assert untouched and untouched <= parts and {p.part for p in parts} == {"m2024-02", "m2024-03"}
