@@ -12,6 +12,10 @@ explosion, per-document counts and per-document norms then run without
 another shuffle.  Only partial-aggregated per-term statistics cross the
 network, the vocabulary is a bounded top-k, and the broadcast sides (the
 vocabulary and the query vector) hold at most 3000 rows.
+
+A stored index keeps the term counts of its texts in segments.  When reviews
+arrive or change, only their texts are split, into a segment of their own; the
+weights, which depend on the whole corpus, follow from all segments.
 """
 
 from __future__ import annotations
@@ -21,11 +25,13 @@ from pyspark.sql import functions as F
 
 from skyledger.plans.tools import reviews_for_index
 from skyledger.session import checkpoint_dir
-from skyledger.sources.catalog import Sources, source_version
-from skyledger.warehouse import commit_build, latest_build, new_build_id, read_built, write_parts
+from skyledger.sources.catalog import Sources, source_files, source_version, version_of
+from skyledger.warehouse import Part, build_parts, commit_build, latest_build, new_build_id, read_built, read_parts, write_parts
 
 VOCABULARY_SIZE = 3000
 SCORE_DECIMALS = 12
+#: With more segments than this, their live rows are merged into one.
+MAX_SEGMENTS = 8
 GRAM_SIZES = (2, 3)
 # White-space characters (Unicode-aware, as str.isspace) whose runs of two or more collapse to one space.
 WHITESPACE_RUN = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]{2,}"
@@ -57,10 +63,10 @@ def char_grams(text_col: str) -> Column:
     return F.when(F.col(text_col).rlike(r"[\x{10000}-\x{10FFFF}]"), by_position).otherwise(regex)
 
 
-def _term_counts(docs: DataFrame, key: str) -> DataFrame:
+def _term_counts(docs: DataFrame, *key: str) -> DataFrame:
     """(key, gram, tf) for documents already partitioned by ``key``."""
-    grams = docs.select(key, F.explode(char_grams("norm_text")).alias("gram"))
-    return grams.groupBy(key, "gram").agg(F.count(F.lit(1)).alias("tf"))
+    grams = docs.select(*key, F.explode(char_grams("norm_text")).alias("gram"))
+    return grams.groupBy(*key, "gram").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def _documents(src: Sources) -> DataFrame:
@@ -98,47 +104,80 @@ def build_index(src: Sources, vocabulary_size: int = VOCABULARY_SIZE) -> ReviewI
         # The per-document term counts feed both the corpus statistics and the
         # vectors: a checkpoint keeps them, so the texts are read and split once.
         tf = counts.join(docs.select("review_id", "copies"), "review_id").checkpoint()
-        stats = tf.groupBy("gram").agg(
-            F.sum(F.col("tf") * F.col("copies")).alias("total"),
-            F.sum("copies").alias("df"),
-        )
-        n_docs = docs.agg(F.sum("copies").alias("n_docs"))
-        vocab = (
-            stats.orderBy(F.col("total").desc(), F.col("gram").asc()).limit(vocabulary_size)
-            .crossJoin(F.broadcast(n_docs))
-            .withColumn("idf", F.log((1 + F.col("n_docs")) / (1 + F.col("df"))) + 1)
-            .select("gram", "df", "total", "idf")
-        )
-        w = tf.join(F.broadcast(vocab.select("gram", "idf")), "gram").withColumn(
-            "w", F.col("tf") * F.col("idf")
-        )
-        norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("review_id")))
-        vectors = w.select("review_id", "gram", (F.col("w") / norm).alias("weight"))
-        return ReviewIndex(docs, vocab, vectors)
+        vocab = _vocabulary(docs, tf, vocabulary_size)
+        return ReviewIndex(docs, vocab, _vectors(tf, vocab))
 
     return src.model("review_index", build)
 
 
+def _vocabulary(docs: DataFrame, tf: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The most frequent terms with their idf, from the documents' term counts (review_id, gram, tf, copies)."""
+    stats = tf.groupBy("gram").agg(
+        F.sum(F.col("tf") * F.col("copies")).alias("total"),
+        F.sum("copies").alias("df"),
+    )
+    n_docs = docs.agg(F.sum("copies").alias("n_docs"))
+    return (
+        stats.orderBy(F.col("total").desc(), F.col("gram").asc()).limit(size)
+        .crossJoin(F.broadcast(n_docs))
+        .withColumn("idf", F.log((1 + F.col("n_docs")) / (1 + F.col("df"))) + 1)
+        .select("gram", "df", "total", "idf")
+    )
+
+
+def _vectors(tf: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Unit vectors of the documents (review_id, gram, weight)."""
+    w = tf.join(F.broadcast(vocabulary.select("gram", "idf")), "gram").withColumn(
+        "w", F.col("tf") * F.col("idf")
+    )
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("review_id")))
+    return w.select("review_id", "gram", (F.col("w") / norm).alias("weight"))
+
+
 def review_search_index(src: Sources) -> DataFrame:
     """One row per (review, vocabulary gram) with a non-zero unit-vector weight."""
     return build_index(src).vectors
 
 
+def _segments(spark: SparkSession, docs: DataFrame, folder: str, root: str, build_id: str) -> list[Part]:
+    """Segments that together hold the term counts of all ``docs``: those stored before, and one of the texts they lack.
+
+    A segment has one row for each text (review_id, text_key, terms).  Rows of
+    texts that changed or went stay until segments are merged.
+    """
+    last = latest_build(spark, root, folder=folder, name="segments")
+    kept = build_parts(spark, root, last)["segments"] if last else []
+    if kept:
+        docs = docs.join(read_parts(spark, root, kept), ["review_id", "text_key"], "left_anti")
+    terms = _term_counts(docs.select("review_id", "text_key", "norm_text"), "review_id", "text_key")
+    rows = terms.groupBy("review_id", "text_key").agg(F.collect_list(F.struct("gram", "tf")).alias("terms"))
+    return kept + [part for part in write_parts(rows, root, build_id, "segments") if part.row_count or not kept]
+
+
 def store_index(spark: SparkSession, source_dir: str, root: str) -> ReviewIndex:
-    """Build the index over the present reviews and store it for later searches.
+    """Bring the stored index up to date with the present reviews, for later searches.
 
     Vectors are stored in the order of their grams, so a search can skip the
     parts of the table outside its own grams.
     """
-    version, build_id = source_version(spark, source_dir), new_build_id()
-    index = build_index(Sources(spark, source_dir))
-    tables = {
-        "vocabulary": index.vocabulary,
-        "vectors": index.vectors.repartitionByRange("gram").sortWithinPartitions("gram"),
-        "documents": index.documents.select("review_id", "route_id", "sentiment_bucket", "copies"),
-    }
-    parts = [part for name, table in tables.items() for part in write_parts(table, root, build_id, name)]
-    commit_build(spark, root, build_id, parts, version)
+    files, folder, build_id = source_files(spark, source_dir), source_dir.rstrip("/"), new_build_id()
+    parts: list[Part] = []
+
+    def store(name: str, table: DataFrame) -> DataFrame:
+        written = write_parts(table, root, build_id, name)
+        parts.extend(written)
+        return read_parts(spark, root, written)
+
+    texts = _documents(Sources.from_files(spark, files)).withColumn("text_key", F.xxhash64("norm_text"))
+    docs = store("documents", texts.select("review_id", "route_id", "sentiment_bucket", "copies", "text_key"))
+    segments = _segments(spark, texts, folder, root, build_id)
+    live = read_parts(spark, root, segments).join(docs.select("review_id", "text_key", "copies"), ["review_id", "text_key"])
+    if len(segments) > MAX_SEGMENTS:
+        segments = write_parts(live.drop("copies"), root, new_build_id(), "segments")
+    tf = live.select("review_id", "copies", F.inline("terms"))
+    vocabulary = store("vocabulary", _vocabulary(docs, tf))
+    store("vectors", _vectors(tf, vocabulary).repartitionByRange("gram").sortWithinPartitions("gram"))
+    commit_build(spark, root, build_id, parts + segments, version_of(files), folder)
     return _read_index(spark, root, build_id)
 
 

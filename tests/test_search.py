@@ -9,7 +9,9 @@ import pytest
 
 from skyledger.plans import search
 from skyledger.plans.tools import reviews_for_index
-from skyledger.sources.catalog import Sources
+from skyledger.sources.catalog import Sources, source_files
+from skyledger.sources.schemas import SOURCE_SCHEMAS
+from skyledger.warehouse import build_parts, latest_build, read_parts
 
 WS = re.compile(r"\s\s+")
 
@@ -92,3 +94,29 @@ def test_second_search_reads_the_stored_index_and_writes_nothing(spark, data_roo
     first, stored = search_it(), files()
     assert search_it() == first and files() == stored
     assert first == search.review_search(Sources(spark, folder), "lost suitcase").collect()
+
+
+def test_new_reviews_add_a_segment_and_search_equals_a_new_index(spark, data_root, scratch, monkeypatch):
+    """Reviews arrive twice, the second time past the number of segments that are kept apart."""
+    folder, root = f"{scratch}/feed", f"{scratch}/index"
+    monkeypatch.setattr(search, "MAX_SEGMENTS", 2)
+    for name in SOURCE_SCHEMAS:
+        table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        if name == "customer_reviews":
+            batches = [table.where(f"pmod(xxhash64(review_id), 3) = {n}") for n in range(3)]
+            table = batches[0]
+        table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+
+    def segments():
+        return build_parts(spark, root, latest_build(spark, root))["segments"]
+
+    search.store_index(spark, folder, root)
+    first, held = segments(), []
+    for n in (1, 2):
+        batches[n].coalesce(1).write.parquet(f"{folder}/customer_reviews-{n}.parquet")
+        src = Sources.from_files(spark, source_files(spark, folder))
+        found = search.review_search(src, "lost suitcase", top_k=50, index=search.stored_index(spark, folder, root))
+        assert found.collect() == search.review_search(src, "lost suitcase", top_k=50).collect()
+        held.append(segments())
+    assert set(first) < set(held[0]) and len(held[0]) == 2 and len(held[1]) == 1
+    assert read_parts(spark, root, held[1]).count() == held[1][0].row_count == reviews_for_index(src).select("review_id").distinct().count()
