@@ -28,7 +28,6 @@ from skyledger.session import checkpoint_dir
 from skyledger.sources.catalog import SourceFile, Sources, source_files, version_of
 from skyledger.warehouse import Part, commit_build, new_build_id, read_parts, warehouse_root, write_parts
 
-# Dimensions and facts need none of each other's stored tables.
 CORE_TABLES = [
     ("dim_route", dims.dim_route),
     ("dim_aircraft", dims.dim_aircraft),
@@ -38,21 +37,27 @@ CORE_TABLES = [
     ("fct_bookings", facts.fct_bookings),
     ("fct_reviews_sentiment", facts.fct_reviews_sentiment),
 ]
-# Counts from which thresholds and the quality report follow, and which a refresh corrects for changed parts.
-KEPT_COUNTS = [
-    ("cohort_values", rules.cohort_values),
-    ("check_failures", kept_checks.check_failures),
-    ("missing_keys", quality.missing_keys),
-]
-# These start from stored dimensions, facts and counts.
-DERIVED_TABLES = [
+# These start from stored facts.
+ROUTE_TABLES = [
     ("route_pnl_monthly", pnl.route_pnl_monthly),
     ("rule_underperforming_route", rules.rule_underperforming_route),
+]
+# These start from the counts below.
+COUNTED_TABLES = [
     ("rule_atrisk_customer", rules.rule_atrisk_customer),
     ("rule_upsell_ready", rules.rule_upsell_ready),
     ("dq_report", kept_checks.kept_report),
 ]
-WAREHOUSE_TABLES = CORE_TABLES + DERIVED_TABLES
+WAREHOUSE_TABLES = CORE_TABLES + ROUTE_TABLES + COUNTED_TABLES
+# Counts from which thresholds and the quality report follow, and which a refresh corrects for changed parts.
+RAW_COUNTS = [("missing_keys", quality.missing_keys)]
+STORED_COUNTS = [
+    ("check_failures", kept_checks.check_failures),
+    ("cohort_values", rules.cohort_values),
+    ("cohort_bands", rules.cohort_bands),
+]
+# Tables of one step need none of each other.
+STEPS = [RAW_COUNTS + CORE_TABLES, STORED_COUNTS + ROUTE_TABLES, COUNTED_TABLES]
 Model = Callable[[Sources], DataFrame]
 
 PARTS = {
@@ -91,11 +96,11 @@ def build_tables(src: Sources, root: str, build_id: str, files: list[SourceFile]
         return written
 
     # Single tables leave much of a cluster idle, so those that can are written side by side.
-    with ThreadPool(len(CORE_TABLES)) as pool:
+    with ThreadPool(max(map(len, STEPS))) as pool:
         staging = pool.map_async(stage, [("purchase_lines", purchase_lines), ("loyalty_rows", loyalty_rows)], chunksize=1)
         parts = store(("current_bookings", current_bookings))
         staging.get()
-        for tables in [CORE_TABLES, KEPT_COUNTS, [("cohort_bands", rules.cohort_bands)], DERIVED_TABLES]:
+        for tables in STEPS:
             parts += [part for written in pool.map(store, tables, chunksize=1) for part in written]
     commit_tables(spark, root, build_id, parts, files, folder)
     return table_counts(spark, parts)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.latest import latest_per_key
 from skyledger.plans import dims, facts, kept_checks, pnl, rules
-from skyledger.plans.build import KEPT_COUNTS, PARTS, WAREHOUSE_TABLES, build_tables, commit_tables, part_label, table_counts
+from skyledger.plans.build import PARTS, STEPS, WAREHOUSE_TABLES, build_tables, commit_tables, part_label, table_counts
 from skyledger.plans.core import loyalty_rows, purchase_lines
 from skyledger.plans.parts import bucket_part, month_part
 from skyledger.sources.catalog import SourceFile, Sources, source_files
@@ -52,7 +52,7 @@ def warehouse_incremental_refresh(spark: SparkSession, source_dir: str, root: st
     files = source_files(spark, source_dir)
     last = latest_build(spark, root, folder=folder)
     tables = build_parts(spark, root, last) if last else {}
-    if not {name for name, _ in KEPT_COUNTS} <= tables.keys():
+    if not {name for step in STEPS for name, _ in step} <= tables.keys():
         last, tables = None, {}
     applied = {SourceFile(*r) for r in read_parts(spark, root, tables["source_files"]).collect()} if last else set()
     new = [f for f in files if f not in applied]
