@@ -84,14 +84,16 @@ def _nearest(width: int, k: int):
                 q, v = _matrix(queries.values.field("vector"), width), _matrix(vectors.values.field("vector"), width)
                 q_ids, v_ids = (x.values.field("vec_id").to_numpy() for x in (queries, vectors))
                 step = max(1, BLOCK_VALUES // v.size)
+                slack = 1e-15 * (width + 8) * 8 * max((q * q).sum(1).max(), (v * v).sum(1).max())
                 for at in range(0, len(q), step):
                     part, own = q[at : at + step], q_ids[at : at + step]
-                    away = np.sqrt(((v - part[:, None]) ** 2).sum(2))
-                    away[own[:, None] == v_ids] = np.inf
-                    # Ties with the last that counts stay in, for ids decide among them later.
-                    last = np.partition(away, k - 1, axis=1)[:, k - 1 : k] if len(v) > k else np.inf
-                    row, col = np.nonzero((away <= last) & np.isfinite(away))
-                    found.append((own[row], v_ids[col], away[row, col]))
+                    rough = distances(part, v)
+                    rough[own[:, None] == v_ids] = np.inf
+                    # Ties with the last that counts stay in, for ids decide among them later; so does what rounding may hide.
+                    last = np.partition(rough, k - 1, axis=1)[:, k - 1 : k] + slack if len(v) > k else np.inf
+                    row, col = np.nonzero((rough <= last) & np.isfinite(rough))
+                    away = np.sqrt(((v[col] - part[row]) ** 2).sum(1))
+                    found.append((own[row], v_ids[col], away))
             if found:
                 own, ids, away = map(np.concatenate, zip(*found, strict=True))
                 order = np.lexsort((ids, away, own))
@@ -167,7 +169,9 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, share: f
             found = batch.take(pa.array(rows))
             yield found.append_column("cell", pa.array(np.concatenate([*met, []]).astype(np.int32)))
 
-    asked = usable(queries).where(F.size("vector") == width).dropDuplicates(["vec_id"])
+    # Few queries become many rows, so they are spread over a fixed number of tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    asked = usable(queries).where(F.size("vector") == width).repartition(tasks, "vec_id").dropDuplicates(["vec_id"])
     pair = F.struct("vec_id", "vector")
     volumes = spark.createDataFrame([(i, int(n)) for i, n in enumerate(counts) if n], "cell int, n long")
     blocks = (
@@ -178,13 +182,14 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, share: f
     probes = asked.mapInArrow(probe, "vec_id long, vector array<float>, cell int")
     many = probes.groupBy("cell").agg(F.count("*").alias("n"))
     probing = (
-        probes.join(many, "cell")
+        probes.join(F.broadcast(many), "cell")
         .groupBy("cell", F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("n") / BLOCK_QUERIES)).alias("part"))
         .agg(F.collect_list(pair).alias("queries"))
     )
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    # Each query is in hundreds of cells, which no estimate of sizes knows: a broadcast would bring them all to the driver.
     return (
-        blocks.join(probing, "cell")
+        blocks.join(probing.hint("merge"), "cell")
         .select("queries", "vectors")
         .mapInArrow(_nearest(width, k), "query_id long, vec_id long, score double")
         .withColumn("rank", F.row_number().over(best))

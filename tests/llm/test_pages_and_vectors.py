@@ -85,3 +85,13 @@ def test_nearest_vectors(spark, share):
     assert set(found) == set(range(0, 3000, 100)) and hits >= (300 if share == 1 else 270)
     assert search_vectors(vectors.where("false"), queries).count() == 0
     assert search_vectors(vectors.where("vec_id in (0, 1, 2)"), queries).count() == 2 + 3 * (len(found) - 1)
+
+
+def test_probed_cells_are_never_broadcast(spark):
+    rows = [(i, [float(i % 7), float(i % 11 + 1)]) for i in range(400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = search_vectors(vectors, vectors.where("vec_id % 20 = 0"), 3)
+    assert found.count() == 60
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    blocks = [line for line in plan.splitlines() if "Join Inner" in line and "rightHint=(strategy=merge)" in line]
+    assert len(blocks) == 1
