@@ -71,6 +71,8 @@ PARTS = {
     "fct_reviews_sentiment": (month_part, "flight_date"),
     "route_pnl_monthly": (month_part, "month_start"),
 }
+#: The tables with a row for each booking are by far the largest; another shuffle would cost more than the files it saves.
+UNGATHERED = {"current_bookings", "fct_bookings"}
 
 
 def part_label(name: str) -> Column | None:
@@ -91,7 +93,7 @@ def build_tables(src: Sources, root: str, build_id: str, files: list[SourceFile]
 
     def store(table: tuple[str, Model]) -> list[Part]:
         name, model = table
-        written = write_parts(model(src), root, build_id, name, part_label(name))
+        written = write_parts(model(src), root, build_id, name, part_label(name), name not in UNGATHERED)
         src.memo[name] = read_parts(spark, root, written)
         return written
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.latest import latest_per_key
 from skyledger.plans import dims, facts, kept_checks, pnl, rules
-from skyledger.plans.build import PARTS, STEPS, WAREHOUSE_TABLES, build_tables, commit_tables, part_label, table_counts
+from skyledger.plans.build import PARTS, STEPS, UNGATHERED, WAREHOUSE_TABLES, build_tables, commit_tables, part_label, table_counts
 from skyledger.plans.core import loyalty_rows, purchase_lines
 from skyledger.plans.parts import bucket_part, month_part
 from skyledger.sources.catalog import SourceFile, Sources, source_files
@@ -82,7 +82,7 @@ def _refreshed(src: Sources, new: Sources, tables: dict[str, list[Part]], root:
     def replace(name: str, rows: DataFrame, labels: set[str] | None = None) -> DataFrame:
         """Write the affected parts anew (by default all), and return the whole table."""
         kept = [] if labels is None else keep(name, labels)
-        written = write_parts(rows, root, build_id, name, part_label(name))
+        written = write_parts(rows, root, build_id, name, part_label(name), name not in UNGATHERED)
         whole = written + kept
         parts.extend(whole)
         return read_parts(spark, root, whole)

@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from skyledger.operators.merge import table_exists
 
 WHOLE = "all"
+#: Counts that builds keep for their own use; readers are not shown them.
+KEPT_COUNTS = {"missing_keys", "check_failures", "cohort_values", "cohort_bands"}
 COMMIT_COLUMNS = (
     "table_name string, build string, part string, row_count bigint, commit_id string, sources string, folder string"
 )
@@ -59,14 +61,19 @@ def new_build_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_parts(df: DataFrame, root: str, build_id: str, name: str, part: Column | None = None) -> list[Part]:
+def write_parts(
+    df: DataFrame, root: str, build_id: str, name: str, part: Column | None = None, gather: bool = True
+) -> list[Part]:
     """Store ``df`` as parts of table ``name``: one, or one for each label that ``part`` gives its rows.
 
     Labels spread over as many files as their rows need; a table without rows is one empty part.
+    Without ``gather`` each task writes the rows that it has, which saves a shuffle of the whole
+    table and leaves a file for each task and label.
     """
     spark, folder = df.sparkSession, f"{root}/tables/{name}/build={build_id}"
     if part is not None:
-        df.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        rows = df.withColumn("part", part)
+        (rows.hint("rebalance", "part") if gather else rows).write.partitionBy("part").parquet(folder)
         if table_exists(spark, f"{folder}/part=*"):
             stored = spark.read.parquet(folder).groupBy("part").count().collect()
             return [Part(name, build_id, r["part"], r["count"]) for r in sorted(stored)]
@@ -123,11 +130,11 @@ def read_built(spark: SparkSession, root: str, name: str, build_id: str | None =
 
 
 def list_tables(spark: SparkSession, root: str, build_id: str | None = None) -> DataFrame:
-    """Tables of a commit (default: the newest) with their columns and types, in table and column order."""
+    """Tables of a commit (default: the newest) with their columns and types, in table and column order; no kept counts."""
     tables = build_parts(spark, root, build_id or latest_build(spark, root))
     rows = [
         (name, i + 1, f.name, f.dataType.simpleString())
-        for name, parts in tables.items()
+        for name, parts in tables.items() if name not in KEPT_COUNTS
         for i, f in enumerate(read_parts(spark, root, parts[:1]).schema.fields)
     ]
     out = spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")

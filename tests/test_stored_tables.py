@@ -1,5 +1,6 @@
 """Tables read by their names while new versions arrive, and metrics answered from the daily store."""
 
+import glob
 import threading
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.plans import metrics, reports
 from skyledger.plans.build import WAREHOUSE_TABLES
 from skyledger.sources.catalog import Sources
-from skyledger.warehouse import publish_names, superseded_parts, write_table
+from skyledger.warehouse import publish_names, read_parts, superseded_parts, write_parts, write_table
 
 NAMES = [name for name, _ in WAREHOUSE_TABLES]
 
@@ -81,3 +82,12 @@ def test_metrics_from_the_daily_store_equal_those_of_the_facts(spark, data_root,
         assert len(got) == len(want)
         for a, b in zip(got, want, strict=True):
             assert a == pytest.approx(b), ask.__name__
+
+
+def test_parts_are_written_where_their_rows_are(spark, scratch):
+    numbers, label = spark.range(0, 1000, 1, 4), F.concat(F.lit("p"), F.col("id") % 3)
+    for name, gather, files in [("gathered", True, 3), ("ungathered", False, 12)]:
+        parts = write_parts(numbers, scratch, "b1", name, label, gather)
+        assert [(p.part, p.row_count) for p in parts] == [("p0", 334), ("p1", 333), ("p2", 333)]
+        assert len(glob.glob(f"{scratch}/tables/{name}/build=b1/part=*/*.parquet")) == files
+        assert rows(read_parts(spark, scratch, parts)) == rows(numbers)
