@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from functools import reduce
 from multiprocessing.pool import ThreadPool
 
@@ -16,7 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.merge import table_exists
+from skyledger.plans.core import loyalty_rows
+from skyledger.plans.dims import dim_customer
+from skyledger.plans.restatement import booking_versions
 from skyledger.plans.rules import rule_atrisk_customer, rule_underperforming_route, rule_upsell_ready
+from skyledger.session import checkpoint_dir
 from skyledger.sources.catalog import Sources
 from skyledger.sources.schemas import SOURCE_SCHEMAS
 
@@ -45,18 +50,34 @@ def known_versions(src: Sources, days: list[dt.date]) -> dict[dt.date, str]:
     return {day: hashlib.sha256(repr([f for f in found if f[1] is None or f[1] <= day]).encode()).hexdigest() for day in days}
 
 
-def members_on(src: Sources, day: dt.date) -> DataFrame:
-    """(rule_name, member_id) of all rules on flights, bookings and miles known at the end of ``day``."""
+def known_on(src: Sources, day: dt.date) -> Sources:
+    """The sources with flights, bookings and miles as known at the end of ``day``."""
+    end = F.lit(day + dt.timedelta(1))
     known = {name: src.table(name) for name in SOURCE_SCHEMAS}
     known["flights"] = known["flights"].where(F.col("flight_date") <= F.lit(day))
-    known["bookings"] = known["bookings"].where(F.col("updated_at") < F.lit(day + dt.timedelta(1)))
+    known["bookings"] = known["bookings"].where(F.col("updated_at") < end)
     known["loyalty_transactions"] = known["loyalty_transactions"].where(F.col("txn_date") <= F.lit(day))
     then = Sources.from_frames(src.spark, known)
+    # Versions know until when they were current, so no month has to look for the latest ones.
+    versions = src.model("booking_versions", booking_versions)
+    current = (F.col("valid_from") < end) & (F.col("valid_to").isNull() | (F.col("valid_to") >= end))
+    then.memo["current_bookings"] = versions.where(current).drop("valid_to").withColumnRenamed("valid_from", "updated_at")
+    then.memo["loyalty_rows"] = loyalty_rows(src).where(F.col("txn_date") <= F.lit(day))
+    return then
+
+
+def members(then: Sources) -> DataFrame:
+    """(rule_name, member_id) of all rules."""
     return reduce(DataFrame.union, (
         rule(then).select(F.lit(rule.__name__).alias("rule_name"), F.col(key).alias("member_id")) for rule, key in RULES
     ))
 
 
+def members_on(src: Sources, day: dt.date) -> DataFrame:
+    """``members`` on flights, bookings and miles known at the end of ``day``."""
+    return members(known_on(src, day))
+
+
 def rule_membership_history(src: Sources, table: str) -> DataFrame:
     """Runs of month-end snapshots with each member (rule_name, member_id, valid_from, valid_to).
 
@@ -72,9 +93,23 @@ def rule_membership_history(src: Sources, table: str) -> DataFrame:
     paths = {day: f"{table}/snapshot={day}/known={version}" for day, version in known_versions(src, days).items()}
     missing = [day for day, path in paths.items() if not table_exists(spark, f"{path}/*.parquet")]
 
+    work = f"{checkpoint_dir(spark).rstrip('/')}/rule-members-{uuid.uuid4().hex}"
+
+    def stored_once(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
     def store(day: dt.date) -> None:
+        then = known_on(src, day)
+        # Thresholds and candidates of two rules read the customers.
+        then.memo["dim_customer"] = stored_once(dim_customer(then), f"customers-{day}")
         # The shuffle keeps the rules' own stages parallel and leaves few files.
-        members_on(src, day).repartition("member_id").write.mode("overwrite").parquet(paths[day])
+        members(then).repartition("member_id").write.mode("overwrite").parquet(paths[day])
+
+    if missing:
+        src = Sources.from_frames(spark, {name: src.table(name) for name in SOURCE_SCHEMAS})
+        src.memo["booking_versions"] = stored_once(booking_versions(src), "booking_versions")
+        src.memo["loyalty_rows"] = stored_once(loyalty_rows(src), "loyalty_rows")
 
     with ThreadPool(MONTHS_AT_ONCE) as pool:
         pool.map(store, missing, chunksize=1)

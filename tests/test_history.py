@@ -5,7 +5,8 @@ import glob
 
 from pyspark.sql import functions as F
 
-from skyledger.plans.history import members_on, month_ends, rule_membership_history
+from skyledger.plans.core import current_bookings, loyalty_rows
+from skyledger.plans.history import known_on, members_on, month_ends, rule_membership_history
 from skyledger.sources.catalog import Sources
 from skyledger.sources.schemas import SOURCE_SCHEMAS
 
@@ -54,3 +55,21 @@ def test_new_months_and_late_rows_reach_the_history(spark, data_root, scratch):
                 want.append((*who, begin, day))
                 begin = None
     assert got == sorted(want, key=str) and got
+
+
+def test_bookings_of_a_day_come_from_stored_versions(spark):
+    # Made-up bookings: B1 changes twice, once at midnight; B2 is there twice; B3 has no time.
+    moments = [
+        ("B1", dt.datetime(2025, 6, 3, 10), 1.0), ("B1", dt.datetime(2025, 7, 1), 2.0), ("B1", dt.datetime(2025, 7, 9), 3.0),
+        ("B2", dt.datetime(2025, 6, 30, 23), 4.0), ("B2", dt.datetime(2025, 6, 30, 23), 4.0), ("B3", None, 5.0),
+    ]
+    schema = SOURCE_SCHEMAS["bookings"]
+    rows = [{"booking_id": b, "updated_at": t, "ticket_price_usd": p} for b, t, p in moments]
+    bookings = spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema)
+    tables = {n: spark.createDataFrame([], s) for n, s in SOURCE_SCHEMAS.items()} | {"bookings": bookings}
+    src = Sources.from_frames(spark, tables)
+    for day, prices in [(dt.date(2025, 5, 31), []), (dt.date(2025, 6, 30), [1.0, 4.0]), (dt.date(2025, 7, 31), [3.0, 4.0])]:
+        then = known_on(src, day)
+        assert sorted(r["ticket_price_usd"] for r in current_bookings(then).collect()) == prices
+        assert set(current_bookings(then).columns) == set(schema.names) and not loyalty_rows(then).count()
+    assert "booking_versions" in src.memo
