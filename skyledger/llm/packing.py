@@ -23,7 +23,9 @@ from tokenizers import Tokenizer
 from skyledger.llm.words import slices
 
 SHARD_DOCS = 2000
-CACHE_WORDS = 600_000
+CACHE_WORDS = 450_000
+#: Split words take about ten times the room of their text.
+SLICE_BYTES = 1 << 20
 JOINED_WORDS = 200
 WORD_END = "</w>"
 #: Marks that end words and are tokens of their own; an apostrophe may belong to a short form.
@@ -164,7 +166,9 @@ def _pieces(path: str, end_id: int, window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _word_tokens(path)
-        for batch in (part for b in batches for part in slices(b)):
+        # Earlier tasks of this worker process may have left memory that Arrow holds but does not use.
+        pa.default_memory_pool().release_unused()
+        for batch in (part for b in batches for part in slices(b, limit=SLICE_BYTES)):
             texts = batch.column("text").to_pylist()
             whole = {i: known.encode_whole(t) for i, t in enumerate(texts) if known.has_special(t)}
             texts = [[] if i in whole else split_words(t) for i, t in enumerate(texts)]

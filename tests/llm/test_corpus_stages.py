@@ -3,11 +3,12 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from skyledger.llm import source_mixing
+from skyledger.llm import packing, source_mixing
 from tests.llm.builders import DOCS, prose
 
 BIG = (1 << 60) + 1
@@ -64,3 +65,25 @@ def test_other_columns_stay_as_they_are(spark, texts):
         assert result.columns == docs.columns
         rows = result.collect()
         assert rows and all(r[n] == f"{n} {r.doc_id}" for r in rows for n in names)
+
+
+def test_packing_splits_little_text_at_once(monkeypatch):
+    class Known:
+        """Stands for the tokenizer and notes how much text it is given."""
+
+        learned = []
+
+        def has_special(self, text):
+            return False
+
+        def learn(self, words):
+            self.learned.append(sum(map(len, words)))
+
+        def encode(self, words):
+            return b""
+
+    monkeypatch.setattr(packing, "_word_tokens", lambda path: Known())
+    texts = [" ".join(f"{i}w{j}" for j in range(60_000)) for i in range(5)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(5)), "text": texts})
+    assert sum(b.num_rows for b in packing._pieces("", 2, 4096)(iter([batch]))) == 5
+    assert max(Known.learned) <= 1 << 20 < sum(Known.learned)
