@@ -85,7 +85,12 @@ def stays_letters(word: str) -> bool:
     return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word.lower()).isalpha())
 
 
-class WordTokens(dict):
+def ends_in_letter(word: bytes) -> bool:
+    # Of bytes, only ASCII letters count as letters.
+    return word[-1:].isalpha() or stays_letters(word[-4:].decode(errors="ignore")[-1:])
+
+
+class WordTokens:
     """Token ids of single words, as little-endian 32-bit bytes.
 
     For tokenizers that fold case, drop white space and never look across it, a
@@ -94,7 +99,6 @@ class WordTokens(dict):
     """
 
     def __init__(self, path: str):
-        super().__init__()
         # Tasks already run side by side.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
@@ -103,30 +107,33 @@ class WordTokens(dict):
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        # A set looks its own words up in a plain dict; of any other mapping it would read every word.
+        self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self) > CACHE_WORDS:
-            self.older = dict(self)
-            self.clear()
-        missing = words.difference(self)
+        if len(self.known) > CACHE_WORDS:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        missing = words.difference(known)
         # Most words repeat without the marks that follow them.
-        ended = {w: core for w in missing if (core := w.rstrip(MARKS)) != w and stays_letters(core[-4:].decode(errors="ignore")[-1:])}
+        ended = {w: core for w in missing if (core := w.rstrip(MARKS)) != w and ends_in_letter(core)}
         missing.difference_update(ended)
         missing.update(ended.values(), (w[len(core) :] for w, core in ended.items()))
-        missing.difference_update(self)
-        self.update((w, self.older[w]) for w in missing if w in self.older)
-        new = [w.decode() for w in missing if w not in self.older]
-        letters = [w for w in new if stays_letters(w)]
-        self.update(zip((w.encode() for w in letters), self.encode_letters(letters), strict=True))
-        others = [w for w in new if not stays_letters(w)]
-        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        self.update((w.encode(), np.asarray(e.ids, "<u4").tobytes()) for w, e in zip(others, encoded, strict=True))
-        self.update((w, self[core] + self[w[len(core) :]]) for w, core in ended.items())
-
-    def encode_letters(self, words: list[str]) -> Iterator[bytes]:
+        letters, others = [], []
+        for w in missing.difference(known):
+            if w in older:
+                known[w] = older[w]
+            else:
+                (letters if w.isalpha() or stays_letters(w.decode()) else others).append(w)
+        known.update(zip(letters, self.encode_letters(letters), strict=True))
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        known.update((w, np.asarray(e.ids, "<u4").tobytes()) for w, e in zip(others, encoded, strict=True))
+        known.update((w, known[core] + known[w[len(core) :]]) for w, core in ended.items())
+
+    def encode_letters(self, words: list[bytes]) -> Iterator[bytes]:
         """Ids of words of letters only, many in one call: each has one token that ends a word, its last."""
-        texts = [" ".join(words[i : i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)]
+        texts = [b" ".join(words[i : i + JOINED_WORDS]).decode() for i in range(0, len(words), JOINED_WORDS)]
         for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             ids = np.asarray(encoded.ids, "<u4")
             data, start = ids.tobytes(), 0
@@ -135,7 +142,7 @@ class WordTokens(dict):
                 start = end
 
     def encode(self, words: list[bytes]) -> bytes:
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.known.__getitem__, words))
 
     def has_special(self, text: str | None) -> bool:
         """Whether a text holds a special token, which may stand inside a word and only counts as written."""
@@ -172,7 +179,7 @@ def _pieces(path: str, end_id: int, window: int):
             texts = batch.column("text").to_pylist()
             whole = {i: known.encode_whole(t) for i, t in enumerate(texts) if known.has_special(t)}
             texts = [[] if i in whole else split_words(t) for i, t in enumerate(texts)]
-            known.learn({w for t in texts for w in t})
+            known.learn(set().union(*texts))
             rows = []
             for i, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), texts, strict=True)):
                 ids = (whole[i] if i in whole else known.encode(text)) + end

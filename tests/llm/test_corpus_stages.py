@@ -1,6 +1,8 @@
 """Stages of the corpus pipeline on documents without a doc_id of their own."""
 
+import os
 import random
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -87,3 +89,13 @@ def test_packing_splits_little_text_at_once(monkeypatch):
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(5)), "text": texts})
     assert sum(b.num_rows for b in packing._pieces("", 2, 4096)(iter([batch]))) == 5
     assert max(Known.learned) <= 1 << 20 < sum(Known.learned)
+
+
+def test_packing_reads_only_the_words_at_hand():
+    known = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    start = time.process_time()
+    known.learn({b"w%d" % i for i in range(100_000)})
+    filled = time.process_time()
+    for _ in range(300):
+        known.learn({b"w1", b"w2"})
+    assert time.process_time() - filled < (filled - start) / 4
