@@ -10,15 +10,15 @@ def latest_per_key(df: DataFrame, key: str | list[str], version_col: str) -> Dat
     """Keep, per key, the row with the greatest ``version_col``.
 
     Rows equal in key and version are copies, so which copy survives does not
-    matter.  ``row_number() = 1`` is planned as a WindowGroupLimit: each map
-    task already drops superseded versions before the shuffle on the key, and
-    the reduce side keeps one row per key after a sort on (key, version).
-    Keys are unique booking ids and similar, so no key is hot.
+    matter.  Rows meet their key first and are sorted once, after that shuffle:
+    few rows are superseded, so sorting all of them before it as well costs more
+    than it saves.  Keys are unique booking ids and similar, so no key is hot.
     """
     keys = [key] if isinstance(key, str) else list(key)
     w = Window.partitionBy(*keys).orderBy(F.col(version_col).desc())
     return (
-        df.withColumn("_version_rank", F.row_number().over(w))
+        df.repartition(*keys)
+        .withColumn("_version_rank", F.row_number().over(w))
         .filter(F.col("_version_rank") == 1)
         .drop("_version_rank")
     )

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.plans import dims, facts, kept_checks, pnl, quality, rules
-from skyledger.plans.core import current_bookings, loyalty_rows, purchase_lines
+from skyledger.plans.core import current_bookings
 from skyledger.plans.parts import bucket_part, month_part
 from skyledger.session import checkpoint_dir
 from skyledger.sources.catalog import SourceFile, Sources, source_files, version_of
@@ -99,7 +99,7 @@ def build_tables(src: Sources, root: str, build_id: str, files: list[SourceFile]
 
     # Single tables leave much of a cluster idle, so those that can are written side by side.
     with ThreadPool(max(map(len, STEPS))) as pool:
-        staging = pool.map_async(stage, [("purchase_lines", purchase_lines), ("loyalty_rows", loyalty_rows)], chunksize=1)
+        staging = pool.map_async(stage, [("booking_purchases", facts.booking_purchases)])
         parts = store(("current_bookings", current_bookings))
         staging.get()
         for tables in STEPS:

@@ -30,8 +30,8 @@ def revenue_bookings(src: Sources) -> DataFrame:
 
 
 def purchase_lines(src: Sources) -> DataFrame:
-    """Ancillary purchase lines with exact repeated rows removed."""
-    return src.model("purchase_lines", lambda s: distinct_rows(s.ancillary_purchases))
+    """Ancillary purchase lines with exact repeated rows removed, the lines of a booking side by side."""
+    return src.model("purchase_lines", lambda s: distinct_rows(s.ancillary_purchases.repartition("booking_id")))
 
 
 def loyalty_rows(src: Sources) -> DataFrame:

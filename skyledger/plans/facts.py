@@ -100,7 +100,7 @@ def fct_flights(src: Sources) -> DataFrame:
 
 
 def booking_purchases(src: Sources) -> DataFrame:
-    """Distinct purchase lines pivoted to one row per booking: spend per item family, line count."""
+    """Distinct purchase lines pivoted to one row per booking: spend per item family and in all, line count."""
 
     def build(s: Sources) -> DataFrame:
         price = cents(F.col("total_price_usd"))
@@ -109,7 +109,7 @@ def booking_purchases(src: Sources) -> DataFrame:
             for t in ITEM_TYPES
         ]
         return purchase_lines(s).groupBy("booking_id").agg(
-            *aggs, F.count(F.lit(1)).alias("anc_item_count")
+            *aggs, F.sum(price).alias("anc_cents"), F.count(F.lit(1)).alias("anc_item_count")
         )
 
     return src.model("booking_purchases", build)

@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numeric import cents
-from skyledger.plans.core import current_bookings, purchase_lines
-from skyledger.plans.facts import fct_flights
+from skyledger.functions.numeric import cents, count_if
+from skyledger.plans.core import current_bookings
+from skyledger.plans.facts import booking_purchases, fct_flights
 from skyledger.sources.catalog import Sources
 from skyledger.sources.schemas import SOURCE_SCHEMAS
 
@@ -163,10 +163,24 @@ def parent_keys(src: Sources) -> DataFrame:
 def missing_keys(src: Sources) -> DataFrame:
     """Foreign keys that name no parent row, with the number of rows that hold them.
 
-    Keys are counted before they meet the parents, so a customer with a large
-    share of all bookings is one row by then.
+    Keys and parents are counted together, value by value and first in each map
+    task, so no side is sorted and a customer with a large share of all bookings
+    is one row a task.
     """
-    return counted_keys(src).join(parent_keys(src).distinct(), ["parent", "value"], "left_anti")
+    held = [
+        src.table(child).select(
+            F.lit(f"{parent}.{pcol}").alias("parent"), F.col(ccol).cast("string").alias("value"), F.lit(i).alias("item")
+        ).where("value is not null")
+        for i, (child, ccol, parent, pcol) in enumerate(RELATIONSHIPS)
+    ]
+    met = _union([*held, parent_keys(src).withColumn("item", F.lit(-1))]).groupBy("parent", "value").agg(
+        F.max(F.col("item") < 0).alias("known"), *[count_if(F.col("item") == i).alias(f"held{i}") for i in range(len(held))]
+    )
+    holders = F.array(*[
+        F.struct(F.lit(child).alias("table_name"), F.lit(ccol).alias("column_name"), F.col(f"held{i}").alias("failures"))
+        for i, (child, ccol, _, _) in enumerate(RELATIONSHIPS)
+    ])
+    return met.where("not known").select("parent", "value", F.inline(holders)).where("failures > 0")
 
 
 def dq_relationships(src: Sources) -> DataFrame:
@@ -199,9 +213,7 @@ def dq_expression(src: Sources) -> DataFrame:
 
 def dq_reconcile_ancillary(src: Sources, tolerance_usd: float = 0.005) -> DataFrame:
     """Bookings whose ancillary revenue differs from the sum of their distinct purchase lines."""
-    lines = purchase_lines(src).groupBy("booking_id").agg(
-        F.sum(cents(F.col("total_price_usd"))).alias("_lines")
-    )
+    lines = booking_purchases(src).select("booking_id", F.col("anc_cents").alias("_lines"))
     b = current_bookings(src).select(
         "booking_id", F.col("ancillary_revenue_usd").alias("booking_ancillary_usd")
     )

@@ -44,6 +44,11 @@ def test_latest_per_key(spark):
     assert got == {"a": "new", "b": "only", "c": "nulltime"}
 
 
+def test_latest_per_key_sorts_rows_once(spark):
+    df = spark.createDataFrame([("a", 1)], "k string, ts int")
+    assert latest_per_key(df, "k", "ts")._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
 def test_top_k_per_group(spark):
     df = spark.createDataFrame([("g", i, f"x{i % 3}") for i in range(10)] + [("h", 1, "y")], "g string, n int, t string")
     got = top_k_per_group(df, ["g"], [F.col("n").desc(), F.col("t")], 3).collect()

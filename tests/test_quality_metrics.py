@@ -71,3 +71,11 @@ def test_metrics_network_matches_facts(odd):
     assert by_route.agg(F.sum("flights_count")).first()[0] == m["flights_count"]
     assert by_route.agg(F.sum("bookings_count")).first()[0] == m["bookings_count"]
     assert by_route.filter(F.col("route_id").isNull()).count() <= 1
+
+
+def test_missing_keys_are_found_without_a_join(spark, odd):
+    missing = quality.missing_keys(odd[0])
+    assert "Join" not in missing._jdf.queryExecution().executedPlan().toString()
+    parents = quality.parent_keys(odd[0]).distinct()
+    expected = quality.counted_keys(odd[0]).join(parents, ["parent", "value"], "left_anti")
+    assert expected.count() and sorted(missing.collect()) == sorted(expected.select(*missing.columns).collect())
