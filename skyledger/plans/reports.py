@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from skyledger.plans.build import WAREHOUSE_TABLES
 from skyledger.plans.refresh import warehouse_incremental_refresh
 from skyledger.sources.catalog import Sources, source_version
 from skyledger.warehouse import (
+    Part,
     build_parts,
     commit_build,
     latest_build,
@@ -30,6 +32,7 @@ from skyledger.warehouse import (
 )
 
 Report = Callable[..., DataFrame]
+REPORTS_AT_ONCE = 8
 
 DASHBOARD_REPORTS: list[Report] = [
     dashboard.dash_route_pnl,
@@ -91,7 +94,13 @@ def store_reports(spark: SparkSession, source_dir: str, reports: list[Report], r
     """
     root, build_id = warehouse_root(spark, root), new_build_id()
     stored = stored_tables(spark, source_dir, root)
-    parts = [part for report in reports for part in write_parts(report(stored), root, build_id, report.__name__)]
+
+    def store(report: Report) -> list[Part]:
+        return write_parts(report(stored), root, build_id, report.__name__)
+
+    # Most reports are small and leave a cluster idle, so several are written side by side.
+    with ThreadPool(REPORTS_AT_ONCE) as pool:
+        parts = [part for written in pool.map(store, reports, chunksize=1) for part in written]
     commit_build(spark, root, build_id, parts)
     publish_names(spark, root, [report.__name__ for report in reports])
     return spark.createDataFrame([(p.table_name, p.row_count) for p in parts], "report_name string, row_count bigint")

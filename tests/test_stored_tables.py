@@ -91,3 +91,18 @@ def test_parts_are_written_where_their_rows_are(spark, scratch):
         assert [(p.part, p.row_count) for p in parts] == [("p0", 334), ("p1", 333), ("p2", 333)]
         assert len(glob.glob(f"{scratch}/tables/{name}/build=b1/part=*/*.parquet")) == files
         assert rows(read_parts(spark, scratch, parts)) == rows(numbers)
+
+
+def test_reports_are_written_side_by_side(spark, data_root, warehouse):
+    met = threading.Barrier(2, timeout=60)
+
+    def first_report(src):
+        met.wait()
+        return spark.range(2)
+
+    def second_report(src):
+        met.wait()
+        return spark.range(3)
+
+    written = reports.store_reports(spark, f"{data_root}/sf0.001", [first_report, second_report], warehouse[0])
+    assert rows(written) == [("first_report", 2), ("second_report", 3)]
