@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,16 +22,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skyledger.llm.words import slices
+from skyledger.llm.words import slices, text_bytes
 
 SHARD_DOCS = 2000
-CACHE_WORDS = 450_000
-#: Split words take about ten times the room of their text.
+CACHE_WORDS = 300_000
+#: Text whose words are looked up together: the more, the fewer times each.
+TEXT_BYTES = 1 << 22
+#: Words in Python take about ten times the room of their text.
 SLICE_BYTES = 1 << 20
 JOINED_WORDS = 200
+SPELLED_WORDS = 1 << 16
 WORD_END = "</w>"
-#: Marks that end words and are tokens of their own; an apostrophe may belong to a short form.
+#: Marks that start a token of their own after letters; an apostrophe may belong to a short form.
 MARKS = b"""!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"""
+#: 0 for bytes of white space, 2 for marks, 1 for all others.
+_KIND = bytes(0 if i in b"\t\n\v\f\r " else 2 if i in MARKS else 1 for i in range(256))
 
 
 def fill(counts: np.ndarray, room: int) -> list[tuple[int, int]]:
@@ -85,11 +92,6 @@ def stays_letters(word: str) -> bool:
     return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word.lower()).isalpha())
 
 
-def ends_in_letter(word: bytes) -> bool:
-    # Of bytes, only ASCII letters count as letters.
-    return word[-1:].isalpha() or stays_letters(word[-4:].decode(errors="ignore")[-1:])
-
-
 class WordTokens:
     """Token ids of single words, as little-endian 32-bit bytes.
 
@@ -111,25 +113,29 @@ class WordTokens:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def learn(self, words: set[bytes]) -> None:
+    def learn(self, words: Iterable[bytes]) -> None:
         if len(self.known) > CACHE_WORDS:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
-        missing = words.difference(known)
-        # Most words repeat without the marks that follow them.
-        ended = {w: core for w in missing if (core := w.rstrip(MARKS)) != w and ends_in_letter(core)}
-        missing.difference_update(ended)
-        missing.update(ended.values(), (w[len(core) :] for w, core in ended.items()))
-        letters, others = [], []
-        for w in missing.difference(known):
+        missing = set(filterfalse(known.__contains__, words))
+        plain, letters, others = [], [], []
+        for w in missing:
             if w in older:
                 known[w] = older[w]
+            elif w.isalpha():
+                plain.append(w)
             else:
-                (letters if w.isalpha() or stays_letters(w.decode()) else others).append(w)
+                (letters if stays_letters(w.decode()) else others).append(w)
+        known.update(zip(plain, self.encode_plain(plain), strict=True))
         known.update(zip(letters, self.encode_letters(letters), strict=True))
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
         known.update((w, np.asarray(e.ids, "<u4").tobytes()) for w, e in zip(others, encoded, strict=True))
-        known.update((w, known[core] + known[w[len(core) :]]) for w, core in ended.items())
+
+    def encode_plain(self, words: list[bytes]) -> Iterator[bytes]:
+        """Ids of words of ASCII letters only, which reach the tokenizer's model as they are once folded."""
+        split = self.tokenizer.model.tokenize
+        for word in words:
+            yield array("I", [token.id for token in split(word.decode().lower())]).tobytes()
 
     def encode_letters(self, words: list[bytes]) -> Iterator[bytes]:
         """Ids of words of letters only, many in one call: each has one token that ends a word, its last."""
@@ -162,10 +168,71 @@ def _word_tokens(path: str) -> WordTokens:
     return WordTokens(path)
 
 
-def split_words(text: str | None) -> list[bytes]:
-    """Words of a text with A-Z folded, unless it has combining marks, which may join capitals in other ways."""
-    raw = (text or "").encode()
-    return raw.split() if b"\xcc" in raw or b"\xcd" in raw else raw.lower().split()
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """Whether each code point of up to three bytes is a letter that stays one."""
+    return np.fromiter((not 0xD800 <= i < 0xE000 and stays_letters(chr(i)) for i in range(1 << 16)), bool, 1 << 16)
+
+
+def after_letters(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which of the positions ``at`` in UTF-8 bytes follow a letter."""
+    third, second, last = (raw[at - k].astype(np.int64) for k in (3, 2, 1))
+    long = np.where(third >> 4 == 0xE, (third & 15) << 12 | (second & 63) << 6 | last & 63, 0)
+    code = np.where(last < 0x80, last, np.where(second >> 5 == 6, (second & 31) << 6 | last & 63, long))
+    return _letters()[code]
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words of all texts end to end, and how many of them precede the end of each text.
+
+    Marks after letters are words of their own, for most words repeat without
+    them.  A-Z is folded, unless a text has combining marks, which may join
+    capitals in other ways.
+    """
+    written, offsets = text_bytes(texts)
+    raw = np.frombuffer(bytearray(written).lower(), np.uint8)
+    for i in np.unique(np.searchsorted(offsets, np.flatnonzero(written & 0xFE == 0xCC), "right") - 1):
+        raw[offsets[i] : offsets[i + 1]] = written[offsets[i] : offsets[i + 1]]
+    kind = np.frombuffer(raw.tobytes().translate(_KIND), np.uint8)
+    solid = kind > 0
+    begins = solid.copy()
+    begins[1:] &= ~solid[:-1]
+    edges = offsets[:-1][offsets[:-1] < len(raw)]
+    begins[edges] = solid[edges]
+    marks = np.flatnonzero(kind == 2)
+    begins[marks[after_letters(raw, marks)]] = True
+    # Without the white space between them, words follow each other as Arrow stores them.
+    bounds = np.append(np.flatnonzero(begins[solid]), np.count_nonzero(solid))
+    words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(raw[solid])])
+    return words, np.searchsorted(np.flatnonzero(begins), offsets[1:])
+
+
+def spell(words: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> Iterator[bytes]:
+    """Ids of ``words`` in turn; word ``w`` has ``sizes[w]`` of the ``ids``, which follow each other."""
+    first = np.cumsum(sizes) - sizes
+    for start in range(0, len(words), SPELLED_WORDS):
+        part = words[start : start + SPELLED_WORDS]
+        count = sizes[part]
+        ends = np.cumsum(count)
+        yield ids[np.repeat(first[part] - ends + count, count) + np.arange(ends[-1])].tobytes()
+
+
+def encode_texts(known: WordTokens, texts: pa.Array, end: bytes) -> list[bytes]:
+    """Ids of each text and ``end``; each different word of all texts is looked up once."""
+    words, ends = split_words(texts)
+    words = words.dictionary_encode()
+    found = []
+    for part in slices(pa.record_batch([words.dictionary], ["word"]), "word", SLICE_BYTES):
+        different = part.column("word").to_numpy(zero_copy_only=False).tolist()
+        known.learn(different)
+        found += [known.encode((w,)) for w in different]
+    # The end of a text counts as one more word.
+    found.append(end)
+    order = np.insert(words.indices.to_numpy(), ends, len(found) - 1)
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    bounds = 4 * np.cumsum(sizes[order])[ends + np.arange(len(ends))]
+    data = b"".join(spell(order, sizes, np.frombuffer(b"".join(found), "<u4")))
+    return [data[start:stop] for start, stop in pairwise([0, *bounds.tolist()])]
 
 
 def _pieces(path: str, end_id: int, window: int):
@@ -175,14 +242,14 @@ def _pieces(path: str, end_id: int, window: int):
         known = _word_tokens(path)
         # Earlier tasks of this worker process may have left memory that Arrow holds but does not use.
         pa.default_memory_pool().release_unused()
-        for batch in (part for b in batches for part in slices(b, limit=SLICE_BYTES)):
-            texts = batch.column("text").to_pylist()
-            whole = {i: known.encode_whole(t) for i, t in enumerate(texts) if known.has_special(t)}
-            texts = [[] if i in whole else split_words(t) for i, t in enumerate(texts)]
-            known.learn(set().union(*texts))
+        for batch in (part for b in batches for part in slices(b, limit=TEXT_BYTES)):
+            texts = batch.column("text")
+            whole = {i: known.encode_whole(t) for i, t in enumerate(t.as_py() for t in texts) if known.has_special(t)}
+            if whole:
+                texts = pa.array([None if i in whole else t for i, t in enumerate(texts.to_pylist())], pa.string())
             rows = []
-            for i, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), texts, strict=True)):
-                ids = (whole[i] if i in whole else known.encode(text)) + end
+            for i, (doc_id, ids) in enumerate(zip(batch.column("doc_id").to_pylist(), encode_texts(known, texts, end), strict=True)):
+                ids = whole[i] + end if i in whole else ids
                 total = len(ids) // 4
                 rows += [(doc_id, at, ids[4 * at : 4 * (at + window)], total) for at in range(0, total, window)]
             ids, starts, parts, totals = zip(*rows, strict=True)
@@ -197,8 +264,8 @@ def _pieces(path: str, end_id: int, window: int):
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096) -> DataFrame:
     """Pack all rows of ``docs`` (integer doc_id, text) into sequences of at most ``window`` tokens.
 
-    ``tokenizer`` is the path of a word-level tokenizer file, one that folds case
-    and drops white space.  Each document ends with ``end_id``.  Returns one row a piece:
+    ``tokenizer`` is the path of a word-level tokenizer file, one that folds case,
+    drops white space and splits marks from letters.  Each document ends with ``end_id``.  Returns one row a piece:
     doc_id, start (tokens of the document before it), ids (little-endian 32-bit
     token ids), length, doc_tokens, sequence_id and offset within the sequence.
 

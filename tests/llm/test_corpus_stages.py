@@ -99,3 +99,17 @@ def test_packing_reads_only_the_words_at_hand():
     for _ in range(300):
         known.learn({b"w1", b"w2"})
     assert time.process_time() - filled < (filled - start) / 4
+
+
+def test_packing_looks_up_each_different_word_once(monkeypatch):
+    known = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    looked_up, encode = [], known.encode
+    monkeypatch.setattr(known, "encode", lambda words: looked_up.extend(words) or encode(words))
+    monkeypatch.setattr(packing, "_word_tokens", lambda path: known)
+    texts = ["One, two. É! " * 1000, "one (TWO) É " * 1000]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": texts})
+    rows = [r for b in packing._pieces("", 2, 1 << 20)(iter([batch])) for r in b.to_pylist()]
+    for row, text in zip(rows, texts, strict=True):
+        ids = known.tokenizer.encode(text, add_special_tokens=False).ids
+        assert memoryview(row["ids"]).cast("I").tolist() == [*ids, 2]
+    assert len(looked_up) == len(set(looked_up)) < 10
