@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +30,7 @@ NEIGHBOURS = 15
 SHARPNESS = 8
 SAMPLE = 4096
 BLOCK = 512
+SLICE_BYTES = 1 << 20
 
 _TERM = (np.arange(1 << 16, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(53)).astype(np.int64)
 
@@ -58,6 +58,13 @@ def count_terms(texts: pa.Array) -> np.ndarray:
     return _unit(np.sqrt(np.hstack([counts, again]).astype(np.float32)))
 
 
+def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of few rows with little text: counting takes some 50 times the room of a text, and 50 KB a row."""
+    for part in slices(batch, limit=SLICE_BYTES):
+        for start in range(0, len(part), BLOCK):
+            yield part.slice(start, BLOCK)
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
@@ -105,7 +112,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for b in batches for part in slices(b)):
+        for batch in (part for b in batches for part in blocks(b)):
             terms = pa.array([x.tobytes() for x in count_terms(batch.column("text"))], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("label"), terms], ["doc_id", "label", "terms"]
@@ -148,11 +155,11 @@ def score_quality(docs: DataFrame, model: Model) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in parts:
-            batch = pa.RecordBatch.from_arrays([pa.array(part, pa.string())], ["text"])
-            yield pd.Series(np.concatenate([vote(shared.value, count_terms(b.column(0))) for b in slices(batch)] or [np.zeros(0)]))
+            found = [vote(shared.value, count_terms(b.column("text"))) for b in blocks(pa.record_batch([part], ["text"]))]
+            yield pa.array(np.concatenate(found or [np.zeros(0)]))
 
     return docs.withColumn("score", score(F.col("text").cast("string"))).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")

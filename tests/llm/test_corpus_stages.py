@@ -3,6 +3,7 @@
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from skyledger.llm import packing, source_mixing
+from skyledger.llm import packing, quality_classifier, source_mixing
 from tests.llm.builders import DOCS, prose
 
 BIG = (1 << 60) + 1
@@ -113,3 +114,12 @@ def test_packing_looks_up_each_different_word_once(monkeypatch):
         ids = known.tokenizer.encode(text, add_special_tokens=False).ids
         assert memoryview(row["ids"]).cast("I").tolist() == [*ids, 2]
     assert len(looked_up) == len(set(looked_up)) < 10
+
+
+def test_classifier_counts_little_at_once():
+    batch = pa.RecordBatch.from_pydict({"text": ["short text"] * 8000 + ["a longer text " * 20_000] * 12})
+    tracemalloc.start()
+    rows = sum(len(quality_classifier.count_terms(part.column("text"))) for part in quality_classifier.blocks(batch))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 8012 and peak < 100 << 20
